@@ -26,7 +26,7 @@ def parse_yyyymmdd(c: Column | str) -> Column:
     pattern parser would otherwise accept in lenient forms.
     """
     c = _col(c)
-    return F.when(c.rlike(r"^[0-9]{8}$"), F.try_to_date(c, F.lit("yyyyMMdd")))
+    return F.when(c.rlike(r"^[0-9]{8}$"), F.try_to_date(c, "yyyyMMdd"))
 
 
 def parse_age(c: Column | str) -> Column:

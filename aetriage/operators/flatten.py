@@ -90,10 +90,11 @@ def type_tables(text_tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Cast staging text into the normalized table types: dates from ``yyyyMMdd``,
     ages to 32-bit floats."""
     out = dict(text_tables)
-    out["reports"] = text_tables["reports"].withColumn(
-        "receive_date", parse_yyyymmdd("receive_date"))
-    out["patients"] = text_tables["patients"].withColumn(
-        "patient_age", parse_age("patient_age"))
+    if "reports" in out:
+        out["reports"] = out["reports"].withColumn(
+            "receive_date", parse_yyyymmdd("receive_date"))
+    if "patients" in out:
+        out["patients"] = out["patients"].withColumn("patient_age", parse_age("patient_age"))
     return out
 
 

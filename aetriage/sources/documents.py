@@ -25,21 +25,21 @@ from aetriage.sources.staging import json_documents
 _PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
 
 
-def parse_documents(docs: DataFrame) -> DataFrame:
-    """Parse ``(path, text)`` documents.
+def parse_documents(docs: DataFrame, keys: tuple[str, ...] = ("path",)) -> DataFrame:
+    """Parse documents given as ``keys`` plus ``text``.
 
-    Returns ``path, status, results`` where status is ``corrupt`` (not one JSON
+    Returns ``keys, status, results`` where status is ``corrupt`` (not one JSON
     object), ``empty`` (no, null or empty ``results``) or ``ok``; ``results`` holds
     the raw text of each element and is null unless the document is ``ok``.
     """
     d = F.from_json("text", DOCUMENT, _PARSE_OPTIONS)
-    parsed = docs.select("path", d.alias("d"))
+    parsed = docs.select(*keys, d.alias("d"))
     status = (F.when(F.col("d").isNull() | (F.col("d.results").isNull()
                                           & F.col("d._corrupt_record").isNotNull()), "corrupt")
               .when(F.coalesce(F.size("d.results"), F.lit(-1)) <= 0, "empty")
               .otherwise("ok"))
     return parsed.select(
-        "path", status.alias("status"),
+        *keys, status.alias("status"),
         F.when(status == "ok", F.col("d.results")).alias("results"))
 
 
@@ -49,7 +49,12 @@ def ingest_status(staged: DataFrame) -> DataFrame:
     ``n_reports`` counts every results element of a readable document, whether or
     not it carries an ID, and is 0 for empty and corrupt documents.
     """
-    return parse_documents(json_documents(staged)).select(
+    return status_of(parse_documents(json_documents(staged)))
+
+
+def status_of(parsed_docs: DataFrame) -> DataFrame:
+    """``path, status, n_reports`` of documents parsed by ``parse_documents``."""
+    return parsed_docs.select(
         "path", "status",
         F.coalesce(F.size("results"), F.lit(0)).cast("bigint").alias("n_reports"))
 
@@ -73,13 +78,23 @@ def raw_reports(staged: DataFrame) -> DataFrame:
     and ``drugs`` / ``reactions`` normalized to lists of structs.  Repeated
     elements stay repeated.
     """
-    docs = parse_documents(json_documents(staged)).where(F.col("status") == "ok")
-    elements = docs.select("path", F.posexplode("results").alias("pos", "element_text"))
+    return raw_elements(json_documents(staged))
+
+
+def raw_elements(docs: DataFrame, keys: tuple[str, ...] = ("path",)) -> DataFrame:
+    """Report elements of ``keys`` + ``text`` documents (see ``raw_reports``)."""
+    return explode_elements(parse_documents(docs, keys), keys)
+
+
+def explode_elements(parsed_docs: DataFrame, keys: tuple[str, ...] = ("path",)) -> DataFrame:
+    """Report elements of documents already parsed by ``parse_documents``."""
+    parsed_docs = parsed_docs.where(F.col("status") == "ok")
+    elements = parsed_docs.select(*keys, F.posexplode("results").alias("pos", "element_text"))
     e = F.from_json("element_text", REPORT_ELEMENT).alias("e")
-    parsed = elements.select("path", "pos", "element_text", e)
+    parsed = elements.select(*keys, "pos", "element_text", e)
     rid = F.col("e.safetyreportid")
     return parsed.select(
-        "path",
+        *keys,
         F.col("pos").cast(T.IntegerType()).alias("pos"),
         _id_state(F.col("element_text"), rid).alias("id_state"),
         rid.alias("safetyreportid"),

@@ -44,7 +44,7 @@ def staged_size(staged: DataFrame) -> DataFrame:
 def json_documents(staged: DataFrame) -> DataFrame:
     """Staged files whose name ends in ``.json``, with their text."""
     return (staged.where(F.col("path").endswith(".json"))
-            .select("path", F.decode("content", "UTF-8").alias("text")))
+            .select("path", F.col("content").cast("string").alias("text")))
 
 
 def zip_archives(staged: DataFrame) -> DataFrame:
