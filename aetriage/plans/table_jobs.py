@@ -95,7 +95,8 @@ def staged_to_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- resumable ingestion ---------------------------------------------------------------
 
-def ingest_increment(staged_files: DataFrame, state_root: str) -> str:
+def ingest_increment(staged_files: DataFrame, state_root: str,
+                     derived: tuple[str, ...] = ()) -> str:
     """One resumable ingestion run over the files not yet committed.
 
     State under ``state_root`` is a published version holding ``committed`` (paths
@@ -103,6 +104,10 @@ def ingest_increment(staged_files: DataFrame, state_root: str) -> str:
     A run reads only uncommitted files, merges their elements into the current
     ones by (version, path, position), and publishes both tables together, so a
     stop at any point leaves the last complete state.  Returns the new version.
+
+    ``derived`` names per-report tables kept current in the same version:
+    ``features`` (feature rows of current elements).  Only reports touched by
+    this run are recomputed; rows of other reports are carried over.
     """
     spark = staged_files.sparkSession
     prev = current_version(spark, state_root)
@@ -121,8 +126,21 @@ def ingest_increment(staged_files: DataFrame, state_root: str) -> str:
     else:
         merged = new
     now_committed = committed.unionByName(todo.select("path")).distinct()
-    return publish_version(spark, {"committed": now_committed,
-                                   "current_elements": merged}, state_root)
+    state = {"committed": now_committed, "current_elements": merged}
+    touched = new.select(F.col("safetyreportid").alias("report_id"))
+    if "features" in derived:
+        fresh = feat.feature_matrix(flatten.typed_tables(
+            merged.join(new.select("safetyreportid"), "safetyreportid", "left_semi")))
+        if prev is not None and "features" in _tables_in(spark, prev):
+            old = spark.read.parquet(table_path(prev, "features"))
+            fresh = old.join(touched, "report_id", "left_anti").unionByName(fresh)
+        state["features"] = fresh
+    return publish_version(spark, state, state_root)
+
+
+def _tables_in(spark: SparkSession, folder: str) -> set[str]:
+    from aetriage.sources.tables import path_exists
+    return {n for n in ("features",) if path_exists(spark, table_path(folder, n))}
 
 
 def tables_of_state(spark: SparkSession, state_root: str) -> dict[str, DataFrame]:

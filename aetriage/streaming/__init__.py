@@ -1,0 +1 @@
+"""Continuous ingestion of staged files with Structured Streaming."""
