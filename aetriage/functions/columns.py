@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -54,23 +54,18 @@ def role_code(characterization: Column | str) -> Column:
     return F.when(_col(characterization) == F.lit("1"), F.lit("PS")).otherwise(F.lit("C"))
 
 
-def watchlist_pattern(terms: Iterable[str]) -> str | None:
-    """Regular expression matching any term literally; ``None`` for no terms."""
-    terms = sorted({t.upper() for t in terms if t})
-    if not terms:
-        return None
-    return "|".join(re.escape(t) for t in terms)
-
-
 def watchlist_flag(name: Column | str, terms: Iterable[str] = WATCHLIST) -> Column:
     """1 when the upper-cased name contains any term as a substring, else 0.
 
-    Terms are literal text.  A null name and an empty term list both give 0.
+    Terms are literal text, tested with byte-level substring search (faster than
+    one regular-expression alternation; the upper-cased name is computed once by
+    subexpression elimination).  A null name and an empty term list give 0.
     """
-    pattern = watchlist_pattern(terms)
-    if pattern is None:
+    terms = sorted({t.upper() for t in terms if t})
+    if not terms:
         return F.lit(0)
-    return F.upper(F.coalesce(_col(name), F.lit(""))).rlike(pattern).cast("int")
+    upper = F.upper(F.coalesce(_col(name), F.lit("")))
+    return reduce(lambda a, b: a | b, [upper.contains(F.lit(t)) for t in terms]).cast("int")
 
 
 def encode_sex(sex: Column | str) -> Column:

@@ -2,15 +2,17 @@
 
 Tables live as ``<folder>/<name>.parquet``.  Writes replace earlier output
 (``overwrite``); a job that must swap a whole table set at once uses
-``publish_version``, which writes a new version folder and then switches a
-one-line pointer to it, so readers never see a half-written set.
+``publish_version``, which writes a new version folder and marks it published
+only when complete, so readers never see a half-written set.
 """
 
 from __future__ import annotations
 
 import logging
+import time
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -95,54 +97,51 @@ def as_staging_text(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
 def write_features(features: DataFrame, folder: str, name: str = "model_features") -> int:
     """Write the feature matrix as ``<folder>/<name>.parquet`` and return its row count.
 
-    The matrix is written first and counted from the written files, so it is
-    computed once.  An empty matrix leaves nothing behind and logs a warning.
+    The matrix is computed once: counting fills a memory-and-disk cache that the
+    write then reads.  An empty matrix writes nothing and logs a warning.
     """
-    spark = features.sparkSession
     target = table_path(folder, name)
-    if features.isEmpty():
-        log.warning("feature matrix is empty; nothing written to %s", target)
-        return 0
-    features.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target).count()
+    cached = features.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        n = cached.count()
+        if n == 0:
+            log.warning("feature matrix is empty; nothing written to %s", target)
+            return 0
+        cached.write.mode("overwrite").parquet(target)
+        return n
+    finally:
+        cached.unpersist()
 
 
 def publish_version(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> str:
-    """Write a complete table set into a new version folder under ``root`` and then
-    point ``root/CURRENT`` at it.
+    """Write a complete table set into a new version folder under ``root`` and mark
+    it published once every table is written.
 
-    The pointer is replaced by a rename, which is atomic on HDFS-like file
-    systems, so readers of ``current_version`` see either the old or the new set.
+    Version folders are named by creation time, and readers of
+    ``current_version`` take the newest published one, so they see either the
+    old or the new set, never a half-written one.  Nothing is renamed or deleted.
     """
-    version = f"v-{uuid.uuid4().hex}"
+    version = f"v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     folder = f"{root.rstrip('/')}/{version}"
     write_tables(tables, folder)
-    fs, _ = _hadoop_fs(spark, root)
-    jvm = spark.sparkContext._jvm
-    tmp = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/_CURRENT.{version}")
-    out = fs.create(tmp, True)
-    out.write(bytearray(version.encode("utf-8")))
-    out.close()
-    cur = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/CURRENT")
-    if not fs.rename(tmp, cur):
-        fs.delete(cur, False)
-        if not fs.rename(tmp, cur):
-            raise OSError(f"could not publish {folder}")
+    fs, _ = _hadoop_fs(spark, folder)
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/_PUBLISHED")
+    fs.create(marker, False).close()
     return folder
 
 
 def current_version(spark: SparkSession, root: str) -> str | None:
-    """Folder of the table set last published under ``root`` (None if none)."""
-    fs, _ = _hadoop_fs(spark, root)
-    jvm = spark.sparkContext._jvm
-    cur = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/CURRENT")
-    if not fs.exists(cur):
+    """Folder of the newest table set published under ``root`` (None if none)."""
+    fs, p = _hadoop_fs(spark, root)
+    if not fs.exists(p):
         return None
-    stream = fs.open(cur)
-    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-    version = reader.readLine()
-    reader.close()
-    return f"{root.rstrip('/')}/{version.strip()}"
+    names = sorted((st.getPath().getName() for st in fs.listStatus(p)
+                    if st.isDirectory() and st.getPath().getName().startswith("v-")),
+                   reverse=True)
+    for name in names:
+        if path_exists(spark, f"{root.rstrip('/')}/{name}/_PUBLISHED"):
+            return f"{root.rstrip('/')}/{name}"
+    return None
 
 
 def row_counts(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
