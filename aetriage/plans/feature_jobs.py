@@ -8,9 +8,9 @@ checkpoint folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from aetriage.operators import features as feat
+from aetriage.operators.reactions import reaction_summary as summarize_reactions
 from aetriage.session import work_dir
 from aetriage.sources.tables import read_tables, write_features as write_matrix
 
@@ -111,9 +111,12 @@ def positive_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.positive_rates(feature_rows(spark, data_dir))
 
 
+def reaction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per reaction term: reports carrying it and the share of them that are severe."""
+    t = read_tables(spark, data_dir, ("reports", "reactions", "outcomes"))
+    return summarize_reactions(t["reports"], t["reactions"], t["outcomes"])
+
+
 def feature_row_count(spark: SparkSession, data_dir: str) -> int:
     return feature_rows(spark, data_dir).count()
 
-
-__all__ = [n for n in dir() if not n.startswith("_") and n not in ("F", "DataFrame",
-                                                                   "SparkSession")]

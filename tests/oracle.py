@@ -6,7 +6,6 @@ import math
 import os
 
 import duckdb
-import pandas as pd
 from pyspark.sql import DataFrame
 
 TABLES = ("reports", "patients", "drugs", "reactions", "outcomes", "manifest_partitions",

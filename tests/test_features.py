@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from aetriage.operators import features as feat
+from aetriage.operators.reactions import REACTION_SUMMARY_SQL
 from aetriage.plans import feature_jobs as jobs
 from tests.oracle import assert_same
 
@@ -21,6 +22,7 @@ from tests.oracle import assert_same
     (jobs.label_severe, feat.LABEL_SEVERE_SQL),
     (jobs.numeric_summary, feat.NUMERIC_SUMMARY_SQL),
     (jobs.positive_rates, feat.POSITIVE_RATES_SQL),
+    (jobs.reaction_summary, REACTION_SUMMARY_SQL),
 ])
 def test_matches_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), sf001, sql)
