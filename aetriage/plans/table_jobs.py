@@ -12,9 +12,11 @@ from aetriage.operators import flatten, quality, versions
 from aetriage.plans.ingest_jobs import current_elements, staged
 from aetriage.session import work_dir
 from aetriage.sources import documents as docs_src
+from aetriage.sources.staging import json_documents
 from aetriage.sources.tables import (
     as_staging_text,
     current_version,
+    path_exists,
     publish_version,
     read_ndjson,
     read_tables,
@@ -100,7 +102,8 @@ def ingest_increment(staged_files: DataFrame, state_root: str,
     """One resumable ingestion run over the files not yet committed.
 
     State under ``state_root`` is a published version holding ``committed`` (paths
-    of ingested files) and ``current_elements`` (the current element per report).
+    of ingested files), ``current_elements`` (the current element per report) and
+    ``quarantine`` (elements and files set aside, with the reason).
     A run reads only uncommitted files, merges their elements into the current
     ones by (version, path, position), and publishes both tables together, so a
     stop at any point leaves the last complete state.  Returns the new version.
@@ -118,29 +121,34 @@ def ingest_increment(staged_files: DataFrame, state_root: str,
         committed = spark.createDataFrame([], "path string")
         todo = staged_files
     todo = todo.where(F.col("path").endswith(".json"))
-    new = versions.latest_elements(docs_src.kept_reports(docs_src.raw_reports(todo))) \
-        .drop("version", "n_elements")
+    parsed = docs_src.parse_documents(json_documents(todo)).persist(StorageLevel.MEMORY_AND_DISK)
+    raw = docs_src.explode_elements(parsed).persist(StorageLevel.MEMORY_AND_DISK)
+    new = versions.latest_elements(docs_src.kept_reports(raw)).drop("version", "n_elements")
+    quarantined = quality.quarantine(raw, docs_src.status_of(parsed))
     if prev is not None:
         old = spark.read.parquet(table_path(prev, "current_elements"))
         merged = versions.latest_elements(old.unionByName(new)).drop("version", "n_elements")
+        if path_exists(spark, table_path(prev, "quarantine")):
+            quarantined = spark.read.parquet(table_path(prev, "quarantine")) \
+                .unionByName(quarantined)
     else:
         merged = new
     now_committed = committed.unionByName(todo.select("path")).distinct()
-    state = {"committed": now_committed, "current_elements": merged}
+    state = {"committed": now_committed, "current_elements": merged,
+             "quarantine": quarantined}
     touched = new.select(F.col("safetyreportid").alias("report_id"))
     if "features" in derived:
         fresh = feat.feature_matrix(flatten.typed_tables(
             merged.join(new.select("safetyreportid"), "safetyreportid", "left_semi")))
-        if prev is not None and "features" in _tables_in(spark, prev):
+        if prev is not None and path_exists(spark, table_path(prev, "features")):
             old = spark.read.parquet(table_path(prev, "features"))
             fresh = old.join(touched, "report_id", "left_anti").unionByName(fresh)
         state["features"] = fresh
-    return publish_version(spark, state, state_root)
-
-
-def _tables_in(spark: SparkSession, folder: str) -> set[str]:
-    from aetriage.sources.tables import path_exists
-    return {n for n in ("features",) if path_exists(spark, table_path(folder, n))}
+    try:
+        return publish_version(spark, state, state_root)
+    finally:
+        raw.unpersist()
+        parsed.unpersist()
 
 
 def tables_of_state(spark: SparkSession, state_root: str) -> dict[str, DataFrame]:

@@ -42,6 +42,11 @@ def test_full_ingest_and_resume_agree(spark, sf001, scratch):
     want = sql_rows(sf001, Q.INGEST_STAGED_REPORTS_SQL)
     assert rows_of(J.ingest_staged_reports(spark, sf001, scratch + "/full")) == want
     assert rows_of(T.incremental_ingest_restart(spark, sf001, scratch + "/inc")) == want
+    from aetriage.sources.tables import current_version
+    state = current_version(spark, scratch + "/inc")
+    quarantined = spark.read.parquet(state + "/quarantine.parquet")
+    assert rows_of(quarantined.select("path", "safetyreportid", "reason")) == \
+        sql_rows(sf001, Q.QUARANTINE_SQL)
     # Rerunning the full ingestion gives identical tables.
     assert rows_of(J.ingest_staged_reports(spark, sf001, scratch + "/full")) == want
 
