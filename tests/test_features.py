@@ -92,3 +92,12 @@ def test_label_and_matrix_edges(spark):
         [("1",), ("M",), ("2",), ("F",), ("0",), ("m",), (" 1",), (None,)],
         "patient_sex string")).collect()}
     assert enc == {"1": 1, "M": 1, "2": 0, "F": 0, "0": -1, "m": -1, " 1": -1, None: -1}
+
+
+def test_approx_burden_within_bound(spark, sf001):
+    exact = {r.report_id: tuple(r)[1:] for r in jobs.drug_burden(spark, sf001).collect()}
+    approx = {r.report_id: tuple(r)[1:] for r in jobs.approx_drug_burden(spark, sf001).collect()}
+    assert exact.keys() == approx.keys()
+    for k, (n, ps, hr) in exact.items():
+        an, aps, ahr = approx[k]
+        assert abs(an - n) <= -(-5 * n // 100) and (aps, ahr) == (ps, hr)
