@@ -9,9 +9,10 @@ Flow of the full ingestion::
     documents --parse once--> status, elements --max(version, path, pos)--> current
     elements --write--> five tables
 
-The current elements are written as a table before the five projections read
-them, which cuts the lineage back to the JSON parse: a lost executor re-reads a
-Parquet file instead of re-parsing documents.
+The parsed elements and the current elements are written as tables before
+anything reads them again, which cuts the lineage back to the JSON parse: a lost
+executor re-reads a Parquet file instead of re-parsing documents, and nothing
+the size of the input is cached.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from aetriage.operators import flatten, quality, versions
 from aetriage.session import work_dir
 from aetriage.sources import documents as docs_src
-from aetriage.sources.archives import archive_members, member_documents
+from aetriage.sources.archives import archive_report_ids, archived_reports
 from aetriage.sources.staging import json_documents, read_staged_table
 from aetriage.sources.tables import (
     read_ndjson,
@@ -116,25 +117,25 @@ def current_elements(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest(staged_files: DataFrame, out_dir: str) -> dict[str, DataFrame]:
     """Ingest a staging listing into ``out_dir``.
 
-    Writes ``ingest_status``, ``quarantine``, ``current_elements`` and the five
-    tables (each replacing earlier output) and returns the five tables as read
-    back.  Documents are parsed once; a rerun writes identical tables.
+    Documents are parsed once into ``staged_elements`` (one row per element, one
+    per empty or corrupt file), written as Parquet; ``ingest_status``,
+    ``quarantine``, ``current_elements`` and the five tables are derived from
+    that written copy.  Every output replaces earlier output, so a rerun writes
+    identical tables.  Returns the five tables as read back.
     """
     spark = staged_files.sparkSession
-    parsed = docs_src.parse_documents(json_documents(staged_files)) \
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    raw = docs_src.explode_elements(parsed).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        status = docs_src.status_of(parsed)
-        status.write.mode("overwrite").parquet(table_path(out_dir, "ingest_status"))
-        quality.quarantine(raw, status).write.mode("overwrite").parquet(
-            table_path(out_dir, "quarantine"))
-        current = versions.latest_elements(docs_src.kept_reports(raw)).drop(
-            "version", "n_elements")
-        current.write.mode("overwrite").parquet(table_path(out_dir, "current_elements"))
-    finally:
-        raw.unpersist()
-        parsed.unpersist()
+    elements_path = table_path(out_dir, "staged_elements")
+    docs_src.document_elements(docs_src.parse_documents(json_documents(staged_files))) \
+        .write.mode("overwrite").parquet(elements_path)
+    doc_elements = spark.read.parquet(elements_path)
+    raw = docs_src.elements_of(doc_elements)
+    status = docs_src.status_from_elements(doc_elements)
+    status.write.mode("overwrite").parquet(table_path(out_dir, "ingest_status"))
+    quality.quarantine(raw, status).write.mode("overwrite").parquet(
+        table_path(out_dir, "quarantine"))
+    current = versions.latest_elements(docs_src.kept_reports(raw)).drop(
+        "version", "n_elements")
+    current.write.mode("overwrite").parquet(table_path(out_dir, "current_elements"))
     current = spark.read.parquet(table_path(out_dir, "current_elements"))
     write_tables(flatten.typed_tables(current), out_dir)
     return read_tables(spark, out_dir)
@@ -180,22 +181,9 @@ def load_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def read_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every report element of every staged ZIP member, plus one error row per
     damaged archive or unparsable member."""
-    members = archive_members(staged(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
-    bad_archives = members.where(F.col("error").isNotNull()).select(
-        "path", "member", F.lit(None).cast("string").alias("safetyreportid"), "error")
-    parsed = docs_src.parse_documents(member_documents(members), ("path", "member"))
-    bad_members = parsed.where(F.col("status") == "corrupt").select(
-        "path", "member", F.lit(None).cast("string").alias("safetyreportid"),
-        F.lit("member is not one JSON document").alias("error"))
-    good = docs_src.explode_elements(parsed, ("path", "member")).select(
-        "path", "member", "safetyreportid", F.lit(None).cast("string").alias("error"))
-    return good.unionByName(bad_archives).unionByName(bad_members)
+    return archive_report_ids(staged(spark, data_dir))
 
 
 def ingest_archived_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report header rows straight from staged ZIP archives (repeats kept)."""
-    members = archive_members(staged(spark, data_dir))
-    raw = docs_src.raw_elements(member_documents(members), ("path", "member"))
-    return flatten.type_tables({"reports": flatten.flatten_reports(
-        docs_src.kept_reports(raw))})["reports"]
-
+    return archived_reports(staged(spark, data_dir))

@@ -3,6 +3,8 @@ reports into them."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -121,10 +123,14 @@ def ingest_increment(staged_files: DataFrame, state_root: str,
         committed = spark.createDataFrame([], "path string")
         todo = staged_files
     todo = todo.where(F.col("path").endswith(".json"))
-    parsed = docs_src.parse_documents(json_documents(todo)).persist(StorageLevel.MEMORY_AND_DISK)
-    raw = docs_src.explode_elements(parsed).persist(StorageLevel.MEMORY_AND_DISK)
+    # Parse this run's files once into a written table; the rest reads that copy.
+    batch = f"{state_root.rstrip('/')}/_batches/{uuid.uuid4().hex}"
+    docs_src.document_elements(docs_src.parse_documents(json_documents(todo))) \
+        .write.parquet(batch)
+    doc_elements = spark.read.parquet(batch)
+    raw = docs_src.elements_of(doc_elements)
     new = versions.latest_elements(docs_src.kept_reports(raw)).drop("version", "n_elements")
-    quarantined = quality.quarantine(raw, docs_src.status_of(parsed))
+    quarantined = quality.quarantine(raw, docs_src.status_from_elements(doc_elements))
     if prev is not None:
         old = spark.read.parquet(table_path(prev, "current_elements"))
         merged = versions.latest_elements(old.unionByName(new)).drop("version", "n_elements")
@@ -144,11 +150,7 @@ def ingest_increment(staged_files: DataFrame, state_root: str,
             old = spark.read.parquet(table_path(prev, "features"))
             fresh = old.join(touched, "report_id", "left_anti").unionByName(fresh)
         state["features"] = fresh
-    try:
-        return publish_version(spark, state, state_root)
-    finally:
-        raw.unpersist()
-        parsed.unpersist()
+    return publish_version(spark, state, state_root)
 
 
 def tables_of_state(spark: SparkSession, state_root: str) -> dict[str, DataFrame]:

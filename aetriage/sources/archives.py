@@ -18,6 +18,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aetriage.operators.flatten import flatten_reports, type_tables
+from aetriage.sources.documents import (
+    document_elements,
+    kept_reports,
+    parse_documents,
+    raw_elements,
+)
 from aetriage.sources.staging import zip_archives
 
 MEMBER_SCHEMA = "path string, member string, text string, error string"
@@ -55,3 +62,28 @@ def archive_members(staged: DataFrame) -> DataFrame:
 def member_documents(members: DataFrame) -> DataFrame:
     """Readable members as documents keyed by ``path`` and ``member``."""
     return members.where(F.col("error").isNull()).select("path", "member", "text")
+
+
+def archive_report_ids(staged: DataFrame) -> DataFrame:
+    """``path, member, safetyreportid, error``: one row per report element of every
+    readable member, and one error row per damaged archive or unparsable member.
+
+    One pass: archive errors ride along with the member rows, so nothing
+    decompressed is cached or read twice.
+    """
+    keys = ("path", "member", "error")
+    parsed = parse_documents(archive_members(staged), keys)
+    rows = document_elements(parsed, keys)
+    error = (F.when(F.col("error").isNotNull(), F.col("error"))
+             .when(F.col("status") == "corrupt", F.lit("member is not one JSON document")))
+    return rows.where((F.col("status") != "empty") | F.col("error").isNotNull()).select(
+        "path", "member",
+        F.when(error.isNull(), F.col("safetyreportid")).alias("safetyreportid"),
+        error.alias("error"))
+
+
+def archived_reports(staged: DataFrame) -> DataFrame:
+    """Typed report header rows of every kept element inside staged archives,
+    parsed by the same rules as extracted documents (repeats kept)."""
+    raw = raw_elements(member_documents(archive_members(staged)), ("path", "member"))
+    return type_tables({"reports": flatten_reports(kept_reports(raw))})["reports"]

@@ -90,6 +90,33 @@ def explode_elements(parsed_docs: DataFrame, keys: tuple[str, ...] = ("path",))
     """Report elements of documents already parsed by ``parse_documents``."""
     parsed_docs = parsed_docs.where(F.col("status") == "ok")
     elements = parsed_docs.select(*keys, F.posexplode("results").alias("pos", "element_text"))
+    return _element_columns(elements, keys)
+
+
+def document_elements(parsed_docs: DataFrame, keys: tuple[str, ...] = ("path",)) -> DataFrame:
+    """Every parsed document with its status: one row per element of a readable
+    document, and one row with null ``pos`` for an empty or corrupt document.
+
+    Status per file and the report elements both come from this one table, so a
+    job can parse and write it once and derive the rest from the written copy.
+    """
+    rows = parsed_docs.select(*keys, "status",
+                              F.posexplode_outer("results").alias("pos", "element_text"))
+    return _element_columns(rows, (*keys, "status"))
+
+
+def elements_of(doc_elements: DataFrame) -> DataFrame:
+    """The report elements of a ``document_elements`` table."""
+    return doc_elements.where(F.col("pos").isNotNull()).drop("status")
+
+
+def status_from_elements(doc_elements: DataFrame) -> DataFrame:
+    """``path, status, n_reports`` of a ``document_elements`` table."""
+    return doc_elements.groupBy("path", "status").agg(
+        F.count("pos").cast("bigint").alias("n_reports"))
+
+
+def _element_columns(elements: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     e = F.from_json("element_text", REPORT_ELEMENT).alias("e")
     parsed = elements.select(*keys, "pos", "element_text", e)
     rid = F.col("e.safetyreportid")

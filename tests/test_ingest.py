@@ -155,3 +155,42 @@ def test_staged_features_match_loaded_rules(spark):
     # r1's latest version has no age, r3's age is not a number, r4 has no patient.
     assert set(rows) == {"r2"}
     assert rows["r2"].polypharmacy_count == 1 and rows["r2"].severe_outcome == 0
+
+
+def _zip(members: dict[str, str]) -> bytes:
+    import io
+    import zipfile
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for name, text in members.items():
+            zf.writestr(name, text)
+    return buf.getvalue()
+
+
+def test_archives_match_extracted_documents(spark):
+    from datetime import datetime
+
+    from aetriage.sources.archives import archive_report_ids, archived_reports
+    good = _zip({"a.json": json.dumps(_DOC)})
+    rows = [
+        ("file:/raw/2023q1/a.json.zip", good),
+        ("file:/raw/2023q1/cut.json.zip", good[: len(good) // 2]),
+        ("file:/raw/2023q1/bad.json.zip", _zip({"x.json": "not json", "e.json": '{"results": []}'})),
+        ("file:/raw/2023q1/junk.zip", b"\x00\x01 made-up bytes, not an archive"),
+    ]
+    staged = spark.createDataFrame(
+        [(p, datetime(2026, 1, 1), len(c), bytearray(c)) for p, c in rows],
+        "path string, modification_time timestamp, length bigint, content binary")
+    ids = archive_report_ids(staged).collect()
+    good_ids = sorted((r.safetyreportid or "") for r in ids
+                      if r.path.endswith("/a.json.zip"))
+    assert good_ids == sorted((e.get("safetyreportid") or "") if isinstance(e, dict) else ""
+                              for e in _DOC["results"])
+    errors = {(r.path.split("/")[-1], r.member) for r in ids if r.error is not None}
+    assert ("cut.json.zip", None) in errors and ("junk.zip", None) in errors
+    assert ("bad.json.zip", "x.json") in errors and ("bad.json.zip", "e.json") not in errors
+    zipped = rows_of(archived_reports(staged))
+    extracted = rows_of(flatten.type_tables({"reports": flatten.flatten_reports(
+        docs_src.kept_reports(docs_src.raw_reports(_staged(
+            spark, {"file:/raw/2023q1/a.json": json.dumps(_DOC)}))))})["reports"])
+    assert zipped == extracted and len(zipped) == 5
