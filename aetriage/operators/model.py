@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aetriage.operators import metrics
-from aetriage.operators.sampling import stratified_assign, with_class_weights
+from aetriage.operators.sampling import class_counts, stratified_assign, with_class_weights
 from aetriage.schemas import MODEL_INPUTS
 
 MIN_ROWS = 500
@@ -89,17 +89,27 @@ def assemble(df: DataFrame) -> DataFrame:
 
 def prepare(model_features: DataFrame, seed: int = 42, k: int = 3,
             min_rows: int = MIN_ROWS) -> DataFrame:
-    """Inputs assembled into a vector, with ``is_test`` and ``fold`` assigned.
+    """Inputs assembled into a vector, with ``is_test`` and ``fold`` assigned,
+    cached (memory and disk) for the repeated passes of training.
 
-    Fails with ``TooFewRows`` unless there are more than ``min_rows`` rows.
+    Fails with ``TooFewRows`` unless there are more than ``min_rows`` rows.  The
+    numeric inputs (a few doubles per report) are cached while the split is
+    assigned, so the feature pipeline runs once.
     """
-    inputs = model_inputs(model_features)
-    n = inputs.count()
-    if n <= min_rows:
-        raise TooFewRows(f"{n} feature rows; more than {min_rows} are needed to train")
-    assigned = stratified_assign(inputs, "label", "report_id", 0.2, k, seed)
-    return assemble(assigned).select(
-        "report_id", "label", "is_test", "fold", "features", *MODEL_INPUTS)
+    inputs = model_inputs(model_features).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        counts = class_counts(inputs, "label")
+        n = sum(counts.values())
+        if n <= min_rows:
+            raise TooFewRows(f"{n} feature rows; more than {min_rows} are needed to train")
+        assigned = stratified_assign(inputs, "label", "report_id", 0.2, k, seed, counts)
+        prepared = assemble(assigned).select(
+            "report_id", "label", "is_test", "fold", "features", *MODEL_INPUTS) \
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        prepared.count()
+    finally:
+        inputs.unpersist()
+    return prepared
 
 
 def score(model: RandomForestClassificationModel, df: DataFrame) -> DataFrame:

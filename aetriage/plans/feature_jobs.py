@@ -7,12 +7,17 @@ checkpoint folder.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from aetriage.operators import features as feat
 from aetriage.operators.reactions import reaction_summary as summarize_reactions
 from aetriage.session import work_dir
-from aetriage.sources.tables import read_tables, write_features as write_matrix
+from aetriage.sources.tables import read_tables, table_path, write_tables
+from aetriage.sources.tables import write_features as write_matrix
+
+log = logging.getLogger(__name__)
 
 _FEATURE_INPUTS = ("reports", "patients", "drugs", "outcomes")
 
@@ -37,18 +42,27 @@ def build_feature_matrix(spark: SparkSession, data_dir: str, out_dir: str | None
     """Flagship job: build the feature matrix, write it as ``model_features``
     Parquet (nothing when empty), and return the written rows.
 
-    When ``summaries`` is a dict it receives the numeric summary and positive
-    rates as DataFrames computed from the written matrix.
+    Beside the matrix it writes ``feature_summary`` (mean, standard deviation
+    and percent missing of age and the drug counts) and ``positive_rates``
+    (severe outcome and watchlist exposure), computed from the written matrix,
+    and logs both.  When ``summaries`` is a dict it receives them as DataFrames.
     """
     out_dir = out_dir or work_dir(spark, "features")
-    n = write_matrix(feature_rows(spark, data_dir), out_dir)
+    features = feature_rows(spark, data_dir)
+    n = write_matrix(features, out_dir)
     if n == 0:
-        return spark.createDataFrame([], feat.feature_matrix(
-            load_feature_inputs(spark, data_dir)).schema)
-    written = spark.read.parquet(f"{out_dir}/model_features.parquet")
+        return spark.createDataFrame([], features.schema)
+    written = spark.read.parquet(table_path(out_dir, "model_features"))
+    tables = {"feature_summary": feat.numeric_summary(written),
+              "positive_rates": feat.positive_rates(written)}
+    write_tables(tables, out_dir)
+    for name in tables:
+        tables[name] = spark.read.parquet(table_path(out_dir, name))
+        for row in tables[name].collect():
+            log.info("%s: %s", name, row.asDict())
     if summaries is not None:
-        summaries["numeric_summary"] = feat.numeric_summary(written)
-        summaries["positive_rates"] = feat.positive_rates(written)
+        summaries["numeric_summary"] = tables["feature_summary"]
+        summaries["positive_rates"] = tables["positive_rates"]
     return written
 
 

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import threading
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,9 +27,8 @@ _LOCK = threading.Lock()
 
 
 def prepared_rows(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
-    """Assembled model rows with split and folds, persisted for repeated fits."""
-    return M.prepare(model_feature_rows(spark, data_dir), seed).persist(
-        StorageLevel.MEMORY_AND_DISK)
+    """Assembled model rows with split and folds, cached for repeated fits."""
+    return M.prepare(model_feature_rows(spark, data_dir), seed)
 
 
 def tuned_search(spark: SparkSession, data_dir: str, seed: int = 42) -> M.SearchResult:
