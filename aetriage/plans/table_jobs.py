@@ -133,7 +133,7 @@ def ingest_increment(staged_files: DataFrame, state_root: str,
     quarantined = quality.quarantine(raw, docs_src.status_from_elements(doc_elements))
     if prev is not None:
         old = spark.read.parquet(table_path(prev, "current_elements"))
-        merged = versions.latest_elements(old.unionByName(new)).drop("version", "n_elements")
+        merged = versions.merge_current(old, new)
         if path_exists(spark, table_path(prev, "quarantine")):
             quarantined = spark.read.parquet(table_path(prev, "quarantine")) \
                 .unionByName(quarantined)

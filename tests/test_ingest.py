@@ -194,3 +194,35 @@ def test_archives_match_extracted_documents(spark):
         docs_src.kept_reports(docs_src.raw_reports(_staged(
             spark, {"file:/raw/2023q1/a.json": json.dumps(_DOC)}))))})["reports"])
     assert zipped == extracted and len(zipped) == 5
+
+
+def test_merge_current_equals_full_recompute(spark):
+    # Invented documents: r1 gets a later version, r2 a repeat, r5 is new.
+    first = _staged(spark, {"file:/raw/2023q1/a.json": json.dumps(_DOC)})
+    second_doc = {"results": [
+        {"safetyreportid": "r1", "safetyreportversion": "3", "patient": {"patientsex": "1"}},
+        {"safetyreportid": "r2", "receivedate": "20160229"},
+        {"safetyreportid": "r5", "serious": "2"}]}
+    second = _staged(spark, {"file:/raw/2023q2/b.json": json.dumps(second_doc)})
+
+    def current(staged):
+        return versions.latest_elements(docs_src.kept_reports(docs_src.raw_reports(staged))) \
+            .drop("version", "n_elements")
+
+    merged = versions.merge_current(current(first), current(second))
+    full = current(first.unionByName(second))
+    cols = ["safetyreportid", "path", "pos", "receivedate", "patientsex"]
+    assert rows_of(merged.select(*cols)) == rows_of(full.select(*cols))
+
+
+def test_ndjson_round_trip_restores_rows(spark, sf001, scratch):
+    from aetriage.sources.tables import as_staging_text, read_ndjson, read_tables, write_ndjson
+    loaded = read_tables(spark, sf001)
+    write_ndjson(as_staging_text(loaded), scratch)
+    back = flatten.type_tables(read_ndjson(spark, scratch))
+    for name in ("reports", "patients", "drugs"):
+        want = loaded[name]
+        if name == "patients":
+            from pyspark.sql import functions as F
+            want = want.withColumn("patient_age", F.when(~F.isnan("patient_age"), F.col("patient_age")))
+        assert rows_of(back[name]) == rows_of(want)
