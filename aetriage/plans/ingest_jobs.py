@@ -118,15 +118,17 @@ def ingest(staged_files: DataFrame, out_dir: str) -> dict[str, DataFrame]:
     """Ingest a staging listing into ``out_dir``.
 
     Documents are parsed once into ``staged_elements`` (one row per element, one
-    per empty or corrupt file), written as Parquet; ``ingest_status``,
+    per empty or corrupt file), written as Parquet; when one document dominates
+    the bytes, its elements are spread over all tasks before they are parsed; ``ingest_status``,
     ``quarantine``, ``current_elements`` and the five tables are derived from
     that written copy.  Every output replaces earlier output, so a rerun writes
     identical tables.  Returns the five tables as read back.
     """
     spark = staged_files.sparkSession
     elements_path = table_path(out_dir, "staged_elements")
-    docs_src.document_elements(docs_src.parse_documents(json_documents(staged_files))) \
-        .write.mode("overwrite").parquet(elements_path)
+    spread = docs_src.spread_for(staged_files, spark.sparkContext.defaultParallelism)
+    docs_src.document_elements(docs_src.parse_documents(json_documents(staged_files)),
+                               spread=spread).write.mode("overwrite").parquet(elements_path)
     doc_elements = spark.read.parquet(elements_path)
     raw = docs_src.elements_of(doc_elements)
     status = docs_src.status_from_elements(doc_elements)

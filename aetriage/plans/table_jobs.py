@@ -125,8 +125,9 @@ def ingest_increment(staged_files: DataFrame, state_root: str,
     todo = todo.where(F.col("path").endswith(".json"))
     # Parse this run's files once into a written table; the rest reads that copy.
     batch = f"{state_root.rstrip('/')}/_batches/{uuid.uuid4().hex}"
-    docs_src.document_elements(docs_src.parse_documents(json_documents(todo))) \
-        .write.parquet(batch)
+    spread = docs_src.spread_for(todo, spark.sparkContext.defaultParallelism)
+    docs_src.document_elements(docs_src.parse_documents(json_documents(todo)),
+                               spread=spread).write.parquet(batch)
     doc_elements = spark.read.parquet(batch)
     raw = docs_src.elements_of(doc_elements)
     new = versions.latest_elements(docs_src.kept_reports(raw)).drop("version", "n_elements")

@@ -93,18 +93,37 @@ def explode_elements(parsed_docs: DataFrame, keys: tuple[str, ...] = ("path",))
     return _element_columns(elements, keys)
 
 
-def document_elements(parsed_docs: DataFrame, keys: tuple[str, ...] = ("path",)) -> DataFrame:
+def document_elements(parsed_docs: DataFrame, keys: tuple[str, ...] = ("path",),
+                      spread: int | None = None) -> DataFrame:
     """Every parsed document with its status: one row per element of a readable
     document, and one row with null ``pos`` for an empty or corrupt document.
 
     Status per file and the report elements both come from this one table, so a
     job can parse and write it once and derive the rest from the written copy.
+    With ``spread``, element texts are hash-partitioned on (path, position) into
+    that many partitions before the per-element parse, so one dominant
+    document's elements are parsed by all tasks instead of one.
     """
     rows = parsed_docs.select(*keys, "status",
                               F.posexplode_outer("results").alias("pos", "element_text"))
+    if spread:
+        rows = rows.repartition(spread, "path", "pos")
     return _element_columns(rows, (*keys, "status"))
 
 
+def spread_for(staged: DataFrame, parallelism: int) -> int | None:
+    """Partitions to spread element parsing over when one staged document holds
+    more than twice a task's fair share of the bytes, else ``None``.
+
+    Uses only the listing's ``length`` column, never the file contents.
+    """
+    row = staged.where(F.col("path").endswith(".json")).agg(
+        F.max("length").alias("biggest"), F.sum("length").alias("total")).collect()[0]
+    if not row["total"] or row["biggest"] * parallelism <= 2 * row["total"]:
+        return None
+    return 2 * parallelism
+
+
 def elements_of(doc_elements: DataFrame) -> DataFrame:
     """The report elements of a ``document_elements`` table."""
     return doc_elements.where(F.col("pos").isNotNull()).drop("status")
