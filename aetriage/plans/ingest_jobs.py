@@ -132,12 +132,10 @@ def ingest(staged_files: DataFrame, out_dir: str) -> dict[str, DataFrame]:
     doc_elements = spark.read.parquet(elements_path)
     raw = docs_src.elements_of(doc_elements)
     status = docs_src.status_from_elements(doc_elements)
-    status.write.mode("overwrite").parquet(table_path(out_dir, "ingest_status"))
-    quality.quarantine(raw, status).write.mode("overwrite").parquet(
-        table_path(out_dir, "quarantine"))
     current = versions.latest_elements(docs_src.kept_reports(raw)).drop(
         "version", "n_elements")
-    current.write.mode("overwrite").parquet(table_path(out_dir, "current_elements"))
+    write_tables({"ingest_status": status, "quarantine": quality.quarantine(raw, status),
+                  "current_elements": current}, out_dir)
     current = spark.read.parquet(table_path(out_dir, "current_elements"))
     write_tables(flatten.typed_tables(current), out_dir)
     return read_tables(spark, out_dir)

@@ -11,6 +11,7 @@ from __future__ import annotations
 import logging
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -62,11 +63,21 @@ def read_tables(spark: SparkSession, folder: str, names: tuple[str, ...] = TABLE
     return out
 
 
-def write_tables(tables: dict[str, DataFrame], folder: str) -> None:
-    """Write each table as Parquet under ``folder``, replacing earlier output."""
-    for name, df in tables.items():
+def write_tables(tables: dict[str, DataFrame], folder: str, parallel: int = 5) -> None:
+    """Write each table as Parquet under ``folder``, replacing earlier output.
+
+    The writes are independent Spark jobs submitted from a few threads, so
+    small tables do not leave the cluster idle while one is written; the first
+    failure is raised.
+    """
+    def write(item):
+        name, df = item
         df.write.mode("overwrite").parquet(table_path(folder, name))
 
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(tables)))) as pool:
+        for done in [pool.submit(write, item) for item in tables.items()]:
+            done.result()
+
 
 def write_ndjson(tables: dict[str, DataFrame], folder: str) -> None:
     """Write each dataset as newline-delimited JSON with every key on every line
