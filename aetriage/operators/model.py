@@ -90,7 +90,8 @@ def assemble(df: DataFrame) -> DataFrame:
 def prepare(model_features: DataFrame, seed: int = 42, k: int = 3,
             min_rows: int = MIN_ROWS) -> DataFrame:
     """Inputs assembled into a vector, with ``is_test`` and ``fold`` assigned,
-    cached (memory and disk) for the repeated passes of training.
+    checkpointed to the session's checkpoint folder (cached when none is set)
+    for the repeated passes of training.
 
     Fails with ``TooFewRows`` unless there are more than ``min_rows`` rows.  The
     numeric inputs (a few doubles per report) are cached while the split is
@@ -104,9 +105,14 @@ def prepare(model_features: DataFrame, seed: int = 42, k: int = 3,
             raise TooFewRows(f"{n} feature rows; more than {min_rows} are needed to train")
         assigned = stratified_assign(inputs, "label", "report_id", 0.2, k, seed, counts)
         prepared = assemble(assigned).select(
-            "report_id", "label", "is_test", "fold", "features", *MODEL_INPUTS) \
-            .persist(StorageLevel.MEMORY_AND_DISK)
-        prepared.count()
+            "report_id", "label", "is_test", "fold", "features", *MODEL_INPUTS)
+        if prepared.sparkSession.sparkContext.getCheckpointDir():
+            # Reliable checkpoint: the many fits that follow survive a lost
+            # executor without recomputing the feature pipeline.
+            prepared = prepared.checkpoint(eager=True)
+        else:
+            prepared = prepared.persist(StorageLevel.MEMORY_AND_DISK)
+            prepared.count()
     finally:
         inputs.unpersist()
     return prepared
