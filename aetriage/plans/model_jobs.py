@@ -1,8 +1,9 @@
 """Modelling jobs over the loaded tables in ``data_dir``.
 
 The tuned forest is the product of one search per data folder; jobs that need it
-(scoring, importances, evaluation) share it within a Spark application, and the
-refitted model is saved under the shared checkpoint folder.
+(scoring, importances, evaluation) share it within a Spark application.  The
+refitted model, every fold score and the ranking of the drawn settings are saved
+under the shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from aetriage.operators.features import model_feature_matrix
 from aetriage.plans.feature_jobs import model_feature_rows
 from aetriage.plans.table_jobs import staged_to_features
 from aetriage.session import work_dir
-from aetriage.sources.tables import read_tables
+from aetriage.sources.tables import read_tables, write_tables
 
 _SEARCHES: dict[tuple[str, str], M.SearchResult] = {}
 _LOCK = threading.Lock()
@@ -37,7 +38,11 @@ def tuned_search(spark: SparkSession, data_dir: str, seed: int = 42) -> M.Search
     with _LOCK:
         if key not in _SEARCHES:
             result = M.random_search(prepared_rows(spark, data_dir, seed), seed=seed)
-            result.model.write().overwrite().save(work_dir(spark, "models") + "/best_forest")
+            folder = work_dir(spark, "models")
+            result.model.write().overwrite().save(f"{folder}/best_forest")
+            # Record every fit and the ranking beside the model they produced.
+            write_tables({"cv_fold_scores": result.fold_scores,
+                          "search_ranking": result.ranking}, folder)
             _SEARCHES[key] = result
         return _SEARCHES[key]
 
