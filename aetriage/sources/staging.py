@@ -22,7 +22,14 @@ def read_staging_folder(spark: SparkSession, folder: str, glob: str | None = Non
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    return reader.load(folder).select(*STAGED_FILES.fieldNames())
+    return listing_columns(reader.load(folder))
+
+
+def listing_columns(binary_files: DataFrame) -> DataFrame:
+    """The binary-file reader's columns under the listing's names
+    (``modificationTime`` becomes ``modification_time``)."""
+    return binary_files.select("path", F.col("modificationTime").alias("modification_time"),
+                               "length", "content")
 
 
 def read_staged_table(spark: SparkSession, path: str) -> DataFrame:
