@@ -73,13 +73,37 @@ def features_per_split(strategy: str, n_inputs: int = len(MODEL_INPUTS)) -> str:
     return strategy
 
 
-def forest(setting: Setting, seed: int = 42, max_bins: int = 128) -> RandomForestClassifier:
+def _memory_mb(text: str) -> int:
+    units = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 * 1024}
+    text = text.strip().lower().rstrip("b")
+    return int(float(text[:-1]) * units[text[-1]]) if text[-1] in units else int(text) // 2 ** 20
+
+
+def node_stats_budget_mb(spark: SparkSession) -> int:
+    """Memory (MB) a forest fit may use per task for node statistics: a quarter
+    of the heap share of one task, at most MLlib's default of 256.  Deep forests
+    then split a level into more passes instead of running out of memory."""
+    sc = spark.sparkContext
+    if sc.master.startswith("local"):
+        heap_mb = sc._jvm.java.lang.Runtime.getRuntime().maxMemory() // 2 ** 20
+        cores = sc.defaultParallelism
+    else:
+        heap_mb = _memory_mb(sc.getConf().get("spark.executor.memory", "1g"))
+        cores = int(sc.getConf().get("spark.executor.cores", "1"))
+    return int(max(16, min(256, heap_mb // (4 * max(1, cores)))))
+
+
+def forest(setting: Setting, seed: int = 42, max_bins: int = 128,
+           max_memory_mb: int = 256) -> RandomForestClassifier:
     return RandomForestClassifier(
         featuresCol="features", labelCol="label", weightCol="weight",
         numTrees=setting.num_trees, maxDepth=setting.max_depth,
         minInstancesPerNode=setting.min_leaf,
         featureSubsetStrategy=features_per_split(setting.features_per_split),
-        subsamplingRate=0.2, bootstrap=True, impurity="gini", maxBins=max_bins, seed=seed)
+        subsamplingRate=0.2, bootstrap=True, impurity="gini", maxBins=max_bins, seed=seed,
+        # Cache each row's node id instead of shipping all trees every level:
+        # the same model, several times faster for deep forests.
+        cacheNodeIds=True, maxMemoryInMB=max_memory_mb)
 
 
 def assemble(df: DataFrame) -> DataFrame:
@@ -104,9 +128,15 @@ def prepare(model_features: DataFrame, seed: int = 42, k: int = 3,
         if n <= min_rows:
             raise TooFewRows(f"{n} feature rows; more than {min_rows} are needed to train")
         assigned = stratified_assign(inputs, "label", "report_id", 0.2, k, seed, counts)
+        spark = inputs.sparkSession
+        # Training makes many passes; spread the rows over every core first (an
+        # explicit count, which adaptive execution does not coalesce away).
+        parts = max(spark.sparkContext.defaultParallelism,
+                    int(spark.conf.get("spark.sql.shuffle.partitions")))
         prepared = assemble(assigned).select(
-            "report_id", "label", "is_test", "fold", "features", *MODEL_INPUTS)
-        if prepared.sparkSession.sparkContext.getCheckpointDir():
+            "report_id", "label", "is_test", "fold", "features", *MODEL_INPUTS) \
+            .repartition(parts, "report_id")
+        if spark.sparkContext.getCheckpointDir():
             # Reliable checkpoint: the many fits that follow survive a lost
             # executor without recomputing the feature pipeline.
             prepared = prepared.checkpoint(eager=True)
@@ -130,7 +160,8 @@ def score(model: RandomForestClassificationModel, df: DataFrame) -> DataFrame:
 
 def fit(train: DataFrame, setting: Setting, seed: int = 42) -> RandomForestClassificationModel:
     """Fit one class-balanced forest on the training rows."""
-    return forest(setting, seed).fit(with_class_weights(train))
+    budget = node_stats_budget_mb(train.sparkSession)
+    return forest(setting, seed, max_memory_mb=budget).fit(with_class_weights(train))
 
 
 def draw_settings(n_iter: int = 8, seed: int = 42, grid: dict = GRID) -> list[Setting]:
