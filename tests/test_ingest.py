@@ -226,3 +226,23 @@ def test_ndjson_round_trip_restores_rows(spark, sf001, scratch):
             from pyspark.sql import functions as F
             want = want.withColumn("patient_age", F.when(~F.isnan("patient_age"), F.col("patient_age")))
         assert rows_of(back[name]) == rows_of(want)
+
+
+def test_dominant_document_is_spread_with_same_rows(spark):
+    # Invented documents: one large file and two small ones.
+    big = {"results": [{"safetyreportid": f"b{i}", "safetyreportversion": str(i % 3),
+                        "patient": {"drug": [{"medicinalproduct": f"D{i % 7}"}]}}
+                       for i in range(400)]}
+    small = {"results": [{"safetyreportid": "s1"}]}
+    staged = _staged(spark, {"file:/raw/2024q1/big.json": json.dumps(big),
+                             "file:/raw/2024q1/s1.json": json.dumps(small),
+                             "file:/raw/2024q2/s2.json": json.dumps(small)})
+    spread = docs_src.spread_for(staged, 8)
+    assert spread == 16
+    parsed = docs_src.parse_documents(docs_src.json_documents(staged))
+    cols = ["path", "pos", "safetyreportid", "safetyreportversion", "status"]
+    with_spread = docs_src.document_elements(parsed, spread=spread)
+    without = docs_src.document_elements(parsed)
+    assert rows_of(with_spread.select(*cols)) == rows_of(without.select(*cols))
+    assert docs_src.spread_for(_staged(spark, {"file:/raw/a/x.json": json.dumps(small),
+                                               "file:/raw/a/y.json": json.dumps(small)}), 2) is None
