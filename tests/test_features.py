@@ -7,7 +7,7 @@ import pytest
 from aetriage.operators import features as feat
 from aetriage.operators.reactions import REACTION_SUMMARY_SQL
 from aetriage.plans import feature_jobs as jobs
-from tests.oracle import assert_same
+from tests.duckdb_check import assert_same
 
 
 @pytest.mark.parametrize("job, sql", [

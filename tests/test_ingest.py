@@ -13,7 +13,7 @@ from aetriage.plans import ingest_sql as Q
 from aetriage.plans import table_jobs as T
 from aetriage.sources import documents as docs_src
 from aetriage.operators import flatten, versions
-from tests.oracle import assert_same, rows_of, sql_rows
+from tests.duckdb_check import assert_same, rows_of, sql_rows
 
 
 @pytest.mark.parametrize("job, sql", [

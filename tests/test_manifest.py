@@ -6,7 +6,7 @@ import pytest
 
 from aetriage.plans import manifest_jobs as M
 from aetriage.sources import manifest as mf
-from tests.oracle import assert_same
+from tests.duckdb_check import assert_same
 
 
 @pytest.mark.parametrize("job, sql", [

@@ -14,7 +14,7 @@ from aetriage.schemas import MODEL_INPUTS
 from aetriage.sources.staging import read_staged_table
 from aetriage.sources.tables import row_counts
 from aetriage.streaming.staged_stream import ingest_stream_tables, read_staged_stream
-from tests.oracle import rows_of, sql_rows
+from tests.duckdb_check import rows_of, sql_rows
 
 SMALL_GRID = {"num_trees": (10, 20), "max_depth": (4,), "min_leaf": (2,),
               "features_per_split": ("sqrt",)}
