@@ -17,7 +17,6 @@ the size of the input is cached.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -114,6 +113,18 @@ def current_elements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- whole ingestion -------------------------------------------------------------------
 
+def _parsed_once(staged_files: DataFrame, folder: str) -> DataFrame:
+    """Parse the staged documents once into ``<folder>/staged_elements`` (one row
+    per element, one per empty or corrupt file) and return its report elements
+    as read back.  A dominant document is spread over all tasks first."""
+    spark = staged_files.sparkSession
+    path = table_path(folder, "staged_elements")
+    spread = docs_src.spread_for(staged_files, spark.sparkContext.defaultParallelism)
+    docs_src.document_elements(docs_src.parse_documents(json_documents(staged_files)),
+                               spread=spread).write.mode("overwrite").parquet(path)
+    return docs_src.elements_of(spark.read.parquet(path))
+
+
 def ingest(staged_files: DataFrame, out_dir: str) -> dict[str, DataFrame]:
     """Ingest a staging listing into ``out_dir``.
 
@@ -125,11 +136,8 @@ def ingest(staged_files: DataFrame, out_dir: str) -> dict[str, DataFrame]:
     identical tables.  Returns the five tables as read back.
     """
     spark = staged_files.sparkSession
-    elements_path = table_path(out_dir, "staged_elements")
-    spread = docs_src.spread_for(staged_files, spark.sparkContext.defaultParallelism)
-    docs_src.document_elements(docs_src.parse_documents(json_documents(staged_files)),
-                               spread=spread).write.mode("overwrite").parquet(elements_path)
-    doc_elements = spark.read.parquet(elements_path)
+    _parsed_once(staged_files, out_dir)
+    doc_elements = spark.read.parquet(table_path(out_dir, "staged_elements"))
     raw = docs_src.elements_of(doc_elements)
     status = docs_src.status_from_elements(doc_elements)
     current = versions.latest_elements(docs_src.kept_reports(raw)).drop(
@@ -153,11 +161,8 @@ def export_staging_ndjson(spark: SparkSession, data_dir: str,
     """Write the five flattened staging datasets (all kept elements, repeats
     included, every value text) as NDJSON and count the lines written."""
     out_dir = out_dir or work_dir(spark, "ndjson")
-    kept = _kept(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_ndjson(flatten.flatten_all(kept), out_dir)
-    finally:
-        kept.unpersist()
+    parsed = _parsed_once(staged(spark, data_dir), work_dir(spark, "parsed"))
+    write_ndjson(flatten.flatten_all(docs_src.kept_reports(parsed)), out_dir)
     return row_counts(spark, read_ndjson(spark, out_dir))
 
 
@@ -166,13 +171,12 @@ def load_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     (``KeyViolation``, nothing written) when report IDs repeat or children lack
     a parent."""
     out_dir = out_dir or work_dir(spark, "load")
-    kept = _kept(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        tables = flatten.typed_tables(kept)
-        quality.assert_keys(tables)
-        write_tables(tables, out_dir)
-    finally:
-        kept.unpersist()
+    # The parsed copy goes to a scratch folder, so a refused load writes nothing
+    # to ``out_dir``.
+    parsed = _parsed_once(staged(spark, data_dir), work_dir(spark, "parsed"))
+    tables = flatten.typed_tables(docs_src.kept_reports(parsed))
+    quality.assert_keys(tables)
+    write_tables(tables, out_dir)
     return row_counts(spark, read_tables(spark, out_dir))
 
 

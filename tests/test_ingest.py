@@ -59,9 +59,13 @@ def test_export_ndjson_keeps_repeats(spark, sf001, scratch):
 
 
 def test_load_refuses_repeated_ids(spark, sf001, scratch):
+    import os
+
     from aetriage.operators.quality import KeyViolation
+    out = f"{scratch}/tables"
     with pytest.raises(KeyViolation, match="repeated or null report_id"):
-        J.load_tables(spark, sf001, scratch)
+        J.load_tables(spark, sf001, out)
+    assert not os.path.exists(out)
 
 
 def _staged(spark, docs: dict[str, str]):
