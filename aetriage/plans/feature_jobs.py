@@ -134,3 +134,7 @@ def reaction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_row_count(spark: SparkSession, data_dir: str) -> int:
     return feature_rows(spark, data_dir).count()
 
+
+
+# Reference SQL (DuckDB): number of feature rows a write produces.
+WRITE_FEATURES_SQL = f"SELECT CAST(count(*) AS BIGINT) AS row_count FROM ({feat.FEATURE_MATRIX_SQL})"

@@ -17,7 +17,7 @@ from aetriage.operators import metrics
 from aetriage.operators import model as M
 from aetriage.operators.sampling import approx_split, class_weights as weights_of
 from aetriage.operators.sampling import stratified_assign
-from aetriage.operators.features import model_feature_matrix
+from aetriage.operators.features import MODEL_FEATURE_MATRIX_SQL, model_feature_matrix
 from aetriage.plans.feature_jobs import model_feature_rows
 from aetriage.plans.table_jobs import staged_to_features
 from aetriage.session import work_dir
@@ -153,3 +153,34 @@ def score_new_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     new = staged.join(loaded, "report_id", "left_anti")
     return score_model_features(spark, data_dir, model_feature_matrix(new))
 
+
+
+# Reference SQL (DuckDB) for the model inputs and the training class weights.
+MODEL_INPUTS_SQL = f"""
+SELECT report_id, CAST(severe_outcome AS DOUBLE) AS label,
+       CAST(patient_age AS DOUBLE) AS patient_age, CAST(is_male AS DOUBLE) AS is_male,
+       CAST(polypharmacy_count AS DOUBLE) AS polypharmacy_count,
+       CAST(primary_suspect_count AS DOUBLE) AS primary_suspect_count,
+       CAST(is_high_risk_drug AS DOUBLE) AS is_high_risk_drug,
+       coalesce(CAST(report_year AS DOUBLE), -1.0) AS report_year,
+       coalesce(TRY_CAST(trim(reporter_type) AS DOUBLE), -1.0) AS reporter_type
+FROM ({MODEL_FEATURE_MATRIX_SQL}) f
+"""
+
+# Test quotas: ceil(0.2 n) rows shared by largest remainder, ties to the smaller
+# label; the weights use the remaining training rows of each class.
+CLASS_WEIGHTS_SQL = f"""
+WITH f AS ({MODEL_FEATURE_MATRIX_SQL}),
+c AS (SELECT severe_outcome AS label, count(*) AS n FROM f GROUP BY severe_outcome),
+t AS (SELECT c.*, sum(n) OVER () AS total, CAST(ceil(sum(n) OVER () * 0.2) AS BIGINT) AS test_total
+      FROM c),
+q AS (SELECT *, floor(test_total * n / total) AS base,
+             test_total * n / total - floor(test_total * n / total) AS frac FROM t),
+r AS (SELECT *, row_number() OVER (ORDER BY frac DESC, label) AS pos,
+             test_total - sum(base) OVER () AS leftover FROM q),
+train AS (SELECT label, n - (base + CASE WHEN pos <= leftover THEN 1 ELSE 0 END) AS n_train
+          FROM r)
+SELECT CAST(label AS INTEGER) AS label, CAST(n_train AS BIGINT) AS n,
+       CAST(sum(n_train) OVER () AS DOUBLE) / (count(*) OVER () * n_train) AS weight
+FROM train WHERE n_train > 0
+"""

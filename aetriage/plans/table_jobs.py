@@ -177,3 +177,34 @@ def incremental_ingest_restart(spark: SparkSession, data_dir: str,
         ingest_increment(visible, state_root)
     return row_counts(spark, tables_of_state(spark, state_root))
 
+
+
+# Reference SQL (DuckDB, tables registered under their names).
+TABLE_COUNTS_SQL = """
+SELECT 'reports' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM reports
+UNION ALL SELECT 'patients', CAST(count(*) AS BIGINT) FROM patients
+UNION ALL SELECT 'drugs', CAST(count(*) AS BIGINT) FROM drugs
+UNION ALL SELECT 'reactions', CAST(count(*) AS BIGINT) FROM reactions
+UNION ALL SELECT 'outcomes', CAST(count(*) AS BIGINT) FROM outcomes
+"""
+
+READ_TABLES_SQL = f"""
+SELECT c.table_name, c.row_count, w.column_count
+FROM ({TABLE_COUNTS_SQL}) c
+JOIN (VALUES ('reports', 5), ('patients', 3), ('drugs', 3), ('reactions', 2), ('outcomes', 2))
+     AS w(table_name, column_count) ON c.table_name = w.table_name
+"""
+
+CHECK_FOREIGN_KEYS_SQL = """
+SELECT 'patients' AS child_table, report_id FROM patients c
+WHERE report_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM reports r WHERE r.report_id = c.report_id)
+UNION ALL
+SELECT 'drugs', report_id FROM drugs c
+WHERE report_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM reports r WHERE r.report_id = c.report_id)
+UNION ALL
+SELECT 'reactions', report_id FROM reactions c
+WHERE report_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM reports r WHERE r.report_id = c.report_id)
+UNION ALL
+SELECT 'outcomes', report_id FROM outcomes c
+WHERE report_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM reports r WHERE r.report_id = c.report_id)
+"""

@@ -23,6 +23,7 @@ from tests.duckdb_check import assert_same
     (jobs.numeric_summary, feat.NUMERIC_SUMMARY_SQL),
     (jobs.positive_rates, feat.POSITIVE_RATES_SQL),
     (jobs.reaction_summary, REACTION_SUMMARY_SQL),
+    (jobs.write_features, jobs.WRITE_FEATURES_SQL),
 ])
 def test_matches_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), sf001, sql)

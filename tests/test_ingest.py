@@ -33,6 +33,10 @@ from tests.duckdb_check import assert_same, rows_of, sql_rows
     (T.staged_to_features, Q.STAGED_TO_FEATURES_SQL),
     (T.upsert_staged_reports, Q.UPSERT_STAGED_REPORTS_SQL),
     (T.refresh_after_merge, Q.REFRESH_AFTER_MERGE_SQL),
+    (T.write_tables, T.TABLE_COUNTS_SQL),
+    (T.ndjson_round_trip, T.TABLE_COUNTS_SQL),
+    (T.read_tables_job, T.READ_TABLES_SQL),
+    (T.check_foreign_keys, T.CHECK_FOREIGN_KEYS_SQL),
 ])
 def test_matches_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), sf001, sql)

@@ -89,3 +89,10 @@ def test_stream_restart_matches_batch(spark, sf001, scratch):
                                f"{scratch}/batch")
     for name in ("reports", "drugs"):
         assert rows_of(tables[name]) == rows_of(batch[name])
+
+
+def test_inputs_and_weights_match_sql(spark, sf001):
+    from aetriage.plans import model_jobs
+    from tests.duckdb_check import assert_same
+    assert_same(model_jobs.model_inputs(spark, sf001), sf001, model_jobs.MODEL_INPUTS_SQL)
+    assert_same(model_jobs.class_weights(spark, sf001), sf001, model_jobs.CLASS_WEIGHTS_SQL)
