@@ -18,7 +18,6 @@ the size of the input is cached.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from aetriage.operators import flatten, quality, versions
 from aetriage.session import work_dir
