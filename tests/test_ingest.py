@@ -254,3 +254,17 @@ def test_dominant_document_is_spread_with_same_rows(spark):
     assert rows_of(with_spread.select(*cols)) == rows_of(without.select(*cols))
     assert docs_src.spread_for(_staged(spark, {"file:/raw/a/x.json": json.dumps(small),
                                                "file:/raw/a/y.json": json.dumps(small)}), 2) is None
+
+
+def test_merges_are_idempotent(spark, sf001):
+    from aetriage.sources.tables import read_tables
+    loaded = read_tables(spark, sf001)
+    latest = J.current_elements(spark, sf001).persist()
+    once = versions.merge_tables(loaded, latest)
+    twice = versions.merge_tables(once, latest)
+    for name in ("reports", "drugs", "outcomes"):
+        assert rows_of(twice[name]) == rows_of(once[name])
+    staged_reports = T.staged_reports_typed(spark, sf001)
+    up = versions.upsert_reports(loaded["reports"], staged_reports)
+    assert rows_of(versions.upsert_reports(up, staged_reports)) == rows_of(up)
+    latest.unpersist()

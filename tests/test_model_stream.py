@@ -96,3 +96,18 @@ def test_inputs_and_weights_match_sql(spark, sf001):
     from tests.duckdb_check import assert_same
     assert_same(model_jobs.model_inputs(spark, sf001), sf001, model_jobs.MODEL_INPUTS_SQL)
     assert_same(model_jobs.class_weights(spark, sf001), sf001, model_jobs.CLASS_WEIGHTS_SQL)
+
+
+def test_split_quotas_on_feature_rows(spark, sf001):
+    import math
+
+    from aetriage.operators.sampling import class_counts, split_quotas
+    from aetriage.plans import model_jobs
+    split = model_jobs.stratified_split(spark, sf001).persist()
+    counts = class_counts(split)
+    quotas = split_quotas(counts, 0.2)
+    got = {r.label: r.n for r in split.where("is_test").groupBy("label").count()
+           .withColumnRenamed("count", "n").collect()}
+    assert got == {k: v for k, v in quotas.items() if v}
+    assert sum(got.values()) == math.ceil(0.2 * sum(counts.values()))
+    assert split.select("report_id").distinct().count() == split.count()
