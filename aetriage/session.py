@@ -40,13 +40,19 @@ def build_session(master: str | None = None, app: str = "aetriage",
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session; fails when none is set."""
-    d = spark.sparkContext.getCheckpointDir()
-    if not d:
-        d = spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-    return d.rstrip("/")
+    """The shared checkpoint folder of the session.
+
+    Where ``spark.checkpoint.dir`` is unset, a new folder under ``/tmp`` of the
+    session's default Hadoop file system is set, which all executors can reach.
+    """
+    context = spark.sparkContext
+    folder = context.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        path = context._jvm.org.apache.hadoop.fs.Path(f"/tmp/aetriage-{uuid.uuid4().hex}")
+        files = path.getFileSystem(context._jsc.hadoopConfiguration())
+        context.setCheckpointDir(files.makeQualified(path).toString())
+        folder = context.getCheckpointDir()
+    return folder.rstrip("/")
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
