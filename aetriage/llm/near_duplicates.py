@@ -14,8 +14,11 @@ reaches a threshold, and groups are the connected components of the links.
    of its similarity (uniform prior) decides: pairs that reach the threshold with
    less than the chosen miss probability are dropped at once.
 4. Survivors are confirmed on their full sets.
-5. Buckets that still hold more than one component have the pairs between
-   components compared in the same way, so no link found by the bands is lost.
+5. Buckets that still hold more than one component are compared within, in blocks
+   of members: every pair between components passes the same two tests, once, in
+   the first band it shares.  Only confirmed links leave a task, and a link found
+   spares the other pairs of its two components.  So no link is lost, and a family
+   of texts just below the threshold makes no table of pairs.
 """
 
 from __future__ import annotations
@@ -31,6 +34,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aetriage.llm.components import connected_components
+from aetriage.llm.id_filter import id_filter, place
 from aetriage.llm.shingles import shingle_sets
 from aetriage.llm.texts import slices, utf8
 from aetriage.session import work_dir
@@ -43,7 +47,7 @@ class Settings:
     ``bands`` x ``rows`` hashes make a signature: at 80 % similarity a pair
     shares no band with probability (1 - 0.8**5)**26, about 3 in 100,000.
     ``miss`` is the posterior below which a pair is dropped, after every
-    ``batch`` hashes.
+    ``batch`` hashes.  ``block`` members of a bucket are compared in one task.
     """
 
     words: int = 5
@@ -52,6 +56,7 @@ class Settings:
     rows: int = 5
     batch: int = 26
     miss: float = 1e-5
+    block: int = 256
 
     @property
     def hashes(self) -> int:
@@ -112,15 +117,20 @@ def sketch(docs: DataFrame, settings: Settings) -> DataFrame:
         run, "doc_id long, n_shingles long, set_key binary, signature binary")
 
 
-def _full_sets(docs: DataFrame, words: int) -> DataFrame:
+def _full_sets(docs: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
+    """``node, shingles`` of the documents in ``nodes`` (and of a few others)."""
+    wanted = id_filter(nodes, "node")
+
     def run(batches):
         for whole in batches:
-            for batch in slices(whole, "text"):
+            chosen = whole.filter(pa.array(wanted(whole.column(2).to_numpy())))
+            for batch in slices(chosen, "text"):
                 sets = shingle_sets(*utf8(batch.column(1)), words)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0), pa.array([s.tobytes() for s in sets], pa.binary())],
                     ["node", "shingles"])
-    return docs.mapInArrow(run, "node long, shingles binary")
+    return docs.select("doc_id", "text", place("doc_id")).mapInArrow(
+        run, "node long, shingles binary")
 
 
 def _beside(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
@@ -131,39 +141,94 @@ def _beside(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
     return pairs.select("a", "b", f"{column}_a", f"{column}_b")
 
 
+def _alive(one: np.ndarray, other: np.ndarray, bounds: list[tuple[int, int]]) -> np.ndarray:
+    """Rows whose signatures leave a real chance of reaching the threshold."""
+    alive, done = np.arange(len(other)), 0
+    matches = np.zeros(len(other), int)
+    for n, least in bounds:
+        left = one if len(one) == 1 else one[alive]
+        matches[alive] += (left[:, done:n] == other[alive, done:n]).sum(1)
+        alive, done = alive[matches[alive] >= least], n
+    return alive
+
+
+def _similar(one: np.ndarray, others: list[np.ndarray], percent: int) -> np.ndarray:
+    """Which of the sorted sets ``others`` reach the threshold with ``one``."""
+    sizes = np.array([len(s) for s in others])
+    values = np.concatenate(others)
+    found = one[np.minimum(np.searchsorted(one, values), len(one) - 1)] == values
+    shared = np.add.reduceat(found.astype(np.int64), np.cumsum(sizes) - sizes)
+    return 100 * shared >= percent * (len(one) + sizes - shared)
+
+
+def _matrix(column: pa.Array, width: int) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint32).reshape(-1, width)
+
+
 def _plausible(pairs: DataFrame, settings: Settings) -> DataFrame:
-    """Pairs whose signatures leave a real chance of reaching the threshold."""
     bounds = least_matches(settings)
 
     def run(batches):
         for batch in batches:
-            left, right = (
-                np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint32).reshape(
-                    batch.num_rows, settings.hashes) for k in (2, 3))
-            alive, matches, done = np.arange(batch.num_rows), np.zeros(batch.num_rows, int), 0
-            for n, least in bounds:
-                matches[alive] += (left[alive, done:n] == right[alive, done:n]).sum(1)
-                alive, done = alive[matches[alive] >= least], n
+            alive = pa.array(_alive(_matrix(batch.column(2), settings.hashes),
+                                    _matrix(batch.column(3), settings.hashes), bounds))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(k).take(pa.array(alive)) for k in (0, 1)], ["a", "b"])
+                [batch.column(k).take(alive) for k in (0, 1)], ["a", "b"])
     return pairs.mapInArrow(run, "a long, b long")
 
 
 def _confirmed(pairs: DataFrame, settings: Settings) -> DataFrame:
-    """Pairs whose full sets reach the threshold."""
     def run(batches):
         for batch in batches:
-            keep = []
-            for x, y in zip(batch.column(2), batch.column(3)):
-                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
-                both = np.sort(np.concatenate((x, y)))
-                shared = int((both[1:] == both[:-1]).sum())
-                keep.append(100 * shared >= settings.percent * (len(both) - shared))
-            chosen = batch.filter(pa.array(keep, pa.bool_()))
-            yield chosen.select(["a", "b"])
+            keep = [bool(_similar(np.frombuffer(x.as_buffer(), np.uint64),
+                                  [np.frombuffer(y.as_buffer(), np.uint64)], settings.percent)[0])
+                    for x, y in zip(batch.column(2), batch.column(3))]
+            yield batch.filter(pa.array(keep, pa.bool_())).select(["a", "b"])
     return pairs.mapInArrow(run, "a long, b long")
 
 
+def _links_between(members: DataFrame, settings: Settings) -> DataFrame:
+    """Links between components within each bucket.
+
+    ``members`` holds ``bucket, band, members, node, component, signature, shingles``.
+    Each block of a bucket's members meets each other block in a group of its own.
+    """
+    bounds = least_matches(settings)
+
+    def run(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        column = {name: table[name].to_numpy() for name in ("node", "component", "part", "band")}
+        component, part, band = (column[k].copy() for k in ("component", "part", "band"))
+        marks = _matrix(table["signature"], settings.hashes)
+        in_bands = marks.reshape(len(marks), settings.bands, settings.rows)
+        sets = [np.frombuffer(v.as_buffer(), np.uint64) for v in table["shingles"]]
+        one_block, links = part.min() == part.max(), []
+        for i in range(len(marks)):
+            other = component[i + 1:] != component[i]
+            if not one_block:
+                other &= part[i + 1:] != part[i]
+            at = i + 1 + np.flatnonzero(other)
+            at = at[_alive(marks[i:i + 1], marks[at], bounds)] if len(at) else at
+            if len(at):
+                at = at[(in_bands[i] == in_bands[at]).all(2).argmax(1) == band[i]]
+            if len(at):
+                for j in at[_similar(sets[i], [sets[j] for j in at], settings.percent)]:
+                    if component[i] != component[j]:
+                        links.append((column["node"][i], column["node"][j]))
+                        component[component == component[j]] = component[i]
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()),
+                         "b": pa.array([b for _, b in links], pa.int64())})
+
+    blocks = F.ceil(F.col("members") / settings.block).cast("int")
+    part = F.pmod(F.hash("node"), blocks)
+    # Block p of n meets itself alone in (p, p) and every other block q in (min, max).
+    return members.withColumn("part", part).withColumn(
+        "partner", F.explode(F.sequence(F.lit(0), blocks - 1))).withColumns({
+            "low": F.least("part", "partner"), "high": F.greatest("part", "partner")}).drop(
+        "members", "partner").groupBy("bucket", "low", "high").applyInArrow(
+        run, "a long, b long")
+
+
 def near_duplicate_groups(spark: SparkSession, docs: DataFrame,
                           settings: Settings = Settings()) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every row of ``docs``.
@@ -186,41 +251,30 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame,
     width = settings.rows * 4
     buckets = nodes.select("node", F.explode(F.sequence(F.lit(0), F.lit(settings.bands - 1)))
                            .alias("band"), "signature").select(
-        "node", F.expr(f"xxhash64(band, substring(signature, band * {width} + 1, {width}))")
+        "node", "band", F.expr(f"xxhash64(band, substring(signature, band * {width} + 1, {width}))")
         .alias("bucket"))
     pivots = written(buckets.groupBy("bucket").agg(
         F.count("node").alias("members"),
         F.min(F.struct(F.xxhash64("node", "bucket"), "node"))["node"].alias("pivot"))
-        .where("members > 1").select("bucket", "pivot"), "pivots")
+        .where("members > 1"), "pivots")
     members = written(buckets.join(pivots, "bucket"), "members")
+    sets = written(_full_sets(texts, members.select("node"), settings.words), "sets")
+
+    pairs = members.where("node <> pivot").select(
+        F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct()
+    likely = written(_plausible(_beside(pairs, nodes, "signature"), settings), "likely")
+    links = written(_confirmed(_beside(likely, sets, "shingles"), settings), "links")
+    groups = connected_components(spark, links)
 
-    def links(pairs: DataFrame, name: str) -> DataFrame:
-        """The pairs that pass both checks."""
-        likely = written(_plausible(_beside(pairs, nodes, "signature"), settings), f"{name}-likely")
-        ends = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-        sets = written(_full_sets(texts.join(ends, "doc_id", "left_semi"), settings.words),
-                       f"{name}-sets")
-        return written(_confirmed(_beside(likely, sets, "shingles"), settings), f"{name}-links")
-
-    first = links(members.where("node <> pivot").select(
-        F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct(),
-        "pivot")
-    groups = connected_components(spark, first)
-
-    named = members.join(groups, "node", "left").select(
-        "bucket", "node", F.coalesce("component", "node").alias("component"))
+    # In a bucket of two, the only pair has been compared.
+    named = members.where("members > 2").join(groups, "node", "left").select(
+        "bucket", "band", "members", "node", F.coalesce("component", "node").alias("component"))
     mixed = named.groupBy("bucket").agg(F.min("component").alias("x"),
                                         F.max("component").alias("y")).where("x < y")
-    open_buckets = written(named.join(mixed.select("bucket"), "bucket"), "open")
-    other = open_buckets.select("bucket", F.col("node").alias("other"),
-                                F.col("component").alias("other_component"))
-    rest = open_buckets.join(other, "bucket").where(
-        "node < other and component <> other_component").select(
-        F.col("node").alias("a"), F.col("other").alias("b")).distinct().join(
-        members.select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")),
-        ["a", "b"], "left_anti")
-    second = links(rest, "rest")
-    groups = connected_components(spark, first.union(second))
+    unsettled = named.join(mixed.select("bucket"), "bucket").join(
+        nodes.select("node", "signature"), "node").join(sets, "node")
+    more = written(_links_between(unsettled, settings), "more-links")
+    groups = connected_components(spark, links.union(more))
 
     classes = written(nodes.select("set_key", "node").join(groups, "node", "left").select(
         "set_key", F.coalesce("component", "node").alias("component_id")), "classes")
