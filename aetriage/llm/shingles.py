@@ -38,32 +38,41 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[0][:n], _powers[1][:n]
 
 
-def word_hashes(raw: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word, and the index of each text's first word (plus the total).
+class Words:
+    """Words of texts that lie back to back in one byte buffer.
 
-    A word's hash is a difference of running sums, so the cost does not depend
-    on how many words there are.
+    ``starts`` and ``stops`` bound every word, ``at`` is the index of each text's
+    first word (plus the total).  ``inside`` tells which bytes make up words.  A
+    hash is a difference of running sums over ``codes`` of the bytes, so any prefix
+    of every word costs one subtraction.
     """
-    n = len(raw)
-    if n == 0:
-        return np.zeros(0, np.uint64), np.zeros(len(ends), np.int64)
-    inside = _IS_WORD[raw]
-    cut = np.zeros(n + 1, bool)
-    cut[ends] = True
-    first = inside.copy()
-    first[1:] &= ~inside[:-1] | cut[1:n]
-    last = inside.copy()
-    last[:-1] &= ~inside[1:] | cut[1:n]
-    starts, stops = np.flatnonzero(first), np.flatnonzero(last) + 1
-    up, down = _power_tables(n)
-    sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(_BYTE[raw] * up, out=sums[1:])
-    return mix((sums[stops] - sums[starts]) * down[starts]), np.searchsorted(starts, ends)
+
+    def __init__(self, raw: np.ndarray, ends: np.ndarray, inside: np.ndarray = _IS_WORD,
+                 codes: np.ndarray = _BYTE):
+        n = len(raw)
+        belongs = inside[raw]
+        cut = np.zeros(n + 1, bool)
+        cut[ends] = True
+        first, last = belongs.copy(), belongs.copy()
+        first[1:] &= ~belongs[:-1] | cut[1:n]
+        last[:-1] &= ~belongs[1:] | cut[1:n]
+        self.starts, self.stops = np.flatnonzero(first), np.flatnonzero(last) + 1
+        self.at = np.searchsorted(self.starts, ends)
+        up, down = _power_tables(max(n, 1))
+        self._sums = np.zeros(n + 1, np.uint64)
+        np.cumsum(codes[raw] * up[:n], out=self._sums[1:])
+        self._down = down[self.starts]
+
+    def hashes(self, prefix: int | None = None) -> np.ndarray:
+        """Hash of every word, or of its first ``prefix`` bytes."""
+        stops = self.stops if prefix is None else np.minimum(self.starts + prefix, self.stops)
+        return mix((self._sums[stops] - self._sums[self.starts]) * self._down)
 
 
 def shingle_sets(raw: np.ndarray, ends: np.ndarray, width: int) -> list[np.ndarray]:
     """Sorted distinct shingle hashes of every text."""
-    words, at = word_hashes(raw, ends)
+    found = Words(raw, ends)
+    words, at = found.hashes(), found.at
     if len(words) >= width:
         size = len(words) - width + 1
         runs = np.zeros(size, np.uint64)

@@ -6,10 +6,13 @@ work on the batch's byte buffer with numpy instead of on one string at a time.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 #: ASCII white space that separates words: space, tab, line feed, vertical tab, form feed, return.
 SPACES = (0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D)
@@ -47,3 +50,37 @@ def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 4 << 20
         stop = min(max(stop, start + 1), batch.num_rows)
         yield batch.slice(start, stop - start)
         start = stop
+
+
+def with_columns(docs: DataFrame, text: str, fields: str,
+                 compute: Callable[[pa.RecordBatch], list[pa.Array]],
+                 helpers: dict[str, Column] | None = None,
+                 keep: list[str] | None = None) -> DataFrame:
+    """Add columns that are computed from a text column, without a shuffle.
+
+    ``compute`` gets bounded runs of rows that hold the text column first, then the
+    ``helpers``.  ``keep`` lists the columns to carry along (default: all).  One that
+    has the name of a new column is replaced.
+    """
+    added = StructType.fromDDL(fields)
+    taken = {f.name.lower() for f in added}
+    kept = [f for f in docs.schema if f.name.lower() not in taken
+            and (keep is None or f.name in keep)]
+    columns = [F.col(f"`{f.name}`") for f in kept]
+    own = [F.col(text).cast("string").alias("__text")] if all(
+        f.name != text or f.dataType.typeName() != "string" for f in kept) else []
+    own += [c.alias(f"__{name}") for name, c in (helpers or {}).items()]
+    frame = docs.select(*columns, *own)
+    names = frame.columns
+    read = names.index("__text" if "__text" in names else text)
+    used = [read] + [k for k in range(len(kept), len(names)) if k != read]
+
+    def run(batches):
+        for whole in batches:
+            for batch in slices(whole, names[read]):
+                new = compute(pa.RecordBatch.from_arrays(
+                    [batch.column(k) for k in used], [names[k] for k in used]))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(k) for k in range(len(kept))] + new,
+                    [f.name for f in kept] + added.names)
+    return frame.mapInArrow(run, StructType([*kept, *added]))
