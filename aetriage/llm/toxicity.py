@@ -14,8 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +35,7 @@ STAND_INS = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a
 FEATURES = ("words", "strong_density", "weak_density", "strong_count", "top_weight",
             "near_reader", "capitals", "exclamations", "questions", "punctuation", "obfuscation")
 
+_ROW = "__row"
 _PREFIXES = (3, 4, 5, 6, 7, 8, None)
 _STRONG = 3.0  # log odds
 _NEAR = 5  # words
@@ -196,10 +196,10 @@ def learn_toxicity(spark: SparkSession, labelled: DataFrame, sample_rows: int =
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(list(features(own.column(0), *lexicons[k])),
                               pa.list_(pa.float64())), own.column(1), own.column(3)],
-                    ["row", "toxic", "use"])
+                    [_ROW, "toxic", "use"])
 
-    described = _vectors(rows.select("text", "toxic", "fold", "use").mapInArrow(
-        describe, "row array<double>, toxic int, use int")).coalesce(4)
+    described = rows.select("text", "toxic", "fold", "use").mapInArrow(
+        describe, f"{_ROW} array<double>, toxic int, use int").coalesce(4)
     described.write.parquet(f"{path}-features")
     described = spark.read.parquet(f"{path}-features")
     learn, tune = described.where("use > 0"), described.where("use = 0")
@@ -207,48 +207,46 @@ def learn_toxicity(spark: SparkSession, labelled: DataFrame, sample_rows: int =
     prior = float(totals[1] / totals.sum())
     if learn.select("toxic").distinct().count() < 2 or tune.isEmpty():
         return ToxicityModel(stems, weights, prior)
-    trees = GBTClassifier(labelCol="toxic", maxIter=20, maxDepth=3, stepSize=0.3, maxBins=64,
-                          seed=3).fit(learn)
-    calibration = IsotonicRegression(labelCol="toxic", featuresCol="margin").fit(
-        _margins(trees, tune).select("margin", F.col("toxic").cast("double").alias("toxic")))
+    trees = GBTClassifier(
+        labelCol="toxic", featuresCol="__features", rawPredictionCol="__raw", probabilityCol="",
+        predictionCol="__class", maxIter=20, maxDepth=3, stepSize=0.3, maxBins=64, seed=3).fit(
+        learn.withColumn("__features", array_to_vector(_ROW)))
+    calibration = IsotonicRegression(
+        labelCol="toxic", featuresCol="__margin", predictionCol="__chance").fit(
+        _margins(trees, tune).withColumn("toxic", F.col("toxic").cast("double")))
     return ToxicityModel(stems, weights, prior, trees, calibration)
 
 
-def _vectors(rows: DataFrame) -> DataFrame:
-    columns = [F.col("row")[k].alias(name) for k, name in enumerate(FEATURES)]
-    names = [c for c in rows.columns if c != "row"]
-    return VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(
-        rows.select(*names, *columns)).select(*names, "features")
-
-
 def _margins(trees: GBTClassificationModel, rows: DataFrame) -> DataFrame:
-    return trees.transform(rows).withColumn(
-        "margin", vector_to_array("rawPrediction")[1]).drop(
-        "rawPrediction", "probability", "prediction")
+    """Replace the feature row by the trees' log odds."""
+    return trees.transform(rows.withColumn("__features", array_to_vector(_ROW))).withColumn(
+        "__margin", vector_to_array("__raw")[1]).drop(_ROW, "__features", "__raw", "__class")
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``doc_id, score, predicted`` for every row; null and empty texts get a score too.
+def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: list[str] | None = None
+                   ) -> DataFrame:
+    """Add ``score`` and ``predicted`` to every row; null and empty texts get them too.
 
     The score is the calibrated probability, moved by at most a hundredth towards the
     trees' own one, so that texts on one step of the calibration keep their order.
+    ``keep`` names the columns to carry along (default: all); those called ``score``
+    or ``predicted`` are replaced.
     """
+    names = [c for c in keep or docs.columns if c.lower() not in ("score", "predicted")]
     if model.trees is None:
-        return docs.select("doc_id", F.lit(model.prior).alias("score"),
+        return docs.select(*names, F.lit(model.prior).alias("score"),
                            F.lit(int(model.prior >= 0.5)).alias("predicted"))
-
     stems, weights = model.stems, model.weights
 
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:
         return [pa.array(list(features(batch.column(0), stems, weights)),
                          pa.list_(pa.float64()))]
 
-    rows = with_columns(docs, "text", "row array<double>", compute, keep=["doc_id"])
-    margins = _margins(model.trees, _vectors(rows))
-    scored = model.calibration.setFeaturesCol("margin").transform(margins)
-    chance = 1 / (1 + F.exp(-2 * F.col("margin")))
-    return scored.select("doc_id", (0.99 * F.col("prediction") + 0.01 * chance).alias("score")
-                         ).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+    rows = with_columns(docs, "text", f"{_ROW} array<double>", compute, keep=names)
+    scored = model.calibration.transform(_margins(model.trees, rows))
+    own = 1 / (1 + F.exp(-2 * F.col("__margin")))
+    return scored.withColumn("score", 0.99 * F.col("__chance") + 0.01 * own).select(
+        *names, "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
 def labelled_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -261,5 +259,5 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document; a fifth never takes part in training."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     model = learn_toxicity(spark, labelled_documents(spark, docs, data_dir))
-    return score_toxicity(docs, model).select(
+    return score_toxicity(docs, model, keep=["doc_id"]).select(
         "doc_id", held_out().alias("held_out"), "score", "predicted")
