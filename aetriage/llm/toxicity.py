@@ -208,9 +208,10 @@ def learn_toxicity(spark: SparkSession, labelled: DataFrame, sample_rows: int =
     if learn.select("toxic").distinct().count() < 2 or tune.isEmpty():
         return ToxicityModel(stems, weights, prior)
     trees = GBTClassifier(
-        labelCol="toxic", featuresCol="__features", rawPredictionCol="__raw", probabilityCol="",
-        predictionCol="__class", maxIter=20, maxDepth=3, stepSize=0.3, maxBins=64, seed=3).fit(
+        labelCol="toxic", featuresCol="__features", predictionCol="__class", maxIter=20, maxDepth=3,
+        stepSize=0.3, maxBins=64, seed=3).fit(
         learn.withColumn("__features", array_to_vector(_ROW)))
+    trees.setRawPredictionCol("__raw").setProbabilityCol("")
     calibration = IsotonicRegression(
         labelCol="toxic", featuresCol="__margin", predictionCol="__chance").fit(
         _margins(trees, tune).withColumn("toxic", F.col("toxic").cast("double")))
