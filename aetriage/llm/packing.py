@@ -25,7 +25,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aetriage.llm.tokens import PartEncoder, texts_of, tokenizer_file
+from aetriage.llm.texts import texts_of
+from aetriage.llm.tokens import PartEncoder, tokenizer_file
 
 SCHEMA = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
           "sequence_id long, offset long, context long, step_group long")

@@ -8,10 +8,8 @@ again; each task encodes a part once and looks it up from then on.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 
 import numpy as np
-import pyarrow as pa
 from tokenizers import Tokenizer
 
 #: Distinct parts that a task remembers before it starts anew (about 100 MB).
@@ -75,9 +73,3 @@ class PartEncoder:
         sizes = self._ends[at + 1] - starts
         before = np.cumsum(sizes) - sizes
         return self._ids[np.repeat(starts - before, sizes) + np.arange(sizes.sum())]
-
-
-def texts_of(column: pa.Array) -> Iterator[str]:
-    """Each text as a string; a null reads as empty."""
-    for value in column:
-        yield value.as_py() or ""
