@@ -25,51 +25,77 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
         return f.read()
 
 
-class PartEncoder:
-    """Encodes texts part by part; ids equal those of the whole text."""
+class PartTable:
+    """Ids of the space-separated parts of texts, found once per part."""
 
-    def __init__(self, content: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        self._tokenizer = Tokenizer.from_str(content)
+    def __init__(self) -> None:
         self._forget()
 
+    def encode_parts(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all parts back to back, and how many each has."""
+        raise NotImplementedError
+
     def _forget(self) -> None:
         self._number: dict[str, int] = {}
         self._ids = np.zeros(1 << 16, np.uint32)
         self._ends = np.zeros(1 << 12, np.int64)
 
     def _learn(self, parts: list[str]) -> None:
-        for k in range(0, len(parts), 4096):
-            found = [e.ids for e in self._tokenizer.encode_batch_fast(
-                parts[k:k + 4096], add_special_tokens=False)]
-            first = len(self._number) + 1
-            ends = self._ends[first - 1] + np.cumsum([len(x) for x in found])
-            while len(self._ends) < first + len(found):
-                self._ends = np.concatenate((self._ends, np.zeros_like(self._ends)))
-            while len(self._ids) < ends[-1]:
-                self._ids = np.concatenate((self._ids, np.zeros_like(self._ids)))
-            self._ids[self._ends[first - 1]:ends[-1]] = [i for x in found for i in x]
-            self._ends[first:first + len(found)] = ends
-            self._number.update(zip(parts[k:k + 4096], range(first - 1, first - 1 + len(found))))
-
-    def _numbers(self, text: str) -> np.ndarray:
-        parts = text.split(" ")
-        new = [p for p in dict.fromkeys(parts) if p not in self._number]
+        ids, sizes = self.encode_parts(parts)
+        first = len(self._number) + 1
+        ends = self._ends[first - 1] + np.cumsum(sizes)
+        while len(self._ends) < first + len(parts):
+            self._ends = np.concatenate((self._ends, np.zeros_like(self._ends)))
+        while len(self._ids) < ends[-1]:
+            self._ids = np.concatenate((self._ids, np.zeros_like(self._ids)))
+        self._ids[self._ends[first - 1]:ends[-1]] = ids
+        self._ends[first:first + len(parts)] = ends
+        self._number.update(zip(parts, range(first - 1, first - 1 + len(parts))))
+
+    def learn(self, texts: list[str]) -> None:
+        """Take in the parts of several texts at once."""
+        new = {p for text in texts for p in text.split(" ")}.difference(self._number)
+        if len(self._number) + len(new) > REMEMBERED:
+            self._forget()
+            new = {p for text in texts for p in text.split(" ")}
         if new:
-            if len(self._number) + len(new) > REMEMBERED:
-                self._forget()
-                new = list(dict.fromkeys(parts))
-            self._learn(new)
-        return np.fromiter(map(self._number.__getitem__, parts), np.int64, len(parts))
+            self._learn(list(new))
+
+    def numbers(self, text: str) -> np.ndarray:
+        """The table's row of each part."""
+        parts = text.split(" ")
+        try:
+            return np.fromiter(map(self._number.__getitem__, parts), np.int64, len(parts))
+        except KeyError:
+            self.learn([text])
+            return np.fromiter(map(self._number.__getitem__, parts), np.int64, len(parts))
 
     def count(self, text: str) -> int:
-        at = self._numbers(text)
+        at = self.numbers(text)
         return int((self._ends[at + 1] - self._ends[at]).sum())
 
     def encode(self, text: str) -> np.ndarray:
         """The ids as unsigned 32-bit numbers."""
-        at = self._numbers(text)
+        return self.ids_of(self.numbers(text))
+
+    def ids_of(self, at: np.ndarray) -> np.ndarray:
+        """The ids of the parts in these rows of the table."""
         starts = self._ends[at]
         sizes = self._ends[at + 1] - starts
         before = np.cumsum(sizes) - sizes
         return self._ids[np.repeat(starts - before, sizes) + np.arange(sizes.sum())]
+
+
+class PartEncoder(PartTable):
+    """Encodes by a tokenizer file; ids equal those of the whole text."""
+
+    def __init__(self, content: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
+        self._tokenizer = Tokenizer.from_str(content)
+        super().__init__()
+
+    def encode_parts(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = [e.ids for k in range(0, len(parts), 4096) for e in
+                 self._tokenizer.encode_batch_fast(parts[k:k + 4096], add_special_tokens=False)]
+        return (np.array([i for ids in found for i in ids], np.uint32),
+                np.array([len(ids) for ids in found], np.int64))
