@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aetriage.llm.texts import texts_of
+from aetriage.llm.texts import slices, texts_of
 from aetriage.llm.tokens import PartEncoder, tokenizer_file
 
 SCHEMA = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
@@ -149,17 +149,18 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 1,
             return pa.RecordBatch.from_arrays(columns, names)
 
         names = [c.split()[0] for c in SCHEMA.split(", ")]
-        for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), texts_of(batch.column(1))):
-                ids = np.append(encoder.encode(text), np.uint32(end_id)).astype("<u4")
+        for batch in (part for whole in batches for part in slices(whole, "text")):
+            parts = encoder.rows(list(texts_of(batch.column(1))))
+            for doc_id, own in zip(batch.column(0).to_pylist(), parts):
+                ids = np.append(encoder.ids_of(own), np.uint32(end_id)).astype("<u4")
                 record(packer.add(doc_id, ids))
-                if len(rows) >= 10_000:
-                    yield batch_of()
+            if rows:
+                yield batch_of()
         record(packer.finish())
         if rows:
             yield batch_of()
-    return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(
-        run, SCHEMA)
+    return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string").alias("text")
+                       ).mapInArrow(run, SCHEMA)
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

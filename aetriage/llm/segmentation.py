@@ -192,11 +192,13 @@ class Segmenter(PartTable):
                                       behind + score, own + ids))
         return found
 
-    def segment(self, text: str, n: int) -> list[tuple[float, np.ndarray]]:
-        """Score and ids of the ``n`` best segmentations of a text, best first."""
+    def segment(self, texts: list[str], n: int) -> list[list[tuple[float, np.ndarray]]]:
+        """For each text, score and ids of its ``n`` best segmentations, best first."""
+        return [self._segment(text, at, n) for text, at in zip(texts, self.rows(texts))]
+
+    def _segment(self, text: str, at: np.ndarray, n: int) -> list[tuple[float, np.ndarray]]:
         if not text:
             return [(0.0, np.zeros(0, np.uint32))]
-        at = self.numbers(text)
         ids = self.ids_of(at)
         total, behind = float(self._best[at].sum()), self._behind[at]
         near = np.arange(len(at))
@@ -244,10 +246,9 @@ def segment_documents(docs: DataFrame, model: bytes, n: int = 4) -> DataFrame:
         for whole in batches:
             for batch in slices(whole, "text"):
                 texts = list(texts_of(batch.column(1)))
-                segmenter.learn([t for t in texts if t])
                 rows = []
-                for doc_id, text in zip(batch.column(0).to_pylist(), texts):
-                    found = segmenter.segment(text, n)
+                for doc_id, text, found in zip(batch.column(0).to_pylist(), texts,
+                                               segmenter.segment(texts, n)):
                     restored = segmenter.decode(found[0][1]) == text
                     rows += [(doc_id, rank, score, len(ids), crc32(ids.astype("<u4")), restored)
                              for rank, (score, ids) in enumerate(found, 1)]

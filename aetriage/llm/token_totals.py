@@ -34,7 +34,8 @@ def count_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:
         if not encoder:
             encoder.append(PartEncoder(tokenizer))
-        return [pa.array([encoder[0].count(x) for x in texts_of(batch.column(0))], pa.int64())]
+        rows = encoder[0].rows(list(texts_of(batch.column(0))))
+        return [pa.array(map(encoder[0].count_of, rows), pa.int64())]
 
     version = f"{zlib.crc32(tokenizer.encode()):08x}"
     return with_columns(docs, "text", "tokens long", compute, keep=["doc_id", "source", "lang"]

@@ -8,12 +8,16 @@ again; each task encodes a part once and looks it up from then on.
 from __future__ import annotations
 
 import os
+import re
 
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Distinct parts that a task remembers before it starts anew (about 100 MB).
-REMEMBERED = 400_000
+#: Distinct parts that a task remembers before it starts anew (about 250 MB).
+REMEMBERED = 1_500_000
+
+#: A full stop or comma that ends a word of plain letters.
+_WORD_END = re.compile(r"[.,](?= |$)(?<=[a-zß-öø-ÿ][.,])")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -35,6 +39,10 @@ class PartTable:
         """The ids of all parts back to back, and how many each has."""
         raise NotImplementedError
 
+    def split(self, text: str) -> list[str]:
+        """Parts whose ids in a row are those of the text."""
+        return text.split(" ")
+
     def _forget(self) -> None:
         self._number: dict[str, int] = {}
         self._ids = np.zeros(1 << 16, np.uint32)
@@ -52,32 +60,23 @@ class PartTable:
         self._ends[first:first + len(parts)] = ends
         self._number.update(zip(parts, range(first - 1, first - 1 + len(parts))))
 
-    def learn(self, texts: list[str]) -> None:
-        """Take in the parts of several texts at once."""
-        new = {p for text in texts for p in text.split(" ")}.difference(self._number)
+    def rows(self, texts: list[str]) -> list[np.ndarray]:
+        """For each text, the table's row of each part; new parts are taken in together."""
+        split = [self.split(text) for text in texts]
+        parts = set().union(*split)
+        new = parts.difference(self._number)
         if len(self._number) + len(new) > REMEMBERED:
             self._forget()
-            new = {p for text in texts for p in text.split(" ")}
+            new = parts
         if new:
             self._learn(list(new))
+        return [np.fromiter(map(self._number.__getitem__, own), np.int64, len(own))
+                for own in split]
 
-    def numbers(self, text: str) -> np.ndarray:
-        """The table's row of each part."""
-        parts = text.split(" ")
-        try:
-            return np.fromiter(map(self._number.__getitem__, parts), np.int64, len(parts))
-        except KeyError:
-            self.learn([text])
-            return np.fromiter(map(self._number.__getitem__, parts), np.int64, len(parts))
-
-    def count(self, text: str) -> int:
-        at = self.numbers(text)
+    def count_of(self, at: np.ndarray) -> int:
+        """How many ids the parts in these rows have."""
         return int((self._ends[at + 1] - self._ends[at]).sum())
 
-    def encode(self, text: str) -> np.ndarray:
-        """The ids as unsigned 32-bit numbers."""
-        return self.ids_of(self.numbers(text))
-
     def ids_of(self, at: np.ndarray) -> np.ndarray:
         """The ids of the parts in these rows of the table."""
         starts = self._ends[at]
@@ -94,6 +93,16 @@ class PartEncoder(PartTable):
         self._tokenizer = Tokenizer.from_str(content)
         super().__init__()
 
+    def split(self, text: str) -> list[str]:
+        """Fewer distinct parts: the vocabulary has no upper case and splits words from signs.
+
+        Texts with a special token, which is told by its case, or with a capital sigma,
+        whose small form depends on its place, stay as they are.
+        """
+        if "<|" not in text and "Σ" not in text:
+            text = _WORD_END.sub(r" \g<0>", text.replace("\n", " ").lower())
+        return text.split(" ")
+
     def encode_parts(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         found = [e.ids for k in range(0, len(parts), 4096) for e in
                  self._tokenizer.encode_batch_fast(parts[k:k + 4096], add_special_tokens=False)]
