@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from aetriage.schemas import WATCHLIST
 
 # A plain decimal number, optionally signed, with optional surrounding blanks.
-_DECIMAL = r"^\s*[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\s*$"
+DECIMAL = r"^\s*[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\s*$"
 
 
 def _col(c: Column | str) -> Column:
@@ -36,17 +36,22 @@ def parse_age(c: Column | str) -> Column:
     text is checked first.  Units are not converted.
     """
     c = _col(c)
-    return F.when(c.rlike(_DECIMAL), F.trim(c).try_cast(T.FloatType()))
+    return F.when(c.rlike(DECIMAL), F.trim(c).try_cast(T.FloatType()))
 
 
 def normalize_repeated(c: Column | str, element: T.StructType) -> Column:
     """Raw JSON text holding a list, a lone object, null or nothing, as a list.
 
     A lone object becomes a one-element list, null or absent becomes an empty
-    list, and null list elements are dropped (``{}`` stays an element).
+    list, and null list elements are dropped (``{}`` stays an element).  Elements
+    are parsed one by one: one that is no object has null fields and spares the rest.
     """
-    parsed = F.from_json(_col(c), T.ArrayType(element))
-    return F.coalesce(F.array_compact(parsed), F.array().cast(T.ArrayType(element)))
+    raw = _col(c)
+    listed = F.transform(F.array_compact(F.from_json(raw, T.ArrayType(T.StringType()))),
+                         lambda item: F.from_json(item, element))
+    alone = F.when(raw.rlike(r"^\s*\{"), F.array(F.from_json(raw, element)))
+    return F.coalesce(F.when(raw.rlike(r"^\s*\["), listed), alone,
+                      F.array().cast(T.ArrayType(element)))
 
 
 def role_code(characterization: Column | str) -> Column:

@@ -23,6 +23,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from aetriage.functions.columns import DECIMAL
 from aetriage.operators import metrics
 from aetriage.operators.sampling import class_counts, stratified_assign, with_class_weights
 from aetriage.schemas import MODEL_INPUTS
@@ -57,7 +58,9 @@ def model_inputs(model_features: DataFrame) -> DataFrame:
     does a missing year (the forest needs every input present).
     """
     def num(c):
-        return F.coalesce(F.trim(F.col(c).cast("string")).try_cast("double"), F.lit(-1.0))
+        value = (F.when(F.col(c).rlike(DECIMAL), F.trim(c).try_cast("double"))
+                 if c == "reporter_type" else F.col(c).cast("double"))
+        return F.coalesce(F.when(~F.isnan(value), value), F.lit(-1.0))
     return model_features.select(
         "report_id", F.col("severe_outcome").cast("double").alias("label"),
         *[num(c).alias(c) for c in MODEL_INPUTS])

@@ -11,6 +11,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aetriage.operators.drug_signals import rank_drug_signals
 from aetriage.operators import features as feat
 from aetriage.operators.reactions import reaction_summary as summarize_reactions
 from aetriage.session import work_dir
@@ -131,10 +132,11 @@ def reaction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarize_reactions(t["reports"], t["reactions"], t["outcomes"])
 
 
-def feature_row_count(spark: SparkSession, data_dir: str) -> int:
-    return feature_rows(spark, data_dir).count()
-
+def drug_signal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank products by the share of their loaded reports that are severe."""
+    t = read_tables(spark, data_dir, ("reports", "drugs", "outcomes"))
+    return rank_drug_signals(t["reports"], t["drugs"], t["outcomes"])
 
 
-# Reference SQL (DuckDB): number of feature rows a write produces.
-WRITE_FEATURES_SQL = f"SELECT CAST(count(*) AS BIGINT) AS row_count FROM ({feat.FEATURE_MATRIX_SQL})"
+def feature_row_count(spark: SparkSession, data_dir: str) -> int:
+    return feature_rows(spark, data_dir).count()

@@ -90,10 +90,13 @@ def parse_patient_age(spark: SparkSession, data_dir: str) -> DataFrame:
     return flatten.parsed_patient_ages(_kept(spark, data_dir))
 
 
-def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staged elements and files that cannot be loaded, with the reason."""
-    s = staged(spark, data_dir)
-    return quality.quarantine(docs_src.raw_reports(s), docs_src.ingest_status(s))
+def quarantine_bad_records(spark: SparkSession, data_dir: str,
+                           out_dir: str | None = None) -> DataFrame:
+    """Load the staged documents and return the written quarantine table: elements and
+    files that cannot be loaded, with the reason."""
+    out_dir = out_dir or work_dir(spark, "ingest")
+    ingest(staged(spark, data_dir), out_dir)
+    return spark.read.parquet(table_path(out_dir, "quarantine"))
 
 
 def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,30 +115,30 @@ def current_elements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- whole ingestion -------------------------------------------------------------------
 
-def _parsed_once(staged_files: DataFrame, folder: str) -> DataFrame:
+def _parsed_once(staged_files: DataFrame, folder: str, spread: int | None = None) -> DataFrame:
     """Parse the staged documents once into ``<folder>/staged_elements`` (one row
     per element, one per empty or corrupt file) and return its report elements
-    as read back.  A dominant document is spread over all tasks first."""
+    as read back.  ``spread`` deals elements over so many tasks before they are
+    parsed, for listings in which few documents hold most of the bytes."""
     spark = staged_files.sparkSession
     path = table_path(folder, "staged_elements")
-    spread = docs_src.spread_for(staged_files, spark.sparkContext.defaultParallelism)
     docs_src.document_elements(docs_src.parse_documents(json_documents(staged_files)),
                                spread=spread).write.mode("overwrite").parquet(path)
     return docs_src.elements_of(spark.read.parquet(path))
 
 
-def ingest(staged_files: DataFrame, out_dir: str) -> dict[str, DataFrame]:
+def ingest(staged_files: DataFrame, out_dir: str, spread: int | None = None
+           ) -> dict[str, DataFrame]:
     """Ingest a staging listing into ``out_dir``.
 
     Documents are parsed once into ``staged_elements`` (one row per element, one
-    per empty or corrupt file), written as Parquet; when one document dominates
-    the bytes, its elements are spread over all tasks before they are parsed; ``ingest_status``,
-    ``quarantine``, ``current_elements`` and the five tables are derived from
+    per empty or corrupt file), written as Parquet (``spread``: see ``_parsed_once``);
+    ``ingest_status``, ``quarantine``, ``current_elements`` and the five tables are derived from
     that written copy.  Every output replaces earlier output, so a rerun writes
     identical tables.  Returns the five tables as read back.
     """
     spark = staged_files.sparkSession
-    _parsed_once(staged_files, out_dir)
+    _parsed_once(staged_files, out_dir, spread)
     doc_elements = spark.read.parquet(table_path(out_dir, "staged_elements"))
     raw = docs_src.elements_of(doc_elements)
     status = docs_src.status_from_elements(doc_elements)
@@ -174,7 +177,7 @@ def load_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     # to ``out_dir``.
     parsed = _parsed_once(staged(spark, data_dir), work_dir(spark, "parsed"))
     tables = flatten.typed_tables(docs_src.kept_reports(parsed))
-    quality.assert_keys(tables)
+    quality.assert_keys(tables, work_dir(spark, "refused"))
     write_tables(tables, out_dir)
     return row_counts(spark, read_tables(spark, out_dir))
 

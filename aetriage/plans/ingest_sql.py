@@ -7,7 +7,6 @@ functions, independently of Spark's JSON reader; each query's SQL builds on it.
 
 from __future__ import annotations
 
-from aetriage.operators.features import FEATURE_MATRIX_SQL
 
 # Raw elements of staged documents: per-file status, then one row per results
 # element with the header fields as text and normalized drug / reaction lists.
@@ -199,8 +198,6 @@ INGEST_STAGED_REPORTS_SQL = STAGED_ELEMENTS.rstrip() + _tables_from("latest") +
 
 EXPORT_STAGING_NDJSON_SQL = STAGED_ELEMENTS.rstrip() + _tables_from("kept") + _counts()
 
-STAGED_TO_FEATURES_SQL = (STAGED_ELEMENTS.rstrip() + _tables_from("latest") + ","
-                          + FEATURE_MATRIX_SQL.strip()[len("WITH"):])
 
 UPSERT_STAGED_REPORTS_SQL = STAGED_ELEMENTS.rstrip() + f""",
 staged AS (

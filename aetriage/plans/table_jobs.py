@@ -99,12 +99,15 @@ def staged_to_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- resumable ingestion ---------------------------------------------------------------
 
+_FILE = ("path", "modification_time", "length")
+
+
 def ingest_increment(staged_files: DataFrame, state_root: str,
                      derived: tuple[str, ...] = ()) -> str:
     """One resumable ingestion run over the files not yet committed.
 
-    State under ``state_root`` is a published version holding ``committed`` (paths
-    of ingested files), ``current_elements`` (the current element per report) and
+    State under ``state_root`` is a published version holding ``committed`` (path, time
+    and size of ingested files, and whether they were corrupt), ``current_elements`` (the current element per report) and
     ``quarantine`` (elements and files set aside, with the reason).
     A run reads only uncommitted files, merges their elements into the current
     ones by (version, path, position), and publishes both tables together, so a
@@ -116,31 +119,36 @@ def ingest_increment(staged_files: DataFrame, state_root: str,
     """
     spark = staged_files.sparkSession
     prev = current_version(spark, state_root)
+    listing = staged_files.select(*_FILE).where(F.col("path").endswith(".json"))
     if prev is not None:
         committed = spark.read.parquet(table_path(prev, "committed"))
-        todo = staged_files.join(committed, "path", "left_anti")
+        # A file that was corrupt is read again once its time or size has changed.
+        listing = listing.join(committed.where("not corrupt").select("path"), "path", "left_anti"
+                               ).join(committed.select(*_FILE), list(_FILE), "left_anti")
     else:
-        committed = spark.createDataFrame([], "path string")
-        todo = staged_files
-    todo = todo.where(F.col("path").endswith(".json"))
+        committed = spark.createDataFrame(
+            [], "path string, modification_time timestamp, length long, corrupt boolean")
+    # Contents are joined only with the paths still to do.
+    todo = staged_files.join(listing.select("path"), "path", "left_semi")
     # Parse this run's files once into a written table; the rest reads that copy.
     batch = f"{state_root.rstrip('/')}/_batches/{uuid.uuid4().hex}"
-    spread = docs_src.spread_for(todo, spark.sparkContext.defaultParallelism)
-    docs_src.document_elements(docs_src.parse_documents(json_documents(todo)),
-                               spread=spread).write.parquet(batch)
+    docs_src.document_elements(docs_src.parse_documents(json_documents(todo))).write.parquet(batch)
     doc_elements = spark.read.parquet(batch)
     raw = docs_src.elements_of(doc_elements)
     new = versions.latest_elements(docs_src.kept_reports(raw)).drop("version", "n_elements")
-    quarantined = quality.quarantine(raw, docs_src.status_from_elements(doc_elements))
+    status = docs_src.status_from_elements(doc_elements)
+    quarantined = quality.quarantine(raw, status)
     if prev is not None:
         old = spark.read.parquet(table_path(prev, "current_elements"))
         merged = versions.merge_current(old, new)
         if path_exists(spark, table_path(prev, "quarantine")):
-            quarantined = spark.read.parquet(table_path(prev, "quarantine")) \
-                .unionByName(quarantined)
+            quarantined = spark.read.parquet(table_path(prev, "quarantine")).join(
+                status.select("path"), "path", "left_anti").unionByName(quarantined)
     else:
         merged = new
-    now_committed = committed.unionByName(todo.select("path")).distinct()
+    read = listing.join(status.select("path", (F.col("status") == "corrupt").alias("corrupt")),
+                        "path")
+    now_committed = committed.join(read.select("path"), "path", "left_anti").unionByName(read)
     state = {"committed": now_committed, "current_elements": merged,
              "quarantine": quarantined}
     touched = new.select(F.col("safetyreportid").alias("report_id"))

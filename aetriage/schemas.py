@@ -72,7 +72,6 @@ REACTION_ELEMENT = _struct("reactionmeddrapt")
 # element cannot discard the rest of its file.
 DOCUMENT = T.StructType([
     T.StructField("results", T.ArrayType(S)),
-    T.StructField("_corrupt_record", S),
 ])
 
 # Listing of a staging folder as the binary-file reader returns it.

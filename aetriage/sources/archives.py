@@ -11,7 +11,9 @@ of failing the task.
 from __future__ import annotations
 
 import io
+import struct
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -30,25 +32,30 @@ from aetriage.sources.staging import zip_archives
 MEMBER_SCHEMA = "path string, member string, text string, error string"
 
 
+_DAMAGE = (zipfile.BadZipFile, zlib.error, struct.error, UnicodeDecodeError, OSError, EOFError,
+           ValueError, RuntimeError, NotImplementedError)
+
+
+def _members(content: bytes) -> Iterator[tuple]:
+    """``member, text, error`` of every member; a damaged archive gives one error row."""
+    try:
+        with zipfile.ZipFile(io.BytesIO(content)) as archive:
+            for info in archive.infolist():
+                if info.is_dir():
+                    continue
+                try:
+                    yield info.filename, archive.read(info).decode("utf-8"), None
+                except _DAMAGE as exc:
+                    yield info.filename, None, f"unreadable member: {exc}"
+    except _DAMAGE as exc:
+        yield None, None, f"unreadable archive: {exc}"
+
+
 def _expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for path, content in zip(batch["path"], batch["content"]):
-            rows = []
-            try:
-                with zipfile.ZipFile(io.BytesIO(bytes(content))) as zf:
-                    for info in zf.infolist():
-                        if info.is_dir():
-                            continue
-                        try:
-                            text = zf.read(info).decode("utf-8")
-                            rows.append((path, info.filename, text, None))
-                        except (zipfile.BadZipFile, UnicodeDecodeError, OSError,
-                                EOFError, RuntimeError) as exc:
-                            rows.append((path, info.filename, None, f"unreadable member: {exc}"))
-            except (zipfile.BadZipFile, OSError, EOFError, ValueError) as exc:
-                rows.append((path, None, None, f"unreadable archive: {exc}"))
-            # One output frame per archive keeps memory near one archive's members.
-            yield pd.DataFrame(rows, columns=["path", "member", "text", "error"])
+            for row in _members(bytes(content)):
+                yield pd.DataFrame([(path, *row)], columns=["path", "member", "text", "error"])
 
 
 def archive_members(staged: DataFrame) -> DataFrame:

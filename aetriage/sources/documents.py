@@ -22,25 +22,25 @@ from aetriage.functions import normalize_repeated
 from aetriage.schemas import DOCUMENT, DRUG_ELEMENT, OUTCOME_FLAGS, REACTION_ELEMENT, REPORT_ELEMENT
 from aetriage.sources.staging import json_documents
 
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
-
-
 def parse_documents(docs: DataFrame, keys: tuple[str, ...] = ("path",)) -> DataFrame:
     """Parse documents given as ``keys`` plus ``text``.
 
     Returns ``keys, status, results`` where status is ``corrupt`` (not one JSON
     object), ``empty`` (no, null or empty ``results``) or ``ok``; ``results`` holds
-    the raw text of each element and is null unless the document is ``ok``.
+    the raw text of each element and is null unless the document is ``ok`` and
+    ``results`` is a list.
     """
-    d = F.from_json("text", DOCUMENT, _PARSE_OPTIONS)
-    parsed = docs.select(*keys, d.alias("d"))
-    status = (F.when(F.col("d").isNull() | (F.col("d.results").isNull()
-                                          & F.col("d._corrupt_record").isNotNull()), "corrupt")
-              .when(F.coalesce(F.size("d.results"), F.lit(-1)) <= 0, "empty")
-              .otherwise("ok"))
-    return parsed.select(
-        *keys, status.alias("status"),
-        F.when(status == "ok", F.col("d.results")).alias("results"))
+    # As the only element of a list, a document with anything after it doesn't parse.
+    listed = F.from_json(F.concat(F.lit("["), "text", F.lit("]")), T.ArrayType(DOCUMENT))
+    parsed = docs.select(*keys, "text", listed.alias("d"))
+    results = F.col("d")[0]["results"]
+    status = (F.when(F.coalesce(F.size("d"), F.lit(0)) != 1, "corrupt")
+              .when(F.col("d")[0].isNull(), "corrupt")
+              .when(F.size(results) > 0, "ok")
+              .when(results.isNull() & F.get_json_object("text", "$.results").isNotNull(), "ok")
+              .otherwise("empty"))
+    return parsed.select(*keys, status.alias("status"),
+                         F.when(status == "ok", results).alias("results"))
 
 
 def ingest_status(staged: DataFrame) -> DataFrame:
@@ -111,19 +111,6 @@ def document_elements(parsed_docs: DataFrame, keys: tuple[str, ...] = ("path",),
     return _element_columns(rows, (*keys, "status"))
 
 
-def spread_for(staged: DataFrame, parallelism: int) -> int | None:
-    """Partitions to spread element parsing over when one staged document holds
-    more than twice a task's fair share of the bytes, else ``None``.
-
-    Uses only the listing's ``length`` column, never the file contents.
-    """
-    row = staged.where(F.col("path").endswith(".json")).agg(
-        F.max("length").alias("biggest"), F.sum("length").alias("total")).collect()[0]
-    if not row["total"] or row["biggest"] * parallelism <= 2 * row["total"]:
-        return None
-    return 2 * parallelism
-
-
 def elements_of(doc_elements: DataFrame) -> DataFrame:
     """The report elements of a ``document_elements`` table."""
     return doc_elements.where(F.col("pos").isNotNull()).drop("status")

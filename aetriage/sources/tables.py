@@ -42,6 +42,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a folder, as Spark writes tables, rather than one file."""
+    fs, p = _hadoop_fs(spark, path)
+    return bool(fs.getFileStatus(p).isDirectory())
+
+
 def read_tables(spark: SparkSession, folder: str, names: tuple[str, ...] = TABLE_NAMES,
                 register: bool = False) -> dict[str, DataFrame]:
     """Load the named tables, checking first that every one exists.

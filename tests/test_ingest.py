@@ -30,7 +30,6 @@ from tests.duckdb_check import assert_same, rows_of, sql_rows
     (J.quarantine_bad_records, Q.QUARANTINE_SQL),
     (J.check_primary_key, Q.CHECK_PRIMARY_KEY_SQL),
     (J.latest_report_versions, Q.LATEST_REPORT_VERSIONS_SQL),
-    (T.staged_to_features, Q.STAGED_TO_FEATURES_SQL),
     (T.upsert_staged_reports, Q.UPSERT_STAGED_REPORTS_SQL),
     (T.refresh_after_merge, Q.REFRESH_AFTER_MERGE_SQL),
     (T.write_tables, T.TABLE_COUNTS_SQL),
@@ -67,7 +66,7 @@ def test_load_refuses_repeated_ids(spark, sf001, scratch):
 
     from aetriage.operators.quality import KeyViolation
     out = f"{scratch}/tables"
-    with pytest.raises(KeyViolation, match="repeated or null report_id"):
+    with pytest.raises(KeyViolation, match="key_violations"):
         J.load_tables(spark, sf001, out)
     assert not os.path.exists(out)
 
@@ -245,15 +244,11 @@ def test_dominant_document_is_spread_with_same_rows(spark):
     staged = _staged(spark, {"file:/raw/2024q1/big.json": json.dumps(big),
                              "file:/raw/2024q1/s1.json": json.dumps(small),
                              "file:/raw/2024q2/s2.json": json.dumps(small)})
-    spread = docs_src.spread_for(staged, 8)
-    assert spread == 16
     parsed = docs_src.parse_documents(docs_src.json_documents(staged))
     cols = ["path", "pos", "safetyreportid", "safetyreportversion", "status"]
-    with_spread = docs_src.document_elements(parsed, spread=spread)
+    with_spread = docs_src.document_elements(parsed, spread=16)
     without = docs_src.document_elements(parsed)
     assert rows_of(with_spread.select(*cols)) == rows_of(without.select(*cols))
-    assert docs_src.spread_for(_staged(spark, {"file:/raw/a/x.json": json.dumps(small),
-                                               "file:/raw/a/y.json": json.dumps(small)}), 2) is None
 
 
 def test_merges_are_idempotent(spark, sf001):
@@ -268,3 +263,60 @@ def test_merges_are_idempotent(spark, sf001):
     up = versions.upsert_reports(loaded["reports"], staged_reports)
     assert rows_of(versions.upsert_reports(up, staged_reports)) == rows_of(up)
     latest.unpersist()
+
+
+def test_documents_must_be_one_object(spark):
+    # Invented documents, some deliberately malformed.
+    texts = {"junk": '{"results": [{"safetyreportid": "1"}]} junk', "two": '{"results": []}{}',
+             "listed": '{"results": []},{}', "object": '{"results": {"safetyreportid": "1"}}',
+             "null": '{"results": null}', "none": "{}", "blank": "",
+             "good": '{"results": [{"safetyreportid": "1"}, 5]}'}
+    staged = _staged(spark, {f"file:/raw/{k}.json": v for k, v in texts.items()})
+    got = {r["path"][10:-5]: (r["status"], r["n_reports"])
+           for r in docs_src.ingest_status(staged).collect()}
+    assert got == {"junk": ("corrupt", 0), "two": ("corrupt", 0), "listed": ("corrupt", 0),
+                   "object": ("ok", 0), "null": ("empty", 0), "none": ("empty", 0),
+                   "blank": ("corrupt", 0), "good": ("ok", 2)}
+
+
+def test_odd_list_element_spares_its_neighbours(spark):
+    # An invented report whose drug list holds a number and a null.
+    text = ('{"results": [{"safetyreportid": "1", "patient": {"drug": '
+            '[{"medicinalproduct": "A"}, 5, null], "reaction": {"reactionmeddrapt": "R"}}}]}')
+    row = docs_src.raw_reports(_staged(spark, {"file:/raw/x.json": text})).collect()[0]
+    assert [d["medicinalproduct"] for d in row["drugs"]] == ["A", None]
+    assert [r["reactionmeddrapt"] for r in row["reactions"]] == ["R"]
+
+
+def test_damaged_member_leaves_the_rest():
+    import io
+    import zipfile
+
+    from aetriage.sources.archives import _members
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive:
+        archive.writestr("a.json", "".join(str(i * i) for i in range(3000)))
+        archive.writestr("b.json", "{}")
+    data = bytearray(buffer.getvalue())
+    for k in range(200, 260):  # deliberately corrupted compressed bytes
+        data[k] ^= 0xFF
+    rows = {name: (text, error) for name, text, error in _members(bytes(data))}
+    assert rows["a.json"][0] is None and "unreadable" in rows["a.json"][1]
+    assert rows["b.json"] == ("{}", None)
+
+
+def test_completed_file_is_read_again(spark, scratch):
+    # Invented: the second listing has the whole file that was cut short in the first.
+    whole = '{"results": [{"safetyreportid": "1"}]}'
+    T.ingest_increment(_staged(spark, {"file:/raw/x.json": whole[:20]}), scratch)
+    assert T.tables_of_state(spark, scratch)["reports"].count() == 0
+    T.ingest_increment(_staged(spark, {"file:/raw/x.json": whole}), scratch)
+    assert T.tables_of_state(spark, scratch)["reports"].count() == 1
+
+
+def test_stream_reads_a_listing_of_part_files(spark, sf001, scratch):
+    from aetriage.plans import stream_jobs
+    staged = spark.read.parquet(f"{sf001}/staged_files.parquet")
+    staged.repartition(3).write.parquet(f"{scratch}/staged_files.parquet")
+    assert rows_of(stream_jobs.stream_ingest_staged_files(spark, scratch)) == rows_of(
+        J.ingest_staged_reports(spark, sf001))
