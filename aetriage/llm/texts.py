@@ -37,7 +37,7 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[ends[0]:ends[-1]], ends - ends[0]
 
 
-def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 4 << 20
+def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 1 << 20
            ) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows whose texts take about ``max_bytes`` together.
 
