@@ -37,7 +37,7 @@ def codewords(languages: int) -> np.ndarray:
     if languages <= 5:
         splits = range(1, 1 << max(languages - 1, 0))
         return np.array([[1 - 2 * (s >> k & 1) for s in splits] for k in range(languages)],
-                        np.float32).reshape(languages, -1)
+                        np.float32).reshape(languages, len(splits))
     rng, best, widest = np.random.default_rng(11), None, -1
     length = int(np.ceil(10 * np.log2(languages)))
     for _ in range(200):
