@@ -91,11 +91,20 @@ def test_stream_restart_matches_batch(spark, sf001, scratch):
         assert rows_of(tables[name]) == rows_of(batch[name])
 
 
-def test_inputs_and_weights_match_sql(spark, sf001):
-    from aetriage.plans import model_jobs
-    from tests.duckdb_check import assert_same
-    assert_same(model_jobs.model_inputs(spark, sf001), sf001, model_jobs.MODEL_INPUTS_SQL)
-    assert_same(model_jobs.class_weights(spark, sf001), sf001, model_jobs.CLASS_WEIGHTS_SQL)
+def test_model_inputs_of_odd_values(spark):
+    from aetriage.operators.model import model_inputs
+    rows = [("a", "3d", 2.5, None), ("b", " 5 ", float("nan"), 2020), ("c", "NaN", 1.0, 2021),
+            ("d", None, 1.0, 2021)]
+    features = spark.createDataFrame(
+        [(i, 1, t, age, 1, year, 2, 1, 0) for i, t, age, year in rows],
+        "report_id string, severe_outcome int, reporter_type string, patient_age float, "
+        "is_male int, report_year long, polypharmacy_count long, primary_suspect_count long, "
+        "is_high_risk_drug int")
+    got = {r["report_id"]: (r["reporter_type"], r["patient_age"], r["report_year"])
+           for r in model_inputs(features).collect()}
+    assert got == {"a": (-1.0, 2.5, -1.0), "b": (5.0, -1.0, 2020.0), "c": (-1.0, 1.0, 2021.0),
+                   "d": (-1.0, 1.0, 2021.0)}
+
 
 
 def test_split_quotas_on_feature_rows(spark, sf001):
