@@ -28,7 +28,10 @@ def integer_vectors(vectors: DataFrame, scale: int = 64) -> DataFrame:
 
 
 def _blocks(vectors: DataFrame, size: int) -> DataFrame:
-    """``ids, width, weights``: up to ``size`` vectors each, shorter ones filled with zeros."""
+    """``ids, width, weights``: up to ``size`` vectors each, shorter ones filled with zeros.
+
+    Weights are stored in the smallest integer type that holds a block's values.
+    """
     def pack(rows: pa.Table) -> pa.RecordBatch:
         ids = rows["vec_id"].to_numpy()
         lists = rows["weights"].combine_chunks()
@@ -36,9 +39,11 @@ def _blocks(vectors: DataFrame, size: int) -> DataFrame:
         dense = np.zeros((len(ids), max(int(lengths.max()), 1)), np.int64)
         dense[np.arange(dense.shape[1]) < lengths[:, None]] = lists.flatten().to_numpy()
         order = np.argsort(ids, kind="stable")
+        kind = np.result_type(np.int16, np.min_scalar_type(dense.min()),
+                              np.min_scalar_type(-1 - dense.max()))
         return pa.RecordBatch.from_arrays(
             [pa.array([ids[order].tobytes()]), pa.array([dense.shape[1]], pa.int32()),
-             pa.array([dense[order].tobytes()])], ["ids", "width", "weights"])
+             pa.array([dense[order].astype(kind).tobytes()])], ["ids", "width", "weights"])
 
     def run(batches):
         held: list[pa.RecordBatch] = []
@@ -53,15 +58,34 @@ def _blocks(vectors: DataFrame, size: int) -> DataFrame:
     return vectors.mapInArrow(run, "ids binary, width int, weights binary")
 
 
+def _unpack(ids: bytes, width: int, weights: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of a block, and its weights with one row per term."""
+    numbers = np.frombuffer(ids, np.int64)
+    kind = np.dtype(f"i{len(weights) // (len(numbers) * width)}")
+    return numbers, np.ascontiguousarray(np.frombuffer(weights, kind).reshape(-1, width).T)
+
+
+def _longest(vectors: np.ndarray) -> float:
+    return float(np.sqrt(np.square(vectors, dtype=np.float64).sum(axis=0).max()))
+
+
 def _scores(queries: np.ndarray, items: np.ndarray) -> np.ndarray:
-    """Inner products, accumulated one term at a time."""
-    scores = np.zeros((len(queries), len(items)), np.int64)
-    for term in range(min(queries.shape[1], items.shape[1])):
-        asked, posted = np.flatnonzero(queries[:, term]), np.flatnonzero(items[:, term])
-        if len(asked) == len(queries) and len(posted) == len(items):
-            scores += queries[:, term, None] * items[:, term]
+    """Inner products, accumulated one term at a time.
+
+    No product exceeds the product of the longest vectors' lengths, which decides the
+    integer type; sums that leave it on the way come back, as integers wrap around.
+    """
+    most = 1.01 * _longest(queries) * _longest(items) + 1
+    kind = next((t for t in (np.int16, np.int32) if most < np.iinfo(t).max), np.int64)
+    queries, items = queries.astype(kind), items.astype(kind)
+    scores = np.zeros((queries.shape[1], items.shape[1]), kind)
+    products = np.empty_like(scores)
+    for wanted, weights in zip(queries, items):
+        asked, posted = np.flatnonzero(wanted), np.flatnonzero(weights)
+        if 2 * len(asked) * len(posted) > scores.size:
+            scores += np.multiply(wanted[:, None], weights, out=products)
         elif len(asked) and len(posted):
-            scores[np.ix_(asked, posted)] += queries[asked, term, None] * items[posted, term]
+            scores[np.ix_(asked, posted)] += wanted[asked, None] * weights[posted]
     return scores
 
 
@@ -74,6 +98,15 @@ def _best(scores: np.ndarray, k: int) -> np.ndarray:
     return np.concatenate((above, np.flatnonzero(scores == least)[:k - len(above)]))
 
 
+def _merged(found: list[tuple[np.ndarray, ...]], k: int) -> tuple[np.ndarray, ...]:
+    """The ``k`` best of every query among ``query, id, score`` arrays."""
+    query, ids, score = (np.concatenate(c) for c in zip(*found))
+    order = np.lexsort((ids, -score, query))
+    query, ids, score = query[order], ids[order], score[order]
+    kept = np.arange(len(query)) - np.searchsorted(query, query) < k
+    return query[kept], ids[kept], score[kept]
+
+
 def search(spark: SparkSession, queries: DataFrame, items: DataFrame, k: int = 20,
            query_block: int = 256, item_block: int = 2048) -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``k`` best items of every query.
@@ -81,6 +114,10 @@ def search(spark: SparkSession, queries: DataFrame, items: DataFrame, k: int = 2
     Both inputs hold ``vec_id`` and integer ``weights`` (see ``integer_vectors``);
     ids are unique, and a query never finds its own id.  Ties go to the smaller id.
     Scores must fit 64 bits.
+
+    Item blocks are dealt into slots and every query block visits each slot.  The merge
+    join hands a task all item blocks of its slot for one query block before the next, so
+    the task merges their results and passes on ``k`` rows per query.
     """
     slots = int(spark.conf.get("spark.sql.shuffle.partitions"))
     placed = _blocks(items, item_block).withColumn("slot", F.pmod(F.xxhash64("ids"), F.lit(slots)))
@@ -90,23 +127,33 @@ def search(spark: SparkSession, queries: DataFrame, items: DataFrame, k: int = 2
         F.explode(F.expr(f"sequence(0L, {slots - 1}L)")).alias("slot"))
 
     def run(batches):
+        def rows():
+            return pa.RecordBatch.from_arrays(
+                [pa.array(c) for c in _merged(found, k)], ["query_id", "vec_id", "score"])
+
+        current, found = None, []
         for batch in batches:
-            for row in batch.to_pylist():
-                query_ids, ids = (np.frombuffer(row[c], np.int64) for c in ("query_ids", "ids"))
-                scores = _scores(
-                    np.frombuffer(row["query_weights"], np.int64).reshape(-1, row["query_width"]),
-                    np.frombuffer(row["weights"], np.int64).reshape(-1, row["width"]))
-                found = []
-                for query, own in zip(query_ids, scores):
-                    at = _best(own, k + 1)
-                    at = at[ids[at] != query]
-                    found.append((np.full(len(at), query), ids[at], own[at]))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(c)) for c in zip(*found)],
-                    ["query_id", "vec_id", "score"])
+            for at in range(batch.num_rows):
+                row = {c: batch.column(c)[at].as_py() for c in batch.schema.names}
+                if row["query_ids"] != current:
+                    if found:
+                        yield rows()
+                    current, found = row["query_ids"], []
+                    query_ids, wanted = _unpack(current, row["query_width"],
+                                                row["query_weights"])
+                ids, weights = _unpack(row["ids"], row["width"], row["weights"])
+                for query, own in zip(query_ids, _scores(wanted, weights)):
+                    best = _best(own, k + 1)
+                    best = best[ids[best] != query]
+                    found.append((np.full(len(best), query), ids[best],
+                                  own[best].astype(np.int64)))
+                if len(found) > 64 * query_block:
+                    found = [_merged(found, k)]
+        if found:
+            yield rows()
 
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return placed.join(asked, "slot").drop("slot").mapInArrow(
+    return asked.join(placed.hint("merge"), "slot").drop("slot").mapInArrow(
         run, "query_id long, vec_id long, score long").withColumn(
         "rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "score")
