@@ -27,6 +27,7 @@ from aetriage.functions.columns import DECIMAL
 from aetriage.operators import metrics
 from aetriage.operators.sampling import class_counts, stratified_assign, with_class_weights
 from aetriage.schemas import MODEL_INPUTS
+from aetriage.sources.tables import written_once
 
 MIN_ROWS = 500
 
@@ -76,28 +77,11 @@ def features_per_split(strategy: str, n_inputs: int = len(MODEL_INPUTS)) -> str:
     return strategy
 
 
-def _memory_mb(text: str) -> int:
-    units = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 * 1024}
-    text = text.strip().lower().rstrip("b")
-    return int(float(text[:-1]) * units[text[-1]]) if text[-1] in units else int(text) // 2 ** 20
-
-
-def node_stats_budget_mb(spark: SparkSession) -> int:
-    """Memory (MB) a forest fit may use per task for node statistics: a quarter
-    of the heap share of one task, at most MLlib's default of 256.  Deep forests
-    then split a level into more passes instead of running out of memory."""
-    sc = spark.sparkContext
-    if sc.master.startswith("local"):
-        heap_mb = sc._jvm.java.lang.Runtime.getRuntime().maxMemory() // 2 ** 20
-        cores = sc.defaultParallelism
-    else:
-        heap_mb = _memory_mb(sc.getConf().get("spark.executor.memory", "1g"))
-        cores = int(sc.getConf().get("spark.executor.cores", "1"))
-    return int(max(16, min(256, heap_mb // (4 * max(1, cores)))))
-
-
 def forest(setting: Setting, seed: int = 42, max_bins: int = 128,
-           max_memory_mb: int = 256) -> RandomForestClassifier:
+           max_memory_mb: int = 32) -> RandomForestClassifier:
+    """``max_memory_mb`` is what each task may use for node statistics.  Less of it splits
+    a level of the trees into more passes over the data and gives the same forest.
+    """
     return RandomForestClassifier(
         featuresCol="features", labelCol="label", weightCol="weight",
         numTrees=setting.num_trees, maxDepth=setting.max_depth,
@@ -117,38 +101,25 @@ def assemble(df: DataFrame) -> DataFrame:
 def prepare(model_features: DataFrame, seed: int = 42, k: int = 3,
             min_rows: int = MIN_ROWS) -> DataFrame:
     """Inputs assembled into a vector, with ``is_test`` and ``fold`` assigned,
-    checkpointed to the session's checkpoint folder (cached when none is set)
-    for the repeated passes of training.
+    checkpointed for the repeated passes of training.
 
-    Fails with ``TooFewRows`` unless there are more than ``min_rows`` rows.  The
-    numeric inputs (a few doubles per report) are cached while the split is
-    assigned, so the feature pipeline runs once.
+    Fails with ``TooFewRows`` unless there are more than ``min_rows`` rows.  The inputs
+    are written before the split is assigned, so the feature pipeline runs once.
     """
-    inputs = model_inputs(model_features).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        counts = class_counts(inputs, "label")
-        n = sum(counts.values())
-        if n <= min_rows:
-            raise TooFewRows(f"{n} feature rows; more than {min_rows} are needed to train")
-        assigned = stratified_assign(inputs, "label", "report_id", 0.2, k, seed, counts)
-        spark = inputs.sparkSession
-        # Training makes many passes; spread the rows over every core first (an
-        # explicit count, which adaptive execution does not coalesce away).
-        parts = max(spark.sparkContext.defaultParallelism,
-                    int(spark.conf.get("spark.sql.shuffle.partitions")))
-        prepared = assemble(assigned).select(
-            "report_id", "label", "is_test", "fold", "features", *MODEL_INPUTS) \
-            .repartition(parts, "report_id")
-        if spark.sparkContext.getCheckpointDir():
-            # Reliable checkpoint: the many fits that follow survive a lost
-            # executor without recomputing the feature pipeline.
-            prepared = prepared.checkpoint(eager=True)
-        else:
-            prepared = prepared.persist(StorageLevel.MEMORY_AND_DISK)
-            prepared.count()
-    finally:
-        inputs.unpersist()
-    return prepared
+    inputs = written_once(model_inputs(model_features), "model_inputs")
+    counts = class_counts(inputs, "label")
+    n = sum(counts.values())
+    if n <= min_rows:
+        raise TooFewRows(f"{n} feature rows; more than {min_rows} are needed to train")
+    assigned = stratified_assign(inputs, "label", "report_id", 0.2, k, seed, counts)
+    spark = inputs.sparkSession
+    # Training makes many passes; spread the rows over every core first (an
+    # explicit count, which adaptive execution does not coalesce away).
+    parts = max(spark.sparkContext.defaultParallelism,
+                int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return assemble(assigned).select(
+        "report_id", "label", "is_test", "fold", "features", *MODEL_INPUTS) \
+        .repartition(parts, "report_id").checkpoint(eager=True)
 
 
 def score(model: RandomForestClassificationModel, df: DataFrame) -> DataFrame:
@@ -163,8 +134,7 @@ def score(model: RandomForestClassificationModel, df: DataFrame) -> DataFrame:
 
 def fit(train: DataFrame, setting: Setting, seed: int = 42) -> RandomForestClassificationModel:
     """Fit one class-balanced forest on the training rows."""
-    budget = node_stats_budget_mb(train.sparkSession)
-    return forest(setting, seed, max_memory_mb=budget).fit(with_class_weights(train))
+    return forest(setting, seed).fit(with_class_weights(train))
 
 
 def draw_settings(n_iter: int = 8, seed: int = 42, grid: dict = GRID) -> list[Setting]:
@@ -185,11 +155,15 @@ def cross_validate(train: DataFrame, settings: list[Setting], k: int = 3, seed:
                    parallelism: int = 4) -> DataFrame:
     """Held-out average precision of every (setting, fold) fit: one row each."""
     spark = train.sparkSession
-    jobs = [(s, f) for s in settings for f in range(k)]
+    # Settings that name the same number of inputs differently share their fits.
+    forests = {s: (s.num_trees, s.max_depth, s.min_leaf, features_per_split(s.features_per_split))
+               for s in settings}
+    jobs = [(s, f) for s in {forests[s]: s for s in settings}.values() for f in range(k)]
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        results = list(pool.map(lambda j: _fold_ap(train, j[0], j[1], seed), jobs))
-    rows = [(s.num_trees, s.max_depth, s.min_leaf, s.features_per_split, f, int(n),
-             None if ap is None else float(ap)) for s, f, n, ap in results]
+        results = {(forests[s], f): (int(n), None if ap is None else float(ap))
+                   for s, f, n, ap in pool.map(lambda j: _fold_ap(train, j[0], j[1], seed), jobs)}
+    rows = [(s.num_trees, s.max_depth, s.min_leaf, s.features_per_split, f,
+             *results[forests[s], f]) for s in settings for f in range(k)]
     return spark.createDataFrame(rows, "num_trees int, max_depth int, min_leaf int, "
                                        "features_per_split string, fold int, n_rows bigint, "
                                        "average_precision double")
@@ -220,13 +194,15 @@ def random_search(prepared: DataFrame, n_iter: int = 8, k: int = 3, seed: int =
                   grid: dict = GRID, parallelism: int = 4) -> SearchResult:
     """Draw settings, cross-validate each, refit the best on all training rows."""
     train = prepared.where(~F.col("is_test")).persist(StorageLevel.MEMORY_AND_DISK)
-    settings = draw_settings(n_iter, seed, grid)
-    fold_scores = cross_validate(train, settings, k, seed, parallelism).persist()
-    ranking = rank_settings(fold_scores).persist()
-    top = ranking.where(F.col("rank") == 1).collect()[0]
-    best = Setting(top["num_trees"], top["max_depth"], top["min_leaf"],
-                   top["features_per_split"])
-    model = fit(train, best, seed)
+    try:
+        fold_scores = cross_validate(train, draw_settings(n_iter, seed, grid), k, seed, parallelism)
+        ranking = rank_settings(fold_scores)
+        top = ranking.where(F.col("rank") == 1).collect()[0]
+        best = Setting(top["num_trees"], top["max_depth"], top["min_leaf"],
+                       top["features_per_split"])
+        model = fit(train, best, seed)
+    finally:
+        train.unpersist()
     return SearchResult(prepared, fold_scores, ranking, best, model)
 
 

@@ -20,12 +20,12 @@ from aetriage.sources.tables import write_features as write_matrix
 
 log = logging.getLogger(__name__)
 
-_FEATURE_INPUTS = ("reports", "patients", "drugs", "outcomes")
+FEATURE_INPUTS = ("reports", "patients", "drugs", "outcomes")
 
 
 def load_feature_inputs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The four tables the feature matrix needs; fails early if one is missing."""
-    return read_tables(spark, data_dir, _FEATURE_INPUTS)
+    return read_tables(spark, data_dir, FEATURE_INPUTS)
 
 
 def feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:

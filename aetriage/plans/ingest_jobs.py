@@ -22,7 +22,12 @@ from pyspark.sql import DataFrame, SparkSession
 from aetriage.operators import flatten, quality, versions
 from aetriage.session import work_dir
 from aetriage.sources import documents as docs_src
-from aetriage.sources.archives import archive_report_ids, archived_reports
+from aetriage.sources.archives import (
+    archive_elements,
+    archive_errors,
+    archive_report_ids,
+    archived_reports,
+)
 from aetriage.sources.staging import json_documents, read_staged_table
 from aetriage.sources.tables import (
     read_ndjson,
@@ -113,6 +118,11 @@ def current_elements(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.latest_elements(_kept(spark, data_dir))
 
 
+def current_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``current_elements`` without their drug and reaction lists."""
+    return versions.latest_elements(_kept(spark, data_dir).drop("drugs", "reactions"))
+
+
 # ---- whole ingestion -------------------------------------------------------------------
 
 def _parsed_once(staged_files: DataFrame, folder: str, spread: int | None = None) -> DataFrame:
@@ -190,6 +200,18 @@ def read_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive_report_ids(staged(spark, data_dir))
 
 
-def ingest_archived_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report header rows straight from staged ZIP archives (repeats kept)."""
-    return archived_reports(staged(spark, data_dir))
+def ingest_archived_reports(spark: SparkSession, data_dir: str,
+                            out_dir: str | None = None) -> DataFrame:
+    """Report header rows straight from staged ZIP archives (repeats kept).
+
+    Archives are unpacked and parsed once into ``archive_elements``; ``reports`` and
+    ``archive_errors`` (damaged archives and members that don't parse) are written
+    from that copy beside it.
+    """
+    out_dir = out_dir or work_dir(spark, "archived")
+    write_tables({"archive_elements": archive_elements(staged(spark, data_dir)).drop(
+        "drugs", "reactions")}, out_dir)
+    elements = spark.read.parquet(table_path(out_dir, "archive_elements"))
+    write_tables({"archive_errors": archive_errors(elements),
+                  "reports": archived_reports(elements)}, out_dir)
+    return spark.read.parquet(table_path(out_dir, "reports"))

@@ -3,12 +3,16 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from aetriage.sources import manifest as mf
 from aetriage.sources.staging import read_staged_table, staged_size as size_of
 from aetriage.sources.tables import table_path
 
+log = logging.getLogger(__name__)
+
 
 def _manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return mf.read_manifest_table(spark, table_path(data_dir, "manifest_partitions"))
@@ -30,8 +34,14 @@ def select_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def select_manifest_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Selected partitions with size in GB and the staging path of their file."""
-    return mf.selected_with_paths(_manifest(spark, data_dir))
+    """Selected partitions with size in GB and the staging path of their file.
+
+    Their number and total size are logged.
+    """
+    manifest = _manifest(spark, data_dir)
+    totals = mf.manifest_totals(mf.select_partitions(manifest)).first()
+    log.info("%d partitions selected, %.2f GB compressed", totals.partitions, totals.total_gb)
+    return mf.selected_with_paths(manifest)
 
 
 def manifest_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,15 +1,15 @@
 """Modelling jobs over the loaded tables in ``data_dir``.
 
-The tuned forest is the product of one search per data folder; jobs that need it
-(scoring, importances, evaluation) share it within a Spark application.  The
-refitted model, every fold score and the ranking of the drawn settings are saved
-under the shared checkpoint folder.
+Training publishes a folder with the tuned ``forest`` and the tables ``test_scores``,
+``cv_fold_scores``, ``search_ranking``, ``importances``, ``test_summary``,
+``classification_report`` and ``pr_curve``.  Other jobs read the newest one published
+under their ``model_dir``, in any session.  Without a ``model_dir``, they use a folder of
+this application that belongs to the present state of the tables, and train on first use.
 """
 
 from __future__ import annotations
 
-import threading
-
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,33 +18,52 @@ from aetriage.operators import model as M
 from aetriage.operators.sampling import approx_split, class_weights as weights_of
 from aetriage.operators.sampling import stratified_assign
 from aetriage.operators.features import model_feature_matrix
-from aetriage.plans.feature_jobs import model_feature_rows
-from aetriage.plans.table_jobs import staged_to_features
-from aetriage.session import work_dir
-from aetriage.sources.tables import read_tables, write_tables
-
-_SEARCHES: dict[tuple[str, str], M.SearchResult] = {}
-_LOCK = threading.Lock()
+from aetriage.plans.feature_jobs import FEATURE_INPUTS, model_feature_rows
+from aetriage.plans.table_jobs import new_report_features
+from aetriage.session import checkpoint_dir
+from aetriage.sources.tables import current_version, publish_version, table_path, written_once
 
 
 def prepared_rows(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
-    """Assembled model rows with split and folds, cached for repeated fits."""
+    """Assembled model rows with split and folds, checkpointed for repeated fits."""
     return M.prepare(model_feature_rows(spark, data_dir), seed)
 
 
-def tuned_search(spark: SparkSession, data_dir: str, seed: int = 42) -> M.SearchResult:
-    """The random search over ``data_dir``'s feature rows, run once per application."""
-    key = (spark.sparkContext.applicationId, data_dir)
-    with _LOCK:
-        if key not in _SEARCHES:
-            result = M.random_search(prepared_rows(spark, data_dir, seed), seed=seed)
-            folder = work_dir(spark, "models")
-            result.model.write().overwrite().save(f"{folder}/best_forest")
-            # Record every fit and the ranking beside the model they produced.
-            write_tables({"cv_fold_scores": result.fold_scores,
-                          "search_ranking": result.ranking}, folder)
-            _SEARCHES[key] = result
-        return _SEARCHES[key]
+def tables_state(spark: SparkSession, data_dir: str) -> str:
+    """A text that changes whenever a file behind the feature rows does."""
+    files = spark.read.format("binaryFile").load(
+        [table_path(data_dir, name) for name in FEATURE_INPUTS])
+    # Only names, times and sizes are read.
+    state = files.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(
+        F.xxhash64("path", "modificationTime", "length")).alias("mark")).first()
+    return f"{state.n}-{state.mark & (2 ** 64 - 1):016x}"
+
+
+def train(spark: SparkSession, data_dir: str, model_dir: str, seed: int = 42, **search) -> str:
+    """Tune a forest, evaluate it on the held-out reports, and publish both under
+    ``model_dir``; returns the new folder.  ``search`` goes to ``random_search``."""
+    prepared = prepared_rows(spark, data_dir, seed)
+    found = M.random_search(prepared, seed=seed, **search)
+    scored = written_once(_test_scores(found.model, prepared), "test_scores")
+    return publish_version(spark, {
+        "test_scores": scored,
+        "cv_fold_scores": found.fold_scores,
+        "search_ranking": found.ranking,
+        "importances": M.importances(spark, found.model),
+        "test_summary": _summary(scored),
+        "classification_report": metrics.classification_report(scored),
+        "pr_curve": metrics.pr_curve(scored)}, model_dir, {"forest": found.model})
+
+
+def trained(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> str:
+    """The newest published model folder, after training if there is none."""
+    root = model_dir or f"{checkpoint_dir(spark)}/aetriage/models/{tables_state(spark, data_dir)}"
+    return current_version(spark, root) or train(spark, data_dir, root)
+
+
+def _trained_table(spark: SparkSession, data_dir: str, model_dir: str | None,
+                   name: str) -> DataFrame:
+    return spark.read.parquet(table_path(trained(spark, data_dir, model_dir), name))
 
 
 def model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +72,8 @@ def model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _assigned(spark: SparkSession, data_dir: str) -> DataFrame:
-    inputs = M.model_inputs(model_feature_rows(spark, data_dir))
+    # Read twice: for the class counts and for the rows.
+    inputs = written_once(M.model_inputs(model_feature_rows(spark, data_dir)), "model_inputs")
     return stratified_assign(inputs, "label", "report_id", 0.2, 3, 42)
 
 
@@ -97,58 +117,66 @@ def train_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return _test_scores(model, prepared)
 
 
-def random_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def _summary(scored: DataFrame) -> DataFrame:
+    """Quality of scored reports in one row."""
+    s = metrics.curve_summary(scored).withColumn("_k", F.lit(1))
+    # Both sides are single aggregate rows joined on a constant key.
+    acc = scored.agg(metrics.accuracy(scored).alias("accuracy")).withColumn("_k", F.lit(1))
+    return s.join(acc, "_k").select(
+        F.col("rows").alias("test_rows"), "positives", "prevalence", "average_precision",
+        F.col("pr_auc").alias("pr_auc_trapezoid"),
+        (F.try_divide(F.col("pr_auc"), F.col("prevalence")) - 1.0).alias("lift"), "accuracy")
+
+
+def random_search(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """The eight drawn settings with mean and spread of fold scores and rank."""
-    r = tuned_search(spark, data_dir)
-    return r.ranking.select("num_trees", "max_depth", "min_leaf", "features_per_split",
-                            "mean_ap", "std_ap", "rank")
+    return _trained_table(spark, data_dir, model_dir, "search_ranking").select(
+        "num_trees", "max_depth", "min_leaf", "features_per_split", "mean_ap", "std_ap", "rank")
+
 
+def cv_fold_scores(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Held-out average precision of every (setting, fold) pair of the search."""
+    return _trained_table(spark, data_dir, model_dir, "cv_fold_scores")
 
-def cv_fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out average precision of every (setting, fold) fit of the search."""
-    return tuned_search(spark, data_dir).fold_scores
 
+def train_severity_model(spark: SparkSession, data_dir: str,
+                         model_dir: str | None = None) -> DataFrame:
+    """Split, tune, refit, evaluate, and return the scores of the held-out reports.
 
-def train_severity_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split, tune, refit, and score the held-out reports."""
-    r = tuned_search(spark, data_dir)
-    return _test_scores(r.model, r.prepared)
+    With a ``model_dir``, a new model is trained and published there every time.
+    """
+    folder = train(spark, data_dir, model_dir) if model_dir else trained(spark, data_dir)
+    return spark.read.parquet(table_path(folder, "test_scores"))
 
 
-def evaluate_severity_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def evaluate_severity_model(spark: SparkSession, data_dir: str,
+                            model_dir: str | None = None) -> DataFrame:
     """Held-out quality of the tuned forest in one row."""
-    scored = train_severity_model(spark, data_dir).persist()
-    s = metrics.curve_summary(scored).withColumn("_k", F.lit(1))
-    # Both sides are single aggregate rows joined on a constant key.
-    acc = scored.agg(metrics.accuracy(scored).alias("accuracy")).withColumn("_k", F.lit(1))
-    return s.join(acc, "_k").select(
-        F.col("rows").alias("test_rows"), "positives", "prevalence", "average_precision",
-        F.col("pr_auc").alias("pr_auc_trapezoid"),
-        (F.try_divide(F.col("pr_auc"), F.col("prevalence")) - 1.0).alias("lift"), "accuracy")
+    return _trained_table(spark, data_dir, model_dir, "test_summary")
 
 
-def score_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_reports(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Scores of every feature row (training and test) with the tuned forest."""
-    r = tuned_search(spark, data_dir)
-    return M.score(r.model, r.prepared).select("report_id", "score", "prediction")
+    return score_model_features(spark, data_dir, model_feature_rows(spark, data_dir), model_dir)
 
 
-def rank_importances(spark: SparkSession, data_dir: str) -> DataFrame:
+def rank_importances(spark: SparkSession, data_dir: str,
+                     model_dir: str | None = None) -> DataFrame:
     """Impurity importance of each input in the tuned forest, largest first."""
-    return M.importances(spark, tuned_search(spark, data_dir).model)
+    return _trained_table(spark, data_dir, model_dir, "importances")
 
 
-def score_model_features(spark: SparkSession, data_dir: str, rows: DataFrame) -> DataFrame:
+def score_model_features(spark: SparkSession, data_dir: str, rows: DataFrame,
+                         model_dir: str | None = None) -> DataFrame:
     """Score model-feature rows (``model_feature_matrix`` columns) with the tuned forest."""
-    inputs = M.model_inputs(rows)
-    assembled = M.assemble(inputs)
-    return M.score(tuned_search(spark, data_dir).model, assembled).select(
+    forest = RandomForestClassificationModel.load(
+        f"{trained(spark, data_dir, model_dir)}/forest")
+    return M.score(forest, M.assemble(M.model_inputs(rows))).select(
         "report_id", "score", "prediction")
 
 
-def score_new_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_new_reports(spark: SparkSession, data_dir: str,
+                      model_dir: str | None = None) -> DataFrame:
     """Score staged reports not yet loaded, for triage of new arrivals."""
-    staged = staged_to_features(spark, data_dir)
-    loaded = read_tables(spark, data_dir, ("reports",))["reports"].select("report_id")
-    new = staged.join(loaded, "report_id", "left_anti")
-    return score_model_features(spark, data_dir, model_feature_matrix(new))
+    new = model_feature_matrix(new_report_features(spark, data_dir))
+    return score_model_features(spark, data_dir, new, model_dir)

@@ -5,13 +5,12 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aetriage.operators import features as feat
 from aetriage.operators import flatten, quality, versions
-from aetriage.plans.ingest_jobs import current_elements, staged
+from aetriage.plans.ingest_jobs import current_elements, current_headers, staged
 from aetriage.session import work_dir
 from aetriage.sources import documents as docs_src
 from aetriage.sources.staging import json_documents
@@ -26,6 +25,7 @@ from aetriage.sources.tables import (
     table_path,
     write_ndjson,
     write_tables as write_table_set,
+    written_once,
 )
 
 
@@ -63,7 +63,7 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def staged_reports_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current staged version of each report as a typed ``reports`` row."""
     return flatten.type_tables({"reports": flatten.flatten_reports(
-        current_elements(spark, data_dir))})["reports"]
+        current_headers(spark, data_dir))})["reports"]
 
 
 def upsert_staged_reports(spark: SparkSession, data_dir: str,
@@ -82,19 +82,28 @@ def refresh_after_merge(spark: SparkSession, data_dir: str,
     """Replace every row of each staged report in all five tables, publish the
     merged set as a new version and count its tables."""
     out_root = out_root or work_dir(spark, "refresh")
-    latest = current_elements(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        merged = versions.merge_tables(read_tables(spark, data_dir), latest)
-        folder = publish_version(spark, merged, out_root)
-    finally:
-        latest.unpersist()
+    # Ten plans read the current elements: parse them once into a written table.
+    latest = written_once(current_elements(spark, data_dir), "current_elements")
+    merged = versions.merge_tables(read_tables(spark, data_dir), latest)
+    folder = publish_version(spark, merged, out_root)
     return row_counts(spark, read_tables(spark, folder))
 
 
 def staged_to_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature rows for the current staged reports, straight from the documents."""
-    tables = flatten.typed_tables(current_elements(spark, data_dir))
-    return feat.feature_matrix(tables)
+    return _element_features(current_elements(spark, data_dir))
+
+
+def new_report_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature rows for the staged reports whose IDs are not loaded yet."""
+    loaded = read_tables(spark, data_dir, ("reports",))["reports"].select(
+        F.col("report_id").alias("safetyreportid"))
+    return _element_features(current_elements(spark, data_dir).join(
+        loaded, "safetyreportid", "left_anti"))
+
+
+def _element_features(current: DataFrame) -> DataFrame:
+    return feat.feature_matrix(flatten.typed_tables(written_once(current, "current_elements")))
 
 
 # ---- resumable ingestion ---------------------------------------------------------------

@@ -17,15 +17,15 @@ import zlib
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aetriage.operators.flatten import flatten_reports, type_tables
 from aetriage.sources.documents import (
     document_elements,
+    elements_of,
     kept_reports,
     parse_documents,
-    raw_elements,
 )
 from aetriage.sources.staging import zip_archives
 
@@ -66,31 +66,43 @@ def archive_members(staged: DataFrame) -> DataFrame:
     return zip_archives(staged).mapInPandas(_expand, MEMBER_SCHEMA)
 
 
-def member_documents(members: DataFrame) -> DataFrame:
-    """Readable members as documents keyed by ``path`` and ``member``."""
-    return members.where(F.col("error").isNull()).select("path", "member", "text")
+_KEYS = ("path", "member", "error")
 
 
-def archive_report_ids(staged: DataFrame) -> DataFrame:
-    """``path, member, safetyreportid, error``: one row per report element of every
-    readable member, and one error row per damaged archive or unparsable member.
+def archive_elements(staged: DataFrame) -> DataFrame:
+    """``document_elements`` of every archive member, with ``member`` and ``error``.
 
     One pass: archive errors ride along with the member rows, so nothing
     decompressed is cached or read twice.
     """
-    keys = ("path", "member", "error")
-    parsed = parse_documents(archive_members(staged), keys)
-    rows = document_elements(parsed, keys)
-    error = (F.when(F.col("error").isNotNull(), F.col("error"))
-             .when(F.col("status") == "corrupt", F.lit("member is not one JSON document")))
+    return document_elements(parse_documents(archive_members(staged), _KEYS), _KEYS)
+
+
+def _problem() -> Column:
+    """Why a member or archive can't be read, or null."""
+    return (F.when(F.col("error").isNotNull(), F.col("error"))
+            .when(F.col("status") == "corrupt", F.lit("member is not one JSON document")))
+
+
+def archive_errors(elements: DataFrame) -> DataFrame:
+    """``path, member, error`` of damaged archives and unparsable members among
+    ``archive_elements``."""
+    return elements.select("path", "member", _problem().alias("error")).where(
+        F.col("error").isNotNull())
+
+
+def archive_report_ids(staged: DataFrame) -> DataFrame:
+    """``path, member, safetyreportid, error``: one row per report element of every
+    readable member, and one error row per damaged archive or unparsable member."""
+    rows = archive_elements(staged)
     return rows.where((F.col("status") != "empty") | F.col("error").isNotNull()).select(
         "path", "member",
-        F.when(error.isNull(), F.col("safetyreportid")).alias("safetyreportid"),
-        error.alias("error"))
+        F.when(_problem().isNull(), F.col("safetyreportid")).alias("safetyreportid"),
+        _problem().alias("error"))
 
 
-def archived_reports(staged: DataFrame) -> DataFrame:
-    """Typed report header rows of every kept element inside staged archives,
+def archived_reports(elements: DataFrame) -> DataFrame:
+    """Typed report header rows of every kept element among ``archive_elements``,
     parsed by the same rules as extracted documents (repeats kept)."""
-    raw = raw_elements(member_documents(archive_members(staged)), ("path", "member"))
-    return type_tables({"reports": flatten_reports(kept_reports(raw))})["reports"]
+    kept = kept_reports(elements_of(elements))
+    return type_tables({"reports": flatten_reports(kept)})["reports"]

@@ -13,11 +13,12 @@ import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
+from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aetriage.schemas import STAGING_TEXT, TABLE_NAMES, TABLES
+from aetriage.session import work_dir
 
 log = logging.getLogger(__name__)
 
@@ -111,28 +112,35 @@ def as_staging_text(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
             for n, df in out.items()}
 
 
+def written_once(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as read back from a new folder in the shared working folder, so that the
+    plans built on it don't compute it again, even after an executor is lost."""
+    path = table_path(work_dir(df.sparkSession, name), name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def write_features(features: DataFrame, folder: str, name: str = "model_features") -> int:
     """Write the feature matrix as ``<folder>/<name>.parquet`` and return its row count.
 
-    The matrix is computed once: counting fills a memory-and-disk cache that the
-    write then reads.  An empty matrix writes nothing and logs a warning.
+    The matrix is computed once, into the shared working folder; its rows are counted
+    and copied from there.  An empty matrix leaves the target as it was and logs a
+    warning.
     """
     target = table_path(folder, name)
-    cached = features.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        n = cached.count()
-        if n == 0:
-            log.warning("feature matrix is empty; nothing written to %s", target)
-            return 0
-        cached.write.mode("overwrite").parquet(target)
-        return n
-    finally:
-        cached.unpersist()
-
-
-def publish_version(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> str:
-    """Write a complete table set into a new version folder under ``root`` and mark
-    it published once every table is written.
+    written = written_once(features, name)
+    n = written.count()
+    if n == 0:
+        log.warning("feature matrix is empty; nothing written to %s", target)
+        return 0
+    written.write.mode("overwrite").parquet(target)
+    return n
+
+
+def publish_version(spark: SparkSession, tables: dict[str, DataFrame], root: str,
+                    models: dict[str, MLWritable] | None = None) -> str:
+    """Write a complete table set, and ``models`` beside it, into a new version folder
+    under ``root`` and mark it published once everything is written.
 
     Version folders are named by creation time, and readers of
     ``current_version`` take the newest published one, so they see either the
@@ -141,6 +149,8 @@ def publish_version(spark: SparkSession, tables: dict[str, DataFrame], root: str
     version = f"v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     folder = f"{root.rstrip('/')}/{version}"
     write_tables(tables, folder)
+    for name, model in (models or {}).items():
+        model.save(f"{folder}/{name}")
     fs, _ = _hadoop_fs(spark, folder)
     marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/_PUBLISHED")
     fs.create(marker, False).close()

@@ -177,7 +177,7 @@ def _zip(members: dict[str, str]) -> bytes:
 def test_archives_match_extracted_documents(spark):
     from datetime import datetime
 
-    from aetriage.sources.archives import archive_report_ids, archived_reports
+    from aetriage.sources.archives import archive_elements, archive_report_ids, archived_reports
     good = _zip({"a.json": json.dumps(_DOC)})
     rows = [
         ("file:/raw/2023q1/a.json.zip", good),
@@ -196,7 +196,7 @@ def test_archives_match_extracted_documents(spark):
     errors = {(r.path.split("/")[-1], r.member) for r in ids if r.error is not None}
     assert ("cut.json.zip", None) in errors and ("junk.zip", None) in errors
     assert ("bad.json.zip", "x.json") in errors and ("bad.json.zip", "e.json") not in errors
-    zipped = rows_of(archived_reports(staged))
+    zipped = rows_of(archived_reports(archive_elements(staged)))
     extracted = rows_of(flatten.type_tables({"reports": flatten.flatten_reports(
         docs_src.kept_reports(docs_src.raw_reports(_staged(
             spark, {"file:/raw/2023q1/a.json": json.dumps(_DOC)}))))})["reports"])
@@ -320,3 +320,16 @@ def test_stream_reads_a_listing_of_part_files(spark, sf001, scratch):
     staged.repartition(3).write.parquet(f"{scratch}/staged_files.parquet")
     assert rows_of(stream_jobs.stream_ingest_staged_files(spark, scratch)) == rows_of(
         J.ingest_staged_reports(spark, sf001))
+
+
+def test_damaged_archives_are_reported_beside_the_reports(spark, scratch):
+    good = _zip({"a.json": json.dumps(_DOC)})
+    spark.createDataFrame(
+        [("file:/raw/2023q1/a.json.zip", None, len(good), good),
+         ("file:/raw/2023q1/cut.json.zip", None, 9, good[:9])],  # made-up damage
+        "path string, modification_time timestamp, length long, content binary"
+    ).write.parquet(f"{scratch}/in/staged_files.parquet")
+    reports = J.ingest_archived_reports(spark, f"{scratch}/in", f"{scratch}/out")
+    errors = spark.read.parquet(f"{scratch}/out/archive_errors.parquet").collect()
+    assert reports.count() == 5
+    assert [r.path for r in errors] == ["file:/raw/2023q1/cut.json.zip"] and errors[0].error

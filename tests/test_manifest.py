@@ -40,3 +40,9 @@ def test_partition_selection_edges(spark):
     assert states == {"2016q1/part-1.json": "extracted", "2025q2/part-1.json": "archived"}
     todo = [r.relative_path for r in mf.plan_pending_downloads(man, staged).collect()]
     assert todo == ["2025q2/part-1.json"]
+
+
+def test_selection_reports_its_size(spark, sf001, caplog):
+    with caplog.at_level("INFO"):
+        selected = M.select_manifest_partitions(spark, sf001).count()
+    assert f"{selected} partitions selected" in caplog.text

@@ -120,3 +120,57 @@ def test_split_quotas_on_feature_rows(spark, sf001):
     assert got == {k: v for k, v in quotas.items() if v}
     assert sum(got.values()) == math.ceil(0.2 * sum(counts.values()))
     assert split.select("report_id").distinct().count() == split.count()
+
+
+def test_saved_model_scores_without_training(spark, sf0001, scratch, monkeypatch):
+    from aetriage.plans import model_jobs as J
+    folder = J.train(spark, sf0001, scratch, n_iter=2, grid=SMALL_GRID, parallelism=2)
+    monkeypatch.setattr(M, "fit", None)  # nothing may be trained from here on
+    rows = {r.report_id for r in feature_jobs.feature_rows(spark, sf0001).collect()}
+    scores = J.score_reports(spark, sf0001, scratch).collect()
+    assert {r.report_id for r in scores} == rows and len(scores) == len(rows)
+    assert all(0 <= r.score <= 1 and r.prediction == (r.score > 0.5) for r in scores)
+    every = {r.report_id: r.score for r in scores}
+    test = spark.read.parquet(f"{folder}/test_scores.parquet").collect()
+    assert len(test) == -(-len(rows) // 5)
+    assert all(every[r.report_id] == pytest.approx(r.score) for r in test)
+
+    summary = J.evaluate_severity_model(spark, sf0001, scratch).first()
+    assert summary.test_rows == len(test) and summary.positives == sum(r.label for r in test)
+    assert summary.average_precision > summary.prevalence
+    report = {r.row_name: r for r in
+              spark.read.parquet(f"{folder}/classification_report.parquet").collect()}
+    assert report["1"].support == summary.positives
+    assert report["accuracy"].f1 == pytest.approx(summary.accuracy)
+    curve = spark.read.parquet(f"{folder}/pr_curve.parquet").collect()
+    assert max(r.recall for r in curve) == 1 and len(curve) == len({r.score for r in test}) + 1
+
+    folds = J.cv_fold_scores(spark, sf0001, scratch).collect()
+    ranking = J.random_search(spark, sf0001, scratch).orderBy("rank").collect()
+    means = [sum(f.average_precision for f in folds if f.num_trees == r.num_trees) / 3
+             for r in ranking]
+    assert len(folds) == 6 and [r.mean_ap for r in ranking] == pytest.approx(means)
+    assert means == sorted(means, reverse=True)
+    assert [r.rank for r in J.rank_importances(spark, sf0001, scratch).orderBy("rank").collect()
+            ] == list(range(1, 8))
+    loaded = {r.report_id for r in spark.read.parquet(f"{sf0001}/reports.parquet").collect()}
+    new = J.score_new_reports(spark, sf0001, scratch).collect()
+    assert new and not loaded & {r.report_id for r in new}
+
+
+def test_changed_tables_need_a_new_model(spark, scratch):
+    from aetriage.plans import model_jobs as J
+    for name in feature_jobs.FEATURE_INPUTS:
+        spark.range(3).write.parquet(f"{scratch}/{name}.parquet")
+    before = J.tables_state(spark, scratch)
+    assert J.tables_state(spark, scratch) == before
+    spark.range(1).write.mode("append").parquet(f"{scratch}/drugs.parquet")
+    assert J.tables_state(spark, scratch) != before
+
+
+def test_settings_with_the_same_inputs_share_their_fits(spark, monkeypatch):
+    fits = []
+    monkeypatch.setattr(M, "_fold_ap", lambda train, setting, fold, seed:
+                        fits.append(setting) or (setting, fold, 10, 0.5))
+    settings = [M.Setting(100, 20, 5, "sqrt"), M.Setting(100, 20, 5, "log2")]
+    assert M.cross_validate(spark.range(1), settings).count() == 6 and len(fits) == 3

@@ -54,3 +54,8 @@ def test_feature_scans_read_only_needed_columns(spark, sf001, no_broadcast):
 def test_document_jobs_stay_in_the_jvm(spark, sf001, job):
     plan = _plan(job(spark, sf001))
     assert "EvalPython" not in plan and "PythonUDF" not in plan
+
+
+def test_versions_shuffle_only_their_order(spark, sf001, no_broadcast):
+    plan = _plan(ingest_jobs.latest_report_versions(spark, sf001))
+    assert "Exchange" in plan and "drugs" not in plan and "reactions" not in plan
