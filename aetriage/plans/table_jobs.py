@@ -3,7 +3,8 @@ reports into them."""
 
 from __future__ import annotations
 
-import uuid
+import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,6 @@ from aetriage.sources.staging import json_documents
 from aetriage.sources.tables import (
     as_staging_text,
     current_version,
-    path_exists,
     publish_version,
     read_ndjson,
     read_tables,
@@ -111,71 +111,124 @@ def _element_features(current: DataFrame) -> DataFrame:
 _FILE = ("path", "modification_time", "length")
 
 
+def committed_files(spark: SparkSession, state_root: str) -> DataFrame:
+    """Ingested files: path, time, size, whether they were corrupt, and their run."""
+    folder = current_version(spark, state_root)
+    if folder is None:
+        return spark.createDataFrame([], "path string, modification_time timestamp, "
+                                         "length long, corrupt boolean, run long")
+    return spark.read.parquet(table_path(folder, "committed"))
+
+
+def _run_folder(state_root: str, run: int) -> str:
+    return f"{state_root.rstrip('/')}/runs/{run}"
+
+
+def _of_runs(files: DataFrame, state_root: str, name: str,
+             none: Callable[[], DataFrame]) -> DataFrame:
+    """Table ``name`` of the runs that read ``files``; ``none()`` if there are no runs."""
+    paths = [table_path(_run_folder(state_root, r.run), name)
+             for r in files.select("run").distinct().collect()]
+    return files.sparkSession.read.parquet(*paths) if paths else none()
+
+
+def elements_of_state(spark: SparkSession, state_root: str) -> DataFrame:
+    """``document_elements`` of all committed runs."""
+    return _of_runs(committed_files(spark, state_root), state_root, "elements",
+                    lambda: _no_elements(spark))
+
+
+def _no_elements(spark: SparkSession) -> DataFrame:
+    return docs_src.document_elements(docs_src.parse_documents(
+        spark.createDataFrame([], "path string, text string")))
+
+
+def _current(doc_elements: DataFrame) -> DataFrame:
+    return versions.latest_elements(docs_src.kept_reports(docs_src.elements_of(doc_elements))
+                                    ).drop("version", "n_elements")
+
+
 def ingest_increment(staged_files: DataFrame, state_root: str,
-                     derived: tuple[str, ...] = ()) -> str:
-    """One resumable ingestion run over the files not yet committed.
-
-    State under ``state_root`` is a published version holding ``committed`` (path, time
-    and size of ingested files, and whether they were corrupt), ``current_elements`` (the current element per report) and
-    ``quarantine`` (elements and files set aside, with the reason).
-    A run reads only uncommitted files, merges their elements into the current
-    ones by (version, path, position), and publishes both tables together, so a
-    stop at any point leaves the last complete state.  Returns the new version.
-
-    ``derived`` names per-report tables kept current in the same version:
-    ``features`` (feature rows of current elements).  Only reports touched by
-    this run are recomputed; rows of other reports are carried over.
+                     derived: tuple[str, ...] = ()) -> int:
+    """One resumable ingestion run over the files not yet committed; returns its number.
+
+    A run reads only those files and writes their elements to a folder of its own.  Then it
+    publishes the list of committed files, which is all that it rewrites.  Readers take
+    the folders that this list names, so a stop at any point leaves the last complete
+    state.  They pick the current element of each report by (version, path, position).
+
+    With ``features`` in ``derived``, a run also writes the feature rows of the reports that
+    it touched.  All runs of a state must agree on ``derived``.
     """
     spark = staged_files.sparkSession
-    prev = current_version(spark, state_root)
-    listing = staged_files.select(*_FILE).where(F.col("path").endswith(".json"))
-    if prev is not None:
-        committed = spark.read.parquet(table_path(prev, "committed"))
-        # A file that was corrupt is read again once its time or size has changed.
-        listing = listing.join(committed.where("not corrupt").select("path"), "path", "left_anti"
-                               ).join(committed.select(*_FILE), list(_FILE), "left_anti")
-    else:
-        committed = spark.createDataFrame(
-            [], "path string, modification_time timestamp, length long, corrupt boolean")
+    committed = committed_files(spark, state_root)
+    # A file that was corrupt is read again once its time or size has changed.
+    listing = staged_files.select(*_FILE).where(F.col("path").endswith(".json")).join(
+        committed.where("not corrupt").select("path"), "path", "left_anti").join(
+        committed.select(*_FILE), list(_FILE), "left_anti")
     # Contents are joined only with the paths still to do.
     todo = staged_files.join(listing.select("path"), "path", "left_semi")
-    # Parse this run's files once into a written table; the rest reads that copy.
-    batch = f"{state_root.rstrip('/')}/_batches/{uuid.uuid4().hex}"
-    docs_src.document_elements(docs_src.parse_documents(json_documents(todo))).write.parquet(batch)
-    doc_elements = spark.read.parquet(batch)
-    raw = docs_src.elements_of(doc_elements)
-    new = versions.latest_elements(docs_src.kept_reports(raw)).drop("version", "n_elements")
-    status = docs_src.status_from_elements(doc_elements)
-    quarantined = quality.quarantine(raw, status)
-    if prev is not None:
-        old = spark.read.parquet(table_path(prev, "current_elements"))
-        merged = versions.merge_current(old, new)
-        if path_exists(spark, table_path(prev, "quarantine")):
-            quarantined = spark.read.parquet(table_path(prev, "quarantine")).join(
-                status.select("path"), "path", "left_anti").unionByName(quarantined)
-    else:
-        merged = new
-    read = listing.join(status.select("path", (F.col("status") == "corrupt").alias("corrupt")),
-                        "path")
-    now_committed = committed.join(read.select("path"), "path", "left_anti").unionByName(read)
-    state = {"committed": now_committed, "current_elements": merged,
-             "quarantine": quarantined}
-    touched = new.select(F.col("safetyreportid").alias("report_id"))
+    run = time.time_ns()
+    folder = _run_folder(state_root, run)
+    docs_src.document_elements(docs_src.parse_documents(json_documents(todo))).write.parquet(
+        table_path(folder, "elements"))
+    own = spark.read.parquet(table_path(folder, "elements"))
     if "features" in derived:
-        fresh = feat.feature_matrix(flatten.typed_tables(
-            merged.join(new.select("safetyreportid"), "safetyreportid", "left_semi")))
-        if prev is not None and path_exists(spark, table_path(prev, "features")):
-            old = spark.read.parquet(table_path(prev, "features"))
-            fresh = old.join(touched, "report_id", "left_anti").unionByName(fresh)
-        state["features"] = fresh
-    return publish_version(spark, state, state_root)
+        _touched_features(own, elements_of_state(spark, state_root), run).write.parquet(
+            table_path(folder, "features"))
+    read = listing.join(docs_src.status_from_elements(own).select(
+        "path", (F.col("status") == "corrupt").alias("corrupt")), "path").withColumn(
+        "run", F.lit(run))
+    publish_version(spark, {"committed": committed.join(
+        read.select("path"), "path", "left_anti").unionByName(read)}, state_root)
+    return run
+
+
+def _touched_features(own: DataFrame, earlier: DataFrame, run: int) -> DataFrame:
+    """``report_id, run, features`` of every report among a run's own elements.
+
+    ``features`` is null where the current version of a report has no feature row, which
+    hides the row of an earlier version.
+    """
+    touched = docs_src.kept_reports(docs_src.elements_of(own)).select("safetyreportid").distinct()
+    current = _current(earlier.unionByName(own).join(touched, "safetyreportid", "left_semi"))
+    rows = _element_features(current)
+    return touched.select(F.col("safetyreportid").alias("report_id"), F.lit(run).alias("run")).join(
+        rows.select("report_id", F.struct(*rows.columns).alias("features")), "report_id", "left")
+
+
+def touched_features(spark: SparkSession, state_root: str,
+                     files: DataFrame | None = None) -> DataFrame:
+    """``report_id, run, features``: the newest entry of every report touched by the runs
+    that read ``files`` (given by ``path``; default: all)."""
+    committed = committed_files(spark, state_root)
+    if files is not None:
+        committed = committed.join(files.select("path"), "path", "left_semi")
+    rows = _of_runs(committed, state_root, "features", lambda: _touched_features(
+        _no_elements(spark), _no_elements(spark), 0))
+    return rows.groupBy("report_id").agg(F.max("run").alias("run"),
+                                         F.max_by("features", "run").alias("features"))
+
+
+def features_of_state(spark: SparkSession, state_root: str) -> DataFrame:
+    """Feature rows of the current version of every ingested report."""
+    return touched_features(spark, state_root).where("features is not null").select("features.*")
+
+
+def quarantine_of_state(spark: SparkSession, state_root: str) -> DataFrame:
+    """Elements and files set aside by all runs, with the reason."""
+    elements = elements_of_state(spark, state_root)
+    # A file that has been completed since it was found corrupt has two states.
+    latest = committed_files(spark, state_root).select("path", "corrupt").distinct()
+    status = docs_src.status_from_elements(elements).join(latest, "path").where(
+        (F.col("status") == "corrupt") == F.col("corrupt")).drop("corrupt")
+    return quality.quarantine(docs_src.elements_of(elements), status)
 
 
 def tables_of_state(spark: SparkSession, state_root: str) -> dict[str, DataFrame]:
     """The five tables of the last published ingestion state."""
-    folder = current_version(spark, state_root)
-    current = spark.read.parquet(table_path(folder, "current_elements"))
-    return flatten.typed_tables(current)
+    return flatten.typed_tables(written_once(
+        _current(elements_of_state(spark, state_root)), "current_elements"))
 
 
 def incremental_ingest_restart(spark: SparkSession, data_dir: str,

@@ -45,9 +45,7 @@ def test_full_ingest_and_resume_agree(spark, sf001, scratch):
     want = sql_rows(sf001, Q.INGEST_STAGED_REPORTS_SQL)
     assert rows_of(J.ingest_staged_reports(spark, sf001, scratch + "/full")) == want
     assert rows_of(T.incremental_ingest_restart(spark, sf001, scratch + "/inc")) == want
-    from aetriage.sources.tables import current_version
-    state = current_version(spark, scratch + "/inc")
-    quarantined = spark.read.parquet(state + "/quarantine.parquet")
+    quarantined = T.quarantine_of_state(spark, scratch + "/inc")
     assert rows_of(quarantined.select("path", "safetyreportid", "reason")) == \
         sql_rows(sf001, Q.QUARANTINE_SQL)
     # Rerunning the full ingestion gives identical tables.
@@ -203,7 +201,7 @@ def test_archives_match_extracted_documents(spark):
     assert zipped == extracted and len(zipped) == 5
 
 
-def test_merge_current_equals_full_recompute(spark):
+def test_later_runs_supersede_reports(spark, scratch):
     # Invented documents: r1 gets a later version, r2 a repeat, r5 is new.
     first = _staged(spark, {"file:/raw/2023q1/a.json": json.dumps(_DOC)})
     second_doc = {"results": [
@@ -216,10 +214,13 @@ def test_merge_current_equals_full_recompute(spark):
         return versions.latest_elements(docs_src.kept_reports(docs_src.raw_reports(staged))) \
             .drop("version", "n_elements")
 
-    merged = versions.merge_current(current(first), current(second))
-    full = current(first.unionByName(second))
-    cols = ["safetyreportid", "path", "pos", "receivedate", "patientsex"]
-    assert rows_of(merged.select(*cols)) == rows_of(full.select(*cols))
+    runs = [T.ingest_increment(s, scratch, ("features",)) for s in (first, second, first)]
+    sizes = [spark.read.parquet(f"{scratch}/runs/{run}/elements.parquet").count() for run in runs]
+    assert sizes == [docs_src.raw_reports(first).count(), 3, 0]  # each run has its own files' only
+    full = flatten.typed_tables(current(first.unionByName(second)))
+    merged = T.tables_of_state(spark, scratch)
+    assert all(rows_of(merged[name]) == rows_of(full[name]) for name in full)
+    assert rows_of(T.features_of_state(spark, scratch)) == rows_of(feat.feature_matrix(full))
 
 
 def test_ndjson_round_trip_restores_rows(spark, sf001, scratch):

@@ -174,3 +174,34 @@ def test_settings_with_the_same_inputs_share_their_fits(spark, monkeypatch):
                         fits.append(setting) or (setting, fold, 10, 0.5))
     settings = [M.Setting(100, 20, 5, "sqrt"), M.Setting(100, 20, 5, "log2")]
     assert M.cross_validate(spark.range(1), settings).count() == 6 and len(fits) == 3
+
+
+def test_features_and_scores_follow_superseded_reports(spark, scratch):
+    import json
+
+    from aetriage.streaming.staged_stream import feature_stream, score_stream
+    # Invented reports: the second file changes r1's age and takes r2's away.
+    ages = [{"r1": ("1", "40"), "r2": ("1", "50")}, {"r1": ("2", "60"), "r2": ("2", None)}]
+    for k, reports in enumerate(ages):
+        text = json.dumps({"results": [
+            {"safetyreportid": i, "safetyreportversion": version,
+             "patient": {"patientsex": "1", "patientonsetage": age}}
+            for i, (version, age) in reports.items()]})
+        spark.createDataFrame(
+            [(f"file:/raw/{k}.json", None, len(text), text.encode())],
+            "path string, modification_time timestamp, length bigint, content binary"
+        ).coalesce(1).write.parquet(f"{scratch}/landing/{k}")
+
+    def stream():
+        return read_staged_stream(spark, f"{scratch}/landing", "parquet",
+                                  max_files_per_trigger=1, recursive=True)
+
+    def by_age(rows):
+        return rows.select("report_id", (F.col("patient_age") / 100.0).alias("score"),
+                           F.lit(0).alias("prediction"))
+
+    rows = feature_stream(stream(), f"{scratch}/a", f"{scratch}/a-progress").collect()
+    assert [(r.report_id, r.patient_age) for r in rows] == [("r1", 60.0)]
+    scores = score_stream(stream(), f"{scratch}/b", f"{scratch}/b-progress", f"{scratch}/scores",
+                          by_age).collect()
+    assert [tuple(r) for r in scores] == [("r1", 0.6, 0)]
