@@ -1,8 +1,9 @@
 """WARC archives of web pages: writing with revisit records, and a salvage reader.
 
 Archives are written by Spark's text writer, so they land in any file system Spark
-knows and a repeated task leaves no half-written file.  Equal payloads are stored once;
-the other records refer to that one.
+knows and a repeated task leaves no half-written file.  Every record is a gzip member of
+its own, so damage costs no more than the records it touches.  Equal payloads are stored
+once; the other records refer to that one.
 
 The reader checks every record: version line, header, declared length, closing line
 ends and block digest.  Where a check fails, it looks for the next version line (or
@@ -21,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aetriage.llm.texts import with_columns
 from aetriage.session import work_dir
 
 RECORD_SCHEMA = ("file string, member long, offset long, length long, problem string, "
@@ -39,6 +41,21 @@ def _header(*fields: tuple[str, Column]) -> Column:
                     F.lit("\r\n"))
 
 
+def _gzip(data: bytes) -> bytes:
+    packer = zlib.compressobj(wbits=31)
+    return packer.compress(data) + packer.flush()
+
+
+def _compressed(batch: pa.RecordBatch) -> list[pa.Array]:
+    """Every record as a gzip member without its last byte, a zero that the writer adds.
+
+    A member ends with the high byte of its size, which is zero below 16 MB.  A larger
+    record is followed by an empty member, which ends with a zero as well.
+    """
+    members = (_gzip(value.as_buffer()) for value in batch.column(0))
+    return [pa.array([(m if m[-1] == 0 else m + _gzip(b""))[:-1] for m in members], pa.binary())]
+
+
 def write_archives(spark: SparkSession, pages: DataFrame, folder: str,
                    date: str = "1970-01-01T00:00:00Z", least_shared: int = 1000,
                    records_per_file: int = 2000) -> None:
@@ -84,9 +101,11 @@ def write_archives(spark: SparkSession, pages: DataFrame, folder: str,
                                                "identical-payload-digest")),
                 ("Content-Type", F.lit("application/http;msgtype=response")),
                 ("Content-Length", F.octet_length("block"))),
-        "block", F.lit("\r\n\r"))  # the writer ends every value with \n
-    rows.withColumn("block", block).select(record.alias("value")).write.option(
-        "compression", "gzip").option("maxRecordsPerFile", records_per_file).text(folder)
+        "block", F.lit("\r\n\r\n"))
+    with_columns(rows.withColumn("block", block).select(record.alias("record")), "record",
+                 "member binary", _compressed, keep=[]).select(
+        F.col("member").cast("string")).write.option("compression", "none").option(
+        "lineSep", "\0").option("maxRecordsPerFile", records_per_file).text(folder)
 
 
 def _members(data: bytes) -> Iterator[tuple[int, bytes, str | None, int]]:

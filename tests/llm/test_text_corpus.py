@@ -210,6 +210,25 @@ def test_archives_store_equal_pages_once(spark, scratch):
     assert bytes(rows["<urn:page:2>"].payload).decode() == big
 
 
+def test_damage_costs_only_the_pages_it_touches(spark, scratch):
+    rng = random.Random(8)
+    pages = [(k, f"http://a/{k}", _prose(rng, 300)) for k in range(200)]
+    pages[90] = (90, "http://a/90", "x" * (17 << 20))
+    folder = f"{scratch}/warc"
+    warc.write_archives(spark, spark.createDataFrame(
+        pages, "page_id long, url string, html string").coalesce(1), folder)
+    path, = (os.path.join(folder, f) for f in os.listdir(folder) if f.startswith("part-"))
+    with open(path, "rb") as f:
+        data = f.read()
+    assert gzip.decompress(data).count(b"WARC/1.1\r\n") == 200
+    at = len(data) // 10
+    damaged = data[:at] + bytes(4096) + data[at + 4096:]  # corrupted for the test
+    for content, least in ((data, 200), (damaged, 190)):
+        found = [r for r in warc.salvage(content) if r[3] is None]
+        assert len(found) >= least
+        assert all(r[10].decode() == pages[int(r[4][10:-1])][2] for r in found)
+
+
 def _record(name, body):
     return (f"WARC/1.1\r\nWARC-Record-ID: <{name}>\r\nContent-Length: {len(body)}\r\n\r\n"
             f"{body}\r\n\r\n").encode()
