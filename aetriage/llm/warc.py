@@ -31,7 +31,7 @@ RECORD_SCHEMA = ("file string, member long, offset long, length long, problem st
 
 _MEMBER = b"\x1f\x8b\x08"
 _VERSION = re.compile(rb"WARC/1\.[01]\r\n")
-_LONGEST_HEADER = 1 << 16
+_HEADER_END = re.compile(rb"\r\n(?:\r\n|(?=WARC/1\.[01]\r\n))")
 
 
 def _header(*fields: tuple[str, Column]) -> Column:
@@ -159,9 +159,10 @@ def _record_at(data: bytes, at: int) -> tuple[dict[str, str], bytes, int] | str:
     """Header fields, block and end of the record that starts here, or what is wrong."""
     if not _VERSION.match(data, at):
         return "no version line"
-    head = data.find(b"\r\n\r\n", at, at + _LONGEST_HEADER)
-    if head < 0:
+    found = _HEADER_END.search(data, at)
+    if not found or found.end() - found.start() < 4:
         return "header without end"
+    head = found.start()
     fields = _fields(data[at:head])
     if not fields.get("content-length", "").isdecimal():
         return "no content length"

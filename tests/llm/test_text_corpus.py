@@ -210,6 +210,19 @@ def test_archives_store_equal_pages_once(spark, scratch):
     assert bytes(rows["<urn:page:2>"].payload).decode() == big
 
 
+def test_long_addresses_come_back(spark, scratch):
+    url = "http://a/" + "b" * 70_000 + "/WARC/1.1"
+    warc.write_archives(spark, spark.createDataFrame(
+        [(1, url, "x"), (2, "http://a/", "y")], "page_id long, url string, html string"),
+        f"{scratch}/warc")
+    rows = warc.read_archives(spark, f"{scratch}/warc").collect()
+    assert sorted((r.record_id, r.target_uri) for r in rows) == [
+        ("<urn:page:1>", url), ("<urn:page:2>", "http://a/")]
+    cut = b"WARC/1.1\r\nWARC-Type: response\r\n"  # cut short for the test
+    assert [r[3:5] for r in warc.salvage(cut + _record("a", "x"))] == [
+        ("header without end", None), (None, "<a>")]
+
+
 def test_damage_costs_only_the_pages_it_touches(spark, scratch):
     rng = random.Random(8)
     pages = [(k, f"http://a/{k}", _prose(rng, 300)) for k in range(200)]
