@@ -1,8 +1,9 @@
 """The n best segmentations of whole texts into SentencePiece pieces, and decoding.
 
 A text's lattice has an edge for every piece that matches somewhere; a path's score is
-the sum of its pieces' scores.  No piece continues beyond a space, so the lattice is a
-chain of small ones, one per word, and most words come up again and again.
+the sum of its pieces' scores.  Pieces hold spaces only at their beginning, so the
+lattice is a chain of small ones, one per word with all the spaces before it, and most
+words come up again and again.
 
 A forward Viterbi pass over all new words at once gives the best path and how far the
 second one lies behind.  The n best paths of a text can only leave the best one in the
@@ -15,6 +16,7 @@ from __future__ import annotations
 
 import heapq
 import os
+import re
 from collections.abc import Iterator
 from zlib import crc32
 
@@ -31,6 +33,8 @@ from aetriage.llm.tokens import PartTable
 SPACE = "▁"
 SCHEMA = "doc_id long, rank int, score double, n_pieces long, ids_crc32 long, restored boolean"
 _FAR = -1e18
+_CUT = re.compile(f"(?<=[^ {SPACE}]) ")
+_INNER_SPACE = re.compile(f"[^{SPACE}]{SPACE}")
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -44,15 +48,17 @@ class Segmenter(PartTable):
     """Best and next best segmentations by the piece scores of a model.
 
     Characters without a piece become byte pieces, at a score below every other piece.
-    Pieces of several spaces are left out, as are control pieces.
+    Control pieces are left out.  With a model that has pieces across words, each text is
+    one lattice.
     """
 
     def __init__(self, content: bytes):
         model = SentencePieceProcessor(model_proto=content)
         usable = [k for k in range(model.get_piece_size())
                   if not (model.is_byte(k) or model.is_control(k) or model.is_unknown(k)
-                          or model.is_unused(k) or SPACE in model.id_to_piece(k)[1:])]
+                          or model.is_unused(k))]
         self.pieces = {model.id_to_piece(k): (model.get_score(k), k) for k in usable}
+        self._across = any(map(_INNER_SPACE.search, self.pieces))
         self.byte_ids = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.fallback = min(score for score, _ in self.pieces.values()) - 10.0
         self._bytes = {k: piece.replace(SPACE, " ").encode()
@@ -98,8 +104,16 @@ class Segmenter(PartTable):
         self._best = np.zeros(0)
         self._behind = np.zeros(0)
 
+    def split(self, text: str) -> list[str]:
+        """Words without the space before them; further spaces stay with the word."""
+        if self._across:
+            return [text]
+        if "  " in text or SPACE in text or text.startswith(" "):
+            return _CUT.split(text)
+        return text.split(" ")
+
     def encode_parts(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        words = [SPACE + p for p in parts]
+        words = [SPACE + p.replace(" ", SPACE) for p in parts]
         lengths = np.array([len(w) for w in words])
         order = np.argsort(-lengths, kind="stable")  # so that those still open come first
         ends = np.cumsum(lengths)
@@ -187,7 +201,7 @@ class Segmenter(PartTable):
                 found.append((behind, ids))
                 continue
             for start, score, own in edges[end]:
-                number += 1
+                number -= 1  # of equal paths, the one begun last is finished first
                 heapq.heappush(heap, (-(behind + score + ahead[start]), number, start,
                                       behind + score, own + ids))
         return found
@@ -205,12 +219,12 @@ class Segmenter(PartTable):
         if len(at) >= n:
             near = np.sort(np.argsort(behind, kind="stable")[:n - 1])
         sizes = self._ends[at + 1] - self._ends[at]
-        places, words = np.cumsum(sizes) - sizes, text.split(" ")
+        places, words = np.cumsum(sizes) - sizes, self.split(text)
         ways: list[tuple[float, tuple]] = [(0.0, ())]
         for k in near.tolist():
             if behind[k] < -_FAR / 2:
                 own = tuple(ids[places[k]:places[k] + sizes[k]].tolist())
-                paths = self.word_paths(SPACE + words[k], n)
+                paths = self.word_paths(SPACE + words[k].replace(" ", SPACE), n)
                 other = [(score - paths[0][0], ((k, path),)) for score, path in paths
                          if path != own]
                 ways = heapq.nlargest(n, (

@@ -15,6 +15,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
 from aetriage.llm import (language, near_duplicates, packing, page_text, quality, segmentation,
                           token_totals, tokens, toxicity, vector_search, warc)
@@ -146,24 +147,31 @@ def test_totals_follow_changes(spark, scratch, word_tokenizer):
 
 
 def test_best_segmentations_equal_all_paths():
-    model = segmentation.Segmenter(segmentation.model_file("piece_bpe_32k.model"))
+    content = segmentation.model_file("piece_bpe_32k.model")
+    model, full = segmentation.Segmenter(content), SentencePieceProcessor(model_proto=content)
+    pieces = {full.id_to_piece(k): (full.get_score(k), k) for k in range(full.get_piece_size())
+              if not (full.is_byte(k) or full.is_control(k) or full.is_unknown(k))}
 
     def paths(word, start=0, score=0.0, ids=()):
         if start == len(word):
             yield score, ids
         for stop in range(start + 1, len(word) + 1):
-            piece = model.pieces.get(word[start:stop])
+            piece = pieces.get(word[start:stop])
             if piece:
                 yield from paths(word, stop, score + piece[0], ids + (piece[1],))
             elif stop == start + 1:
                 yield from paths(word, stop, score + model.fallback,
                                  ids + tuple(model._as_bytes(ord(word[start]))))
-    texts = ["hello", "the cat", "x\ny", "é梦q", "a  b", "\x00z", "😀a", "zzzz zz"]
+    texts = ["hello", "the cat", "x\ny", "é梦q", "a  b", "\x00z", "😀a", "zzzz zz",
+             "a    b", "  a", "a   ", "   ", "if x:\n    y", "a \n  b"]
     for text, found in zip(texts, model.segment(texts, 4)):
         every = sorted(paths("▁" + text.replace(" ", "▁")), reverse=True)
         assert [s for s, _ in found] == pytest.approx([s for s, _ in every[:4]])
         assert len({tuple(i) for _, i in found}) == len(found)
         assert all(model.decode(ids) == text for _, ids in found)
+    wide = "a" + " " * 3000 + "b"
+    found, = model.segment([wide], 4)
+    assert len(found) == 4 and all(model.decode(ids) == wide for _, ids in found)
 
 
 def test_quality_of_odd_texts(spark):
