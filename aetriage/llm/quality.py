@@ -8,6 +8,7 @@ rejected when a large part of it is repetitive while the whole still looks norma
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -35,15 +36,16 @@ class Bands:
     """Allowed ratios of raw to compressed bytes.
 
     ``whole`` holds (bytes from which it applies, least, most) in ascending order;
-    ``chunk`` the same two limits for every full chunk of ``chunk_bytes``.  A text
-    stays while at most ``odd_share`` of its chunks break theirs.
+    ``chunk`` the same two limits for every chunk of ``chunk_bytes``.  A text stays while
+    at most ``odd_share`` of it lies in chunks that break theirs.  The least ratios lie
+    between those of prose and of random letters and digits of the same length.
     """
 
     whole: tuple[tuple[int, float, float], ...] = (
-        (0, 0.0, 2.5), (64, 0.8, 2.6), (256, 1.1, 3.0), (1024, 1.3, 3.5), (4096, 1.4, 4.0),
-        (16384, 1.5, 5.0), (65536, 1.5, 6.5))
+        (0, 0.0, 2.5), (64, 0.8, 2.6), (256, 1.2, 3.0), (512, 1.33, 3.0), (1024, 1.45, 3.5),
+        (2048, 1.55, 3.5), (4096, 1.6, 4.0), (16384, 1.6, 5.0), (65536, 1.6, 6.5))
     chunk_bytes: int = 4096
-    chunk: tuple[float, float] = (1.3, 4.0)
+    chunk: tuple[float, float] = (1.6, 4.0)
     odd_share: float = 0.25
     level: int = 3
 
@@ -69,6 +71,21 @@ def _repeated_lines(text: bytes) -> int:
     return len(lines) - len(set(lines))
 
 
+def _odd_share(text: bytes, bands: Bands, pack: Callable[[bytes], bytes]) -> float:
+    """Share of a text in chunks outside their limits; a shorter text has no chunks.
+
+    What remains after the last full chunk is judged by the last ``chunk_bytes`` of the text.
+    """
+    size, odd = bands.chunk_bytes, 0
+    if len(text) < size:
+        return 0.0
+    for start in range(0, len(text), size):
+        stop = min(start + size, len(text))
+        if not bands.chunk[0] <= size / len(pack(text[stop - size:stop])) <= bands.chunk[1]:
+            odd += stop - start
+    return odd / len(text)
+
+
 def judge_quality(docs: DataFrame, bands: Bands = Bands(), keep: list[str] | None = None
                   ) -> DataFrame:
     """Add word and repetition counts, compression figures and the verdict ``kept``.
@@ -99,11 +116,7 @@ def judge_quality(docs: DataFrame, bands: Bands = Bands(), keep: list[str] | Non
             text = raw[start:stop].tobytes()
             lines.append(_repeated_lines(text))
             ratio.append(len(text) / len(pack(text)) if text else 0.0)
-            size = bands.chunk_bytes
-            chunks = [size / len(pack(text[k:k + size]))
-                      for k in range(0, len(text) - size + 1, size)]
-            odd.append(sum(not bands.chunk[0] <= r <= bands.chunk[1] for r in chunks)
-                       / max(len(chunks), 1))
+            odd.append(_odd_share(text, bands, pack))
         ratio, odd = np.array(ratio), np.array(odd)
         limits = np.array(bands.whole)
         own = limits[np.searchsorted(limits[:, 0], np.diff(ends), "right") - 1]

@@ -5,11 +5,13 @@ All texts, pages and vectors are made up for the tests, some deliberately malfor
 
 from __future__ import annotations
 
+import base64
 import gzip
 import itertools
 import os
 import random
 import re
+import string
 from collections import defaultdict
 
 import numpy as np
@@ -185,6 +187,23 @@ def test_quality_of_odd_texts(spark):
     assert got[-3].n_repeat_words == 400 and got[-1].base_failed is False
 
 
+def test_quality_of_partly_random_texts(spark):
+    rng = random.Random(7)
+
+    def noise(n):  # random letters and digits, made up for the test
+        words = ("".join(rng.choices(string.ascii_letters + string.digits, k=rng.randint(3, 9)))
+                 for _ in range(n))
+        return " ".join(words)[:n]
+    clean = _prose(rng, 4000)
+    encoded = base64.b64encode(rng.randbytes(12_000)).decode()
+    texts = [clean[:n] for n in (600, 1500, 4000, 8192, 12_287)] + [
+        noise(n) for n in (600, 1500, 4000, 9000)] + [
+        clean[:15_000] + encoded[:15_000], clean[:8192] + "=" * 4095]
+    got = quality.judge_quality(_docs(spark, texts)).orderBy("doc_id").collect()
+    assert [r.kept for r in got] == [True] * 5 + [False] * 6
+    assert not any(r.base_failed for r in got)
+
+
 def test_search_equals_sorting(spark):
     rng = np.random.default_rng(1)
     vectors = [list(map(float, rng.normal(size=6))) for _ in range(150)]
