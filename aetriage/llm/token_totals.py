@@ -80,9 +80,23 @@ def totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count every document, commit the counts as one batch of inserts, and read the totals."""
-    counts = count_tokens(spark.read.parquet(f"{data_dir}/documents.parquet"),
-                          tokenizer_file("word_bpe_49k.json"))
-    folder = work_dir(spark, "token-totals")
-    commit_changes(spark, counts.withColumn("sign", F.lit(1)), folder, "first-load")
-    return totals(spark, folder)
+    """Totals of all documents, reached from an earlier state by batches of changes.
+
+    At first a tenth of the documents have only the first half of their text.  The next
+    batch, which arrives twice, revises those and deletes another tenth; the last one
+    brings the deleted documents back.
+    """
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    tokenizer, folder = tokenizer_file("word_bpe_49k.json"), work_dir(spark, "token-totals")
+    tenth = F.pmod(F.xxhash64("doc_id"), F.lit(10))
+    half = F.expr("left(text, cast(length(text) / 2 as int))")
+    for name, version in (("whole", docs), ("half", docs.where(tenth == 0).withColumn("text", half))):
+        count_tokens(version, tokenizer).write.parquet(f"{folder}/counts/{name}")
+    last = spark.read.parquet(f"{folder}/counts/whole")
+    first = last.where(tenth != 0).unionByName(spark.read.parquet(f"{folder}/counts/half"))
+    fewer = last.where(tenth != 1)
+    for batch, signed in (("first-load", first.withColumn("sign", F.lit(1))),
+                          ("revision", changes(first, fewer)), ("revision", changes(first, fewer)),
+                          ("return", changes(fewer, last))):
+        commit_changes(spark, signed, f"{folder}/batches", batch)
+    return totals(spark, f"{folder}/batches")

@@ -148,6 +148,21 @@ def test_totals_follow_changes(spark, scratch, word_tokenizer):
     assert token_totals.totals(spark, scratch).count() == 0
 
 
+def test_document_totals_come_from_changes(spark, sf0001, word_tokenizer, monkeypatch):
+    commit, seen = token_totals.commit_changes, []
+
+    def watched(spark, signed, folder, batch):
+        signs = {r.sign for r in signed.select("sign").distinct().collect()}
+        seen.append((signs, commit(spark, signed, folder, batch)))
+    monkeypatch.setattr(token_totals, "commit_changes", watched)
+    got = token_totals.document_token_totals(spark, sf0001).collect()
+    assert seen == [({1}, True), ({1, -1}, True), ({1, -1}, False), ({1}, True)]
+    docs = spark.read.parquet(os.path.join(sf0001, "documents.parquet"))
+    every = token_totals.count_tokens(docs, word_tokenizer).groupBy(*token_totals.KEYS).agg(
+        F.count("*"), F.sum("tokens")).collect()
+    assert set(map(tuple, got)) == set(map(tuple, every)) and len(got) == len(every)
+
+
 def test_best_segmentations_equal_all_paths():
     content = segmentation.model_file("piece_bpe_32k.model")
     model, full = segmentation.Segmenter(content), SentencePieceProcessor(model_proto=content)
