@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterator
 from hashlib import sha256
 
 import numpy as np
@@ -31,8 +32,21 @@ from aetriage.session import work_dir
 #: Bytes of distinct texts that are aligned together.
 BLOCK_BYTES = 1 << 24
 
-#: Both vocabularies start a new token at the spaces before a word.
-_WORD_START = re.compile(r"(?<=\S)(?= +[^ ])")
+#: Where both vocabularies start a new token whatever stands around: at the white space
+#: before a word, and at a full stop or comma behind one.
+_CUT = re.compile(r"(?<=\S)(?= +[^ ]|\n+\S)|(?<=[a-zß-öø-ÿ])(?=[.,](?:[ \n]|$))")
+
+#: Text in which not every white space starts a part.
+_WIDE = re.compile(r"\s[\s\0]|\0|\s$")
+
+#: A full stop or comma behind a word, where a null byte marks the white space to cut at.
+_STOP = re.compile(r"[.,](?=\0|$)(?<=[a-zß-öø-ÿ][.,])")
+
+#: Parts that may be encoded in a row.
+_IN_A_ROW = re.compile(r"[ \n](?:.*\S)?", re.DOTALL)
+
+#: Parts in a row that are encoded together.
+_ROW = 512
 
 _BYTE = re.compile(r"<0x([0-9A-F]{2})>")
 
@@ -53,15 +67,22 @@ class Aligner(PartTable):
     ``ids_of`` gives links as ``a << 32 | b``.
     """
 
-    def __init__(self, byte_level: str, pieces: bytes):
+    def __init__(self, byte_level: str, pieces: bytes, written: bool = True):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self._a, self._b = Tokenizer.from_str(byte_level), SentencePieceProcessor(model_proto=pieces)
         self._a.encode_special_tokens = True
         letters = _byte_letters()
-        self._a_bytes = {k: bytes(letters[c] for c in token) if all(c in letters for c in token)
-                         else token.encode() for token, k in self._a.get_vocab().items()}
+        self._a_bytes = [b""] * self._a.get_vocab_size()
+        for token, k in self._a.get_vocab().items():
+            self._a_bytes[k] = bytes(letters.get(c, 0) for c in token)
         self._b_bytes = [self._piece_bytes(self._b.id_to_piece(k))
                          for k in range(self._b.get_piece_size())]
+        self._lengths = [np.array([len(t) for t in own]) for own in (self._a_bytes, self._b_bytes)]
+        # How an id is written inside a group and at the end of its side.
+        self._written = [f"{k}{mark}".encode() for own, marks in (
+            (self._a_bytes, ",|"), (self._b_bytes, ",;")) for mark in marks
+            for k in range(len(own))] if written else []
+        self._written_lengths = np.array([len(t) for t in self._written])
         super().__init__()
 
     @staticmethod
@@ -72,60 +93,77 @@ class Aligner(PartTable):
     def _forget(self) -> None:
         super()._forget()
         self._ids = self._ids.astype(np.int64)
-        self.groups: list[bytes | None] = []
+        self.groups: list[bytes] = []
+        #: Tokens of either side and groups of every part; -1 where a side changes its bytes.
         self.sizes = np.zeros((1 << 12, 3), np.int64)
 
     def split(self, text: str) -> list[str]:
-        return _WORD_START.split(" " + text)
+        text = " " + text
+        if _WIDE.search(text):
+            return _CUT.split(text)
+        marked = text.replace(" ", "\0 ").replace("\n", "\0\n")[1:]
+        return _STOP.sub(r"\0\g<0>", marked).split("\0")
+
+    def _learn(self, parts: list[str]) -> None:
+        super()._learn(sorted(parts, key=lambda part: not _IN_A_ROW.fullmatch(part)))
+
+    def _encode(self, rows: list[list[str]]) -> Iterator[tuple[list[str], list[int], list[int]]]:
+        """Parts and the ids of both sides, which are empty where one changes the bytes."""
+        joined = ["".join(row) for row in rows]
+        # A word before each row makes it stand inside a text.
+        every_a = self._a.encode_batch_fast([" x" + text for text in joined],
+                                            add_special_tokens=False)
+        every_b = self._b.encode(["x" + text for text in joined], num_threads=1)
+        for row, text, a, b in zip(rows, joined, every_a, every_b):
+            a, b, data = a.ids[1:], b[1:], text.encode()
+            if (b"".join(map(self._a_bytes.__getitem__, a)) == data
+                    and b"".join(map(self._b_bytes.__getitem__, b)) == data):
+                yield row, a, b
+            elif len(row) == 1:
+                yield row, [], []
+            else:
+                yield from self._encode([[part] for part in row])
 
     def encode_parts(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        links, sizes = [], np.zeros(len(parts), np.int64)
-        first = len(self.groups)
+        near = next((k for k, part in enumerate(parts) if not _IN_A_ROW.fullmatch(part)), len(parts))
+        rows = [parts[k:min(k + _ROW, near)] for k in range(0, near, _ROW)]
+        rows += [[part] for part in parts[near:]]
+        a, b, lengths = [], [], []
+        for row, own_a, own_b in self._encode(rows):
+            a += own_a
+            b += own_b
+            lengths += [len(part.encode()) for part in row] if own_a else [0]
+        a, b, lengths = (np.array(c, np.int64) for c in (a, b, lengths))
+        ends_a, ends_b = np.cumsum(self._lengths[0][a]), np.cumsum(self._lengths[1][b])
+        every, common = np.union1d(ends_a, ends_b), np.intersect1d(ends_a, ends_b, True)
+        links = (a[np.searchsorted(ends_a, every)] << 32) | b[np.searchsorted(ends_b, every)]
+
+        def in_part(ends):
+            return np.diff(np.searchsorted(ends, np.cumsum(lengths), "right"), prepend=0)
+        sizes = np.column_stack([in_part(ends) for ends in (ends_a, ends_b, common)])
+        if self._written:
+            self.groups += self._write(a, b, ends_a, ends_b, common, sizes[:, 0] + sizes[:, 1])
+        sizes[lengths == 0] = -1
+        first = len(self._number)
         while len(self.sizes) < first + len(parts):
             self.sizes = np.concatenate((self.sizes, np.zeros_like(self.sizes)))
-        for low in range(0, len(parts), 4096):
-            own = parts[low:low + 4096]
-            every_a = self._a.encode_batch_fast(own, add_special_tokens=False)
-            every_b = self._b.encode([part[1:] for part in own], num_threads=1)
-            for k, (part, a, b) in enumerate(zip(own, every_a, every_b), low):
-                found = self._align(part.encode(), a.ids, b)
-                if found is None:
-                    self.groups.append(None)
-                    continue
-                pairs, groups = found
-                self.groups.append(groups)
-                self.sizes[first + k] = len(a.ids), len(b), groups.count(b";") + 1
-                links += pairs
-                sizes[k] = len(pairs)
-        return np.array(links, np.int64), sizes
-
-    def _align(self, data: bytes, a: list[int], b: list[int]) -> tuple[list[int], bytes] | None:
-        """Links and written groups of one word; None where either side changes its bytes."""
-        a_parts, b_parts = [self._a_bytes[k] for k in a], [self._b_bytes[k] for k in b]
-        if b"".join(a_parts) != data or b"".join(b_parts) != data:
-            return None
-        links, groups, i, j, at_i, at_j = [], [], 0, 0, len(a_parts[0]), len(b_parts[0])
-        from_i = from_j = 0
-        while True:
-            links.append(a[i] << 32 | b[j])
-            if at_i == at_j:
-                groups.append(",".join(map(str, a[from_i:i + 1])) + "|"
-                              + ",".join(map(str, b[from_j:j + 1])))
-                i, j = i + 1, j + 1
-                if i == len(a):
-                    return links, ";".join(groups).encode()
-                from_i, from_j = i, j
-                at_i, at_j = at_i + len(a_parts[i]), at_j + len(b_parts[j])
-            elif at_i < at_j:
-                i += 1
-                at_i += len(a_parts[i])
-            else:
-                j += 1
-                at_j += len(b_parts[j])
+        self.sizes[first:first + len(parts)] = sizes
+        return links, in_part(every)
+
+    def _write(self, a, b, ends_a, ends_b, common, tokens) -> Iterator[bytes]:
+        """Each part's groups as ``a1,a2|b1;``."""
+        group_a, group_b = np.searchsorted(common, ends_a), np.searchsorted(common, ends_b)
+        names = np.concatenate((
+            a + len(self._a_bytes) * (common[group_a] == ends_a),
+            b + 2 * len(self._a_bytes) + len(self._b_bytes) * (common[group_b] == ends_b)))
+        names = names[np.argsort(np.concatenate((2 * group_a, 2 * group_b + 1)), kind="stable")]
+        line = b"".join(map(self._written.__getitem__, names.tolist()))
+        ends = np.r_[0, np.cumsum(self._written_lengths[names])][np.cumsum(tokens)].tolist()
+        return (line[low:high] for low, high in zip([0] + ends, ends))
 
     def aligned(self, texts: list[str]) -> list[np.ndarray | None]:
         """The table's row of each word; None for texts that have no tokens."""
-        return [own if text and all(self.groups[k] is not None for k in own) else None
+        return [own if text and self.sizes[own, 0].min() >= 0 else None
                 for text, own in zip(texts, self.rows(texts))]
 
 
@@ -173,8 +211,9 @@ def _measure(aligner: Aligner, texts: list[str], pairs: np.ndarray, counts: np.n
     of_word = np.column_stack((aligner.sizes[words], sizes, _sums(best[place], sizes),
                                _sums(counts[place], sizes)))
     sums = _sums(of_word[at], np.array([len(own) for own in rows]))
-    written = [sha256(b";".join([aligner.groups[k] for k in own])).hexdigest()
-               if own is not None else "" for own in found]
+    written = ["" if own is None else
+               sha256(b"".join(map(aligner.groups.__getitem__, own.tolist()))[:-1]).hexdigest()
+               for own in found]
     return [pa.array(column) for column in sums.T] + [pa.array(written)]
 
 
@@ -202,7 +241,7 @@ def align_tokens(spark: SparkSession, docs: DataFrame, byte_level: str, pieces:
         "block", F.pmod(F.hash("text"), F.lit(blocks)))
 
     def ask(batches):
-        aligner = Aligner(byte_level, pieces)
+        aligner = Aligner(byte_level, pieces, written=False)
         block, held = None, []
 
         def asked():
