@@ -2,6 +2,7 @@
 so they stay inside whole-stage code generation."""
 
 from aetriage.functions.columns import (
+    bare_upper,
     encode_sex,
     normalize_repeated,
     parse_age,
@@ -13,6 +14,6 @@ from aetriage.functions.columns import (
 )
 
 __all__ = [
-    "encode_sex", "normalize_repeated", "parse_age", "parse_yyyymmdd", "report_version",
-    "role_code", "watchlist_flag", "year_of",
+    "bare_upper", "encode_sex", "normalize_repeated", "parse_age", "parse_yyyymmdd",
+    "report_version", "role_code", "watchlist_flag", "year_of",
 ]

@@ -73,6 +73,12 @@ def watchlist_flag(name: Column | str, terms: Iterable[str] = WATCHLIST) -> Colu
     return reduce(lambda a, b: a | b, [upper.contains(F.lit(t)) for t in terms]).cast("int")
 
 
+def bare_upper(text: Column | str) -> Column:
+    """Upper-cased text freed of Unicode white space at both ends."""
+    blank = r"[\s\p{Z}\x{85}\x{1c}-\x{1f}]+"
+    return F.regexp_replace(F.upper(text), f"^{blank}|{blank}$", "")
+
+
 def encode_sex(sex: Column | str) -> Column:
     """1 for ``1``/``M``, 0 for ``2``/``F``, -1 otherwise (exact comparison)."""
     s = _col(sex)

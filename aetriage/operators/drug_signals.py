@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aetriage.functions import bare_upper
 from aetriage.operators.features import severe_reports
+from aetriage.operators.ranking import ranked
 
 
 def rank_drug_signals(reports: DataFrame, drugs: DataFrame, outcomes: DataFrame) -> DataFrame:
@@ -13,17 +15,16 @@ def rank_drug_signals(reports: DataFrame, drugs: DataFrame, outcomes: DataFrame)
 
     Names are upper-cased and freed of white space at both ends; null and empty ones are
     skipped.  Reports are counted by (name, report) first, so a name in a tenth of all
-    rows is combined before the shuffle.  Only one row per distinct name is ranked.
+    rows is combined before the shuffle.
     """
-    blank = r"[\s\p{Z}\x{85}\x{1c}-\x{1f}]+"
-    name = F.regexp_replace(F.upper("drug_name"), f"^{blank}|{blank}$", "")
-    pairs = drugs.select("report_id", name.alias("drug_name")).where("drug_name <> ''").groupBy(
-        "drug_name", "report_id").agg(F.count(F.lit(1)).alias("rows"))
+    names = drugs.select("report_id", bare_upper("drug_name").alias("drug_name"))
+    pairs = names.where("drug_name <> ''").groupBy("drug_name", "report_id").agg(
+        F.count(F.lit(1)).alias("rows"))
     labelled = pairs.join(reports.select("report_id"), "report_id", "left_semi").join(
         severe_reports(outcomes), "report_id", "left")
     counted = labelled.groupBy("drug_name").agg(
         F.count(F.lit(1)).alias("reports"),
         F.sum(F.coalesce("severe_outcome", F.lit(0))).cast("bigint").alias("severe_reports"))
     share = counted.withColumn("severe_share", F.col("severe_reports") / F.col("reports"))
-    order = Window.orderBy(F.desc("severe_share"), F.desc("reports"), "drug_name")
-    return share.withColumn("signal_rank", F.row_number().over(order).cast("bigint"))
+    return ranked(share, [F.desc("severe_share"), F.desc("reports"), F.col("drug_name")],
+                  "signal_rank")

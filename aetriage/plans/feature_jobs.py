@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aetriage.operators.drug_signals import rank_drug_signals
 from aetriage.operators import features as feat
+from aetriage.operators import missingness, pair_signals
 from aetriage.operators.reactions import reaction_summary as summarize_reactions
 from aetriage.session import work_dir
 from aetriage.sources.tables import read_tables, table_path, write_tables
@@ -138,5 +139,22 @@ def drug_signal(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_drug_signals(t["reports"], t["drugs"], t["outcomes"])
 
 
+def drug_interaction_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Severe share of every two drugs named in one report, together and apart."""
+    t = read_tables(spark, data_dir, ("reports", "drugs", "outcomes"))
+    return pair_signals.drug_interactions(t["reports"], t["drugs"], t["outcomes"])
+
+
+def drug_reaction_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much more often a reaction comes with a suspect drug than without it."""
+    t = read_tables(spark, data_dir, ("reports", "drugs", "reactions"))
+    return pair_signals.drug_reactions(t["reports"], t["drugs"], t["reactions"])
+
+
+def missingness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of missing values in every column of the loaded tables, by severity."""
+    return missingness.profile(read_tables(spark, data_dir))
+
+
 def feature_row_count(spark: SparkSession, data_dir: str) -> int:
     return feature_rows(spark, data_dir).count()

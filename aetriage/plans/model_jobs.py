@@ -9,12 +9,16 @@ this application that belongs to the present state of the tables, and train on f
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aetriage.operators import metrics
 from aetriage.operators import model as M
+from aetriage.operators.drift import drift_of
+from aetriage.operators.ranking import ranked
 from aetriage.operators.sampling import approx_split, class_weights as weights_of
 from aetriage.operators.sampling import stratified_assign
 from aetriage.operators.features import model_feature_matrix
@@ -58,7 +62,29 @@ def train(spark: SparkSession, data_dir: str, model_dir: str, seed: int = 42, **
 def trained(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> str:
     """The newest published model folder, after training if there is none."""
     root = model_dir or f"{checkpoint_dir(spark)}/aetriage/models/{tables_state(spark, data_dir)}"
-    return current_version(spark, root) or train(spark, data_dir, root)
+    folder = current_version(spark, root)
+    if folder is None:
+        folder = train(spark, data_dir, root)
+        if model_dir is None:
+            publish_version(spark, {"saved": spark.createDataFrame([(folder,)], "folder string")},
+                            _saved_models(spark, data_dir))
+    return folder
+
+
+def _saved_models(spark: SparkSession, data_dir: str) -> str:
+    name = sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{checkpoint_dir(spark)}/aetriage/saved-models/{name}"
+
+
+def saved(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> str:
+    """The model folder that was published last, even if the tables changed since then.
+
+    Only where there is none, a model is trained.
+    """
+    latest = None if model_dir else current_version(spark, _saved_models(spark, data_dir))
+    if latest:
+        return spark.read.parquet(table_path(latest, "saved")).first().folder
+    return trained(spark, data_dir, model_dir)
 
 
 def _trained_table(spark: SparkSession, data_dir: str, model_dir: str | None,
@@ -180,3 +206,25 @@ def score_new_reports(spark: SparkSession, data_dir: str,
     """Score staged reports not yet loaded, for triage of new arrivals."""
     new = model_feature_matrix(new_report_features(spark, data_dir))
     return score_model_features(spark, data_dir, new, model_dir)
+
+
+def triage_queue(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """New reports in the order of their review, most probably severe first.
+
+    They are scored by the model saved last, which stays in use until a new one is saved.
+    """
+    forest = RandomForestClassificationModel.load(f"{saved(spark, data_dir, model_dir)}/forest")
+    new = model_feature_matrix(new_report_features(spark, data_dir))
+    scored = M.score(forest, M.assemble(M.model_inputs(new))).select(
+        "report_id", "score", F.col("patient_age").cast("float").alias("patient_age"),
+        F.col("polypharmacy_count").cast("bigint").alias("polypharmacy_count"),
+        F.col("is_high_risk_drug").cast("int").alias("is_high_risk_drug"))
+    return ranked(scored, [F.desc("score"), F.col("report_id")], "queue_position").select(
+        "report_id", "queue_position", "score", "patient_age", "polypharmacy_count",
+        "is_high_risk_drug")
+
+
+def input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the model's inputs in new reports have moved from those it was trained on."""
+    new = model_feature_matrix(new_report_features(spark, data_dir))
+    return drift_of(model_inputs(spark, data_dir), M.model_inputs(new))
