@@ -14,7 +14,7 @@ from aetriage.operators import flatten, quality, versions
 from aetriage.plans.ingest_jobs import current_elements, current_headers, staged
 from aetriage.session import work_dir
 from aetriage.sources import documents as docs_src
-from aetriage.sources.staging import json_documents
+from aetriage.sources.staging import json_documents, read_staged_paths, read_staging_folder
 from aetriage.sources.tables import (
     as_staging_text,
     current_version,
@@ -148,8 +148,8 @@ def _current(doc_elements: DataFrame) -> DataFrame:
                                     ).drop("version", "n_elements")
 
 
-def ingest_increment(staged_files: DataFrame, state_root: str,
-                     derived: tuple[str, ...] = ()) -> int:
+def ingest_increment(staged_files: DataFrame, state_root: str, derived: tuple[str, ...] = (),
+                     read: Callable[[list[str]], DataFrame] | None = None) -> int:
     """One resumable ingestion run over the files not yet committed; returns its number.
 
     A run reads only those files and writes their elements to a folder of its own.  Then it
@@ -157,57 +157,96 @@ def ingest_increment(staged_files: DataFrame, state_root: str,
     the folders that this list names, so a stop at any point leaves the last complete
     state.  They pick the current element of each report by (version, path, position).
 
-    With ``features`` in ``derived``, a run also writes the feature rows of the reports that
-    it touched.  All runs of a state must agree on ``derived``.
+    ``read`` loads the files with the given paths; without it, they are picked from
+    ``staged_files``, whose contents are then read between the first and the last of them.
+
+    With ``features`` in ``derived``, a run also writes the feature rows of its own reports.
+    All runs of a state must agree on ``derived``.
     """
     spark = staged_files.sparkSession
     committed = committed_files(spark, state_root)
     # A file that was corrupt is read again once its time or size has changed.
-    listing = staged_files.select(*_FILE).where(F.col("path").endswith(".json")).join(
+    listing = written_once(staged_files.select(*_FILE).where(F.col("path").endswith(".json")).join(
         committed.where("not corrupt").select("path"), "path", "left_anti").join(
-        committed.select(*_FILE), list(_FILE), "left_anti")
-    # Contents are joined only with the paths still to do.
-    todo = staged_files.join(listing.select("path"), "path", "left_semi")
+        committed.select(*_FILE), list(_FILE), "left_anti"), "pending_files")
+    if read:
+        paths = [r.path for r in listing.select("path").toLocalIterator()]
+        todo = read(paths) if paths else staged_files.limit(0)
+    else:
+        first, last = listing.agg(F.min("path"), F.max("path")).first()
+        todo = staged_files.where(F.col("path").between(first, last)).join(
+            listing.select("path"), "path", "left_semi")
     run = time.time_ns()
     folder = _run_folder(state_root, run)
     docs_src.document_elements(docs_src.parse_documents(json_documents(todo))).write.parquet(
         table_path(folder, "elements"))
     own = spark.read.parquet(table_path(folder, "elements"))
     if "features" in derived:
-        _touched_features(own, elements_of_state(spark, state_root), run).write.parquet(
-            table_path(folder, "features"))
-    read = listing.join(docs_src.status_from_elements(own).select(
+        _own_features(own).write.parquet(table_path(folder, "features"))
+    done = listing.join(docs_src.status_from_elements(own).select(
         "path", (F.col("status") == "corrupt").alias("corrupt")), "path").withColumn(
         "run", F.lit(run))
     publish_version(spark, {"committed": committed.join(
-        read.select("path"), "path", "left_anti").unionByName(read)}, state_root)
+        done.select("path"), "path", "left_anti").unionByName(done)}, state_root)
     return run
 
 
-def _touched_features(own: DataFrame, earlier: DataFrame, run: int) -> DataFrame:
-    """``report_id, run, features`` of every report among a run's own elements.
+def ingest_folder(spark: SparkSession, folder: str, state_root: str,
+                  derived: tuple[str, ...] = ()) -> int:
+    """One resumable run over a live staging folder; committed files are listed, not read."""
+    return ingest_increment(read_staging_folder(spark, folder, "*.json"), state_root, derived,
+                            lambda paths: read_staged_paths(spark, paths))
+
+
+def compact_runs(spark: SparkSession, state_root: str, derived: tuple[str, ...] = ()) -> int:
+    """Replace the folders of all runs by one that holds each report's current element.
 
-    ``features`` is null where the current version of a report has no feature row, which
-    hides the row of an earlier version.
+    Elements and files that were set aside stay too, and so does each element's place in
+    the order of versions: files ingested later lead to the same tables as without
+    compaction.  The new folder counts once it is complete, so an interrupted compaction
+    changes nothing.  Folders under ``runs`` that ``committed_files`` no longer names are
+    not read any more; whoever owns the state may delete them.  Compact while no ingestion
+    runs, or its files are read again.
     """
-    touched = docs_src.kept_reports(docs_src.elements_of(own)).select("safetyreportid").distinct()
-    current = _current(earlier.unionByName(own).join(touched, "safetyreportid", "left_semi"))
-    rows = _element_features(current)
-    return touched.select(F.col("safetyreportid").alias("report_id"), F.lit(run).alias("run")).join(
+    committed = committed_files(spark, state_root)
+    every = elements_of_state(spark, state_root)
+    current = written_once(versions.latest_elements(docs_src.kept_reports(
+        every.where("pos is not null"))).select(*every.columns), "current_elements")
+    aside = every.where(F.col("pos").isNull() | quality.reason_set_aside().isNotNull()).join(
+        current.select("path", "pos"), ["path", "pos"], "left_anti")
+    run = time.time_ns()
+    folder = _run_folder(state_root, run)
+    current.unionByName(aside).write.parquet(table_path(folder, "elements"))
+    if "features" in derived:
+        touched_features(spark, state_root).write.parquet(table_path(folder, "features"))
+    publish_version(spark, {"committed": committed.withColumn("run", F.lit(run))}, state_root)
+    return run
+
+
+def _own_features(own: DataFrame) -> DataFrame:
+    """``report_id, place, features`` of every report among a run's own elements.
+
+    ``place`` orders the versions of a report over all runs.  ``features`` is null where
+    a version has no feature row, which hides the row of an earlier version.
+    """
+    current = written_once(versions.latest_elements(docs_src.kept_reports(
+        docs_src.elements_of(own))), "current_elements")
+    rows = feat.feature_matrix(flatten.typed_tables(current.drop("version", "n_elements")))
+    return current.select(F.col("safetyreportid").alias("report_id"),
+                          F.struct("version", "path", "pos").alias("place")).join(
         rows.select("report_id", F.struct(*rows.columns).alias("features")), "report_id", "left")
 
 
 def touched_features(spark: SparkSession, state_root: str,
                      files: DataFrame | None = None) -> DataFrame:
-    """``report_id, run, features``: the newest entry of every report touched by the runs
-    that read ``files`` (given by ``path``; default: all)."""
+    """``report_id, place, features``: the latest version of every report in the runs that
+    read ``files`` (given by ``path``; default: all)."""
     committed = committed_files(spark, state_root)
     if files is not None:
         committed = committed.join(files.select("path"), "path", "left_semi")
-    rows = _of_runs(committed, state_root, "features", lambda: _touched_features(
-        _no_elements(spark), _no_elements(spark), 0))
-    return rows.groupBy("report_id").agg(F.max("run").alias("run"),
-                                         F.max_by("features", "run").alias("features"))
+    rows = _of_runs(committed, state_root, "features", lambda: _own_features(_no_elements(spark)))
+    return rows.groupBy("report_id").agg(F.max("place").alias("place"),
+                                         F.max_by("features", "place").alias("features"))
 
 
 def features_of_state(spark: SparkSession, state_root: str) -> DataFrame:
@@ -248,6 +287,24 @@ def incremental_ingest_restart(spark: SparkSession, data_dir: str,
     return row_counts(spark, tables_of_state(spark, state_root))
 
 
+def compact_ingest_runs(spark: SparkSession, data_dir: str,
+                        state_root: str | None = None) -> DataFrame:
+    """Ingest every staging subfolder in a run of its own, then compact all runs.
+
+    Tells for each table how many rows the runs had stored and how many are current.
+    """
+    state_root = state_root or work_dir(spark, "compacted")
+    files = staged(spark, data_dir)
+    folder = F.regexp_extract("path", "^(.*/)[^/]*$", 1)
+    for part, in files.where(F.col("path").endswith(".json")).select(folder).distinct().collect():
+        ingest_increment(files.where(F.col("path").startswith(part) & (folder == part)), state_root)
+    stored = row_counts(spark, flatten.typed_tables(docs_src.kept_reports(
+        docs_src.elements_of(elements_of_state(spark, state_root)))))
+    stored = written_once(stored.withColumnRenamed("row_count", "stored_rows"), "stored_rows")
+    compact_runs(spark, state_root)
+    return stored.join(row_counts(spark, tables_of_state(spark, state_root)), "table_name")
+
+
 
 # Reference SQL (DuckDB, tables registered under their names).
 TABLE_COUNTS_SQL = """

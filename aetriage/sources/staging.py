@@ -8,6 +8,8 @@ live folder (``read_staging_folder``) or from a stored listing table
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,12 @@ def read_staging_folder(spark: SparkSession, folder: str, glob: str | None = Non
     return listing_columns(reader.load(folder))
 
 
+def read_staged_paths(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The files at exactly these paths with their bytes."""
+    plain = [re.sub(r"([\\\[\]{}*?])", r"\\\1", path) for path in paths]
+    return listing_columns(spark.read.format("binaryFile").load(plain))
+
+
 def listing_columns(binary_files: DataFrame) -> DataFrame:
     """The binary-file reader's columns under the listing's names
     (``modificationTime`` becomes ``modification_time``)."""

@@ -334,3 +334,64 @@ def test_damaged_archives_are_reported_beside_the_reports(spark, scratch):
     errors = spark.read.parquet(f"{scratch}/out/archive_errors.parquet").collect()
     assert reports.count() == 5
     assert [r.path for r in errors] == ["file:/raw/2023q1/cut.json.zip"] and errors[0].error
+
+
+def test_committed_files_are_not_read_again(spark, scratch, monkeypatch):
+    import os
+    os.mkdir(f"{scratch}/raw")
+    read, seen = T.read_staged_paths, []
+
+    def watched(spark, paths):
+        seen.append(sorted(os.path.basename(p) for p in paths))
+        return read(spark, paths)
+    monkeypatch.setattr(T, "read_staged_paths", watched)
+    for name in ("a", "b {1}*"):  # invented reports
+        with open(f"{scratch}/raw/{name}.json", "w") as f:
+            f.write(json.dumps({"results": [{"safetyreportid": name}]}))
+        T.ingest_folder(spark, f"{scratch}/raw", f"{scratch}/state")
+    T.ingest_folder(spark, f"{scratch}/raw", f"{scratch}/state")
+    assert seen == [["a.json"], ["b {1}*.json"]]
+    reports = T.tables_of_state(spark, f"{scratch}/state")["reports"].collect()
+    assert sorted(r.report_id for r in reports) == ["a", "b {1}*"]
+
+
+def test_compaction_changes_no_table(spark, scratch):
+    # Invented documents: the last one, read after compaction, holds an older version of r1.
+    docs = [{"file:/raw/1/a.json": json.dumps(_DOC), "file:/raw/1/cut.json": '{"results": ['},
+            {"file:/raw/2/b.json": json.dumps({"results": [
+                {"safetyreportid": "r1", "safetyreportversion": "7", "receivedate": "soon"},
+                {"safetyreportid": "r1", "safetyreportversion": "8", "patient": {
+                    "patientsex": "1", "patientonsetage": "40"}}]})},
+            {"file:/raw/3/c.json": json.dumps({"results": [
+                {"safetyreportid": "r1", "safetyreportversion": "5"}, {"safetyreportid": "new"}]})}]
+
+    def found(root):
+        tables = T.tables_of_state(spark, root) | {
+            "features": T.features_of_state(spark, root), "aside": T.quarantine_of_state(spark, root)}
+        return {name: rows_of(rows) for name, rows in tables.items()}
+    for k, own in enumerate(docs):
+        for root in (f"{scratch}/plain", f"{scratch}/compacted"):
+            T.ingest_increment(_staged(spark, own), root, ("features",))
+        if k == 1:
+            for _ in range(2):
+                run = T.compact_runs(spark, f"{scratch}/compacted", ("features",))
+                assert found(f"{scratch}/compacted") == found(f"{scratch}/plain")
+            left = spark.read.parquet(f"{scratch}/compacted/runs/{run}/elements.parquet")
+            assert left.where("safetyreportid = 'r1'").count() == 2  # current, and one set aside
+    assert found(f"{scratch}/compacted") == found(f"{scratch}/plain")
+
+
+def test_compacted_tables_equal_a_full_ingestion(spark, sf0001):
+    got = {r.table_name: r for r in T.compact_ingest_runs(spark, sf0001).collect()}
+    assert {k: r.row_count for k, r in got.items()} == dict(sql_rows(sf0001, Q.INGEST_STAGED_REPORTS_SQL))
+    lines = dict(sql_rows(sf0001, Q.EXPORT_STAGING_NDJSON_SQL))
+    assert {k: r.stored_rows for k, r in got.items()} == lines
+
+
+def test_refused_load_names_the_keys(spark, scratch):
+    from aetriage.operators.quality import KeyViolation
+    _staged(spark, {"file:/raw/a.json": '{"results": [{"safetyreportid": "twice"}, '
+                                        '{"safetyreportid": "twice"}, {"safetyreportid": "once"}]}'}
+            ).write.parquet(f"{scratch}/in/staged_files.parquet")
+    with pytest.raises(KeyViolation, match=r"^1 report IDs .*'twice' \(repeated or null\)$"):
+        J.load_tables(spark, f"{scratch}/in", f"{scratch}/out")

@@ -156,6 +156,14 @@ def test_saved_model_scores_without_training(spark, sf0001, scratch, monkeypatch
     loaded = {r.report_id for r in spark.read.parquet(f"{sf0001}/reports.parquet").collect()}
     new = J.score_new_reports(spark, sf0001, scratch).collect()
     assert new and not loaded & {r.report_id for r in new}
+    queue = J.triage_queue(spark, sf0001, scratch).orderBy("queue_position").collect()
+    assert [(r.report_id, r.score) for r in queue] == [
+        (r.report_id, r.score) for r in sorted(new, key=lambda r: (-r.score, r.report_id))]
+    assert [r.queue_position for r in queue] == list(range(1, len(new) + 1))
+    rows = {r.report_id: r for r in J.new_report_features(spark, sf0001).collect()}
+    assert all((r.patient_age, r.polypharmacy_count, r.is_high_risk_drug) == (
+        rows[r.report_id].patient_age, rows[r.report_id].polypharmacy_count,
+        rows[r.report_id].is_high_risk_drug) for r in queue)
 
 
 def test_changed_tables_need_a_new_model(spark, scratch):
@@ -168,6 +176,23 @@ def test_changed_tables_need_a_new_model(spark, scratch):
     assert J.tables_state(spark, scratch) != before
 
 
+def test_saved_model_outlives_changed_tables(spark, scratch, monkeypatch):
+    from aetriage.plans import model_jobs as J
+    trained = []
+
+    def train(spark, data_dir, root, **search):
+        trained.append(root)
+        return J.publish_version(spark, {"test_scores": spark.range(1)}, root)
+    monkeypatch.setattr(J, "train", train)
+    for name in feature_jobs.FEATURE_INPUTS:
+        spark.range(3).write.parquet(f"{scratch}/{name}.parquet")
+    first = J.saved(spark, scratch)
+    spark.range(1).write.mode("append").parquet(f"{scratch}/drugs.parquet")
+    assert J.saved(spark, scratch) == first and len(trained) == 1
+    second = J.trained(spark, scratch)  # a new model for the changed tables
+    assert J.saved(spark, scratch) == second != first
+
+
 def test_settings_with_the_same_inputs_share_their_fits(spark, monkeypatch):
     fits = []
     monkeypatch.setattr(M, "_fold_ap", lambda train, setting, fold, seed:
