@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aetriage.llm.folds import bounded_sample, held_out
+from aetriage.llm.folds import held_out, sample_by_class
 from aetriage.llm.texts import utf8, with_columns
 
 UNDETERMINED = "und"
@@ -32,7 +32,7 @@ def codewords(languages: int) -> np.ndarray:
     """A row of +1 and -1 per language.
 
     Up to five languages get every way to split them in two.  More get random
-    splits, of which the draw with the largest least distance is used.
+    splits, of which the draw with the largest least distance is used.  Every bit splits.
     """
     if languages <= 5:
         splits = range(1, 1 << max(languages - 1, 0))
@@ -42,6 +42,8 @@ def codewords(languages: int) -> np.ndarray:
     length = int(np.ceil(10 * np.log2(languages)))
     for _ in range(200):
         code = rng.choice(np.array([-1, 1], np.float32), (languages, length))
+        while len(same := np.flatnonzero((code == code[0]).all(0))):
+            code[:, same] = rng.choice(np.array([-1, 1], np.float32), (languages, len(same)))
         products = code @ code.T - 2 * length * np.eye(languages)
         if length - products.max() > widest:
             best, widest = code, length - products.max()
@@ -92,12 +94,13 @@ class LanguageModel:
 
 
 def learn_languages(docs: DataFrame, sample_rows: int = 8000) -> LanguageModel:
-    """Fit on a sample of about ``sample_rows`` rows with ``text`` and ``lang``.
+    """Fit on a sample of about ``sample_rows`` rows with ``text`` and ``lang``, of which
+    every language gets an equal part or all that it has.
 
     Only trigram counts per language reach the driver.
     """
-    rows = bounded_sample(docs.where("text is not null and lang is not null"), "doc_id",
-                          sample_rows).select("text", F.col("lang").cast("string"))
+    rows = sample_by_class(docs.where("text is not null").withColumn(
+        "lang", F.col("lang").cast("string")), "lang", "doc_id", sample_rows).select("text", "lang")
 
     def count(batches):
         totals: dict[str, np.ndarray] = {}

@@ -7,26 +7,27 @@ shorter documents that fit, then the beginning of one more.  So sequences are fu
 what few tokens remain at the end of a task are cut into full sequences of smaller
 tiers; only a rest below the smallest tier needs padding.
 
-Tasks pack their own rows: nothing is shuffled, and a task that runs again makes the
-same sequences.  Sequences of one tier form step groups of equally many tokens, so
-training steps cost the same whatever the context size.
+Tasks pack their own rows: no text is shuffled, and a task that runs again makes the
+same sequences.  Sequences of one tier, counted over all tasks, form step groups of equally
+many tokens, so training steps cost the same whatever the context size.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_right, insort
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aetriage.llm.texts import slices, texts_of
 from aetriage.llm.tokens import PartEncoder, tokenizer_file
+from aetriage.session import work_dir
 
 SCHEMA = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
           "sequence_id long, offset long, context long, step_group long")
@@ -34,16 +35,20 @@ SCHEMA = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long
 
 @dataclass(frozen=True)
 class Piece:
-    """``length`` tokens from ``start`` of a document."""
+    """Some tokens of a document that has ``doc_tokens``, from ``start`` on."""
 
     doc_id: int
     ids: np.ndarray
     start: int
-    length: int
+    doc_tokens: int
+
+    @property
+    def length(self) -> int:
+        return len(self.ids)
 
     def cut(self, length: int) -> tuple[Piece, Piece]:
-        return (Piece(self.doc_id, self.ids, self.start, length),
-                Piece(self.doc_id, self.ids, self.start + length, self.length - length))
+        return (Piece(self.doc_id, self.ids[:length], self.start, self.doc_tokens),
+                Piece(self.doc_id, self.ids[length:], self.start + length, self.doc_tokens))
 
 
 @dataclass
@@ -64,6 +69,8 @@ class Packer:
         if piece.length:
             self._number += 1
             insort(self._lengths, (piece.length, self._number))
+            if piece.length < piece.doc_tokens:  # a view would keep the whole document
+                piece = replace(piece, ids=piece.ids.copy())
             self._pieces[self._number] = piece
             self._tokens += piece.length
 
@@ -123,7 +130,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 1,
     ``docs`` needs ``doc_id`` and ``text``; a null text is empty.  ``tokenizer`` is the
     content of a tokenizer file, and ``end_id`` closes every document.  ``ids_crc32``
     is the CRC-32 of the piece's ids as little-endian unsigned 32-bit numbers.
-    ``step_group`` numbers groups of ``step_tokens / context`` sequences of a context.
+    ``step_group`` numbers groups of ``step_tokens / context`` sequences of a context, of
+    which only the last can be short.
     """
     def run(batches):
         encoder, packer = PartEncoder(tokenizer), Packer(contexts)
@@ -134,12 +142,10 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 1,
             nonlocal made
             for context, pieces in sequences:
                 in_tier = steps[context] = steps.get(context, -1) + 1
-                group = in_tier * context // step_tokens * len(contexts) + contexts.index(context)
                 offset = 0
                 for p in pieces:
-                    rows.append((p.doc_id, p.start, p.length,
-                                 crc32(p.ids[p.start:p.start + p.length]), len(p.ids),
-                                 task + made, offset, context, task + group))
+                    rows.append((p.doc_id, p.start, p.length, crc32(p.ids), p.doc_tokens,
+                                 task + made, offset, context, in_tier))
                     offset += p.length
                 made += 1
 
@@ -159,8 +165,20 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 1,
         record(packer.finish())
         if rows:
             yield batch_of()
-    return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string").alias("text")
-                       ).mapInArrow(run, SCHEMA)
+    path = work_dir(docs.sparkSession, "packed")
+    docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string").alias("text")
+                ).mapInArrow(run, SCHEMA).write.parquet(path)
+    # One row per task and context tells how many sequences the tasks before have made.
+    pieces = docs.sparkSession.read.parquet(path).withColumn("task", F.shiftright("sequence_id", 33))
+    earlier = Window.partitionBy("context").orderBy("task").rowsBetween(
+        Window.unboundedPreceding, -1)
+    made = pieces.groupBy("context", "task").agg((F.max("step_group") + 1).alias("made")).select(
+        "context", "task", F.coalesce(F.sum("made").over(earlier), F.lit(0)).alias("before"))
+    group = F.floor((F.col("before") + F.col("step_group")) * F.col("context") / step_tokens)
+    tier = F.array_position(F.array(*[F.lit(c).cast("bigint") for c in contexts]), F.col("context")) - 1
+    return pieces.join(F.broadcast(made), ["context", "task"]).withColumn(
+        "step_group", (group * len(contexts) + tier).cast("bigint")).select(
+        *[f.split()[0] for f in SCHEMA.split(", ")])
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import re
+from unicodedata import is_normalized
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -97,10 +98,13 @@ class PartEncoder(PartTable):
         """Fewer distinct parts: the vocabulary has no upper case and splits words from signs.
 
         Texts with a special token, which is told by its case, or with a capital sigma,
-        whose small form depends on its place, stay as they are.
+        whose small form depends on its place, stay as they are.  So do those in which a
+        small letter, unlike its capital, is composed with the mark behind it.
         """
         if "<|" not in text and "Σ" not in text:
-            text = _WORD_END.sub(r" \g<0>", text.replace("\n", " ").lower())
+            small = text.lower()
+            if is_normalized("NFC", small):
+                text = _WORD_END.sub(r" \g<0>", small.replace("\n", " "))
         return text.split(" ")
 
     def encode_parts(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:

@@ -95,14 +95,15 @@ def features(texts: pa.Array, stems: np.ndarray, weights: np.ndarray) -> np.ndar
     letters = _is_letter[raw]
     hidden = np.zeros(len(raw), bool)
     hidden[1:-1] = _stand_in[raw[1:-1]] & letters[:-2] & letters[2:]
-    hidden[ends[1:-1][ends[1:-1] < len(raw)]] = False
+    borders = ends[1:-1][(ends[1:-1] > 0) & (ends[1:-1] < len(raw))]
+    hidden[borders] = hidden[borders - 1] = False
     count, size = np.diff(words.at), np.maximum(np.diff(ends), 1)
     top = np.zeros(len(count))
     np.maximum.at(top, owner, weight)
     hits = per_text(strong, words.at)
     return np.column_stack([
         np.log1p(count), 1000 * hits / np.maximum(count, 1),
-        1000 * per_text(weak, words.at) / np.maximum(count, 1), np.minimum(hits, 50), top,
+        1000 * per_text(weak, words.at) / np.maximum(count, 1), np.log1p(hits), top,
         per_text(strong & near, words.at) / np.maximum(hits, 1),
         per_text((raw >= 65) & (raw < 91), ends) / np.maximum(per_text(letters, ends), 1),
         1000 * per_text(raw == ord("!"), ends) / size, 1000 * per_text(raw == ord("?"), ends) / size,

@@ -88,6 +88,42 @@ def test_languages_of_new_texts(spark):
     assert min((a != b).sum() for a, b in itertools.combinations(code, 2)) >= 8
 
 
+@pytest.mark.parametrize("n", [2, 3, 5, 6, 7, 12, 40])
+def test_any_number_of_languages(spark, n):
+    rng = random.Random(n)
+    parts = {f"l{k:02d}": ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=3)) for _ in range(6)]
+             for k in range(n)}
+
+    def text(lang):
+        return " ".join("".join(rng.choices(parts[lang], k=2)) for _ in range(40))
+    rows = [(k, text(lang), lang) for k, lang in enumerate(sorted(parts) * 20)]
+    model = language.learn_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    got = language.identify_languages(_docs(spark, [text(lang) for lang in sorted(parts) * 3]), model)
+    got = got.orderBy("doc_id").collect()
+    assert [r.lang_pred for r in got] == sorted(parts) * 3
+    assert all(0 <= r.score <= 1 for r in got)
+
+
+def test_rare_languages_are_sampled():
+    from aetriage.llm.folds import sample_by_class
+    from pyspark.sql import SparkSession
+    spark = SparkSession.getActiveSession()
+    rows = spark.range(20_000).withColumn("lang", F.when(F.col("id") < 5, "rare").when(
+        F.col("id") < 10, None).otherwise("common"))
+    got = dict(sample_by_class(rows, "lang", "id", 1000).groupBy("lang").count().collect())
+    assert got["rare"] == 5 and 400 < got["common"] < 600 and len(got) == 2
+
+
+def test_toxicity_features_ignore_neighbours():
+    import pyarrow as pa
+    texts = ["a b1", "next", "0 z", "", "q!", "1x"]
+    none = np.zeros(0, np.uint64), np.zeros(0)
+    alone = np.vstack([toxicity.features(pa.array([t]), *none) for t in texts])
+    for order in (range(6), (3, 0, 1, 5, 4, 2), (5, 4, 3, 2, 1, 0)):
+        got = toxicity.features(pa.array([texts[k] for k in order]), *none)
+        assert (got == alone[list(order)]).all()
+
+
 def test_toxicity_of_new_texts(spark):
     rng = random.Random(3)
 
@@ -113,7 +149,7 @@ def word_tokenizer():
 def test_packing_covers_every_id_once(spark, word_tokenizer):
     from tokenizers import Tokenizer
     whole, rng = Tokenizer.from_str(word_tokenizer), random.Random(5)
-    texts = ODD + ["A<|endoftext|>b <|ENDOFTEXT|>", "ΟΔΟΣ, İx."] + [
+    texts = ODD + ["A<|endoftext|>b <|ENDOFTEXT|>", "ΟΔΟΣ, İx.", "H\u0331adith J\u030cx,", "T\u0308 a"] + [
         _prose(rng, rng.choice([3, 80, 900])) for _ in range(40)]
     rows = packing.pack_documents(_docs(spark, texts), word_tokenizer).collect()
     by_doc, by_sequence = defaultdict(list), defaultdict(list)
@@ -133,6 +169,26 @@ def test_packing_covers_every_id_once(spark, word_tokenizer):
         assert sorted(r.offset for r in own) == ends[:-1] and ends[-1] <= 2048
 
 
+def test_step_groups_are_full_over_all_tasks(spark, word_tokenizer):
+    rng = random.Random(9)
+    docs = _docs(spark, [_prose(rng, rng.choice([20, 100, 500])) for _ in range(300)]).repartition(9)
+    rows = packing.pack_documents(docs, word_tokenizer, step_tokens=4096).collect()
+    sequences = defaultdict(set)
+    for r in rows:
+        sequences[r.context, r.step_group].add(r.sequence_id)
+    for context in {c for c, _ in sequences}:
+        own = [len(s) for (c, _), s in sorted(sequences.items()) if c == context]
+        assert set(own[:-1]) <= {4096 // context}
+
+
+def test_held_pieces_do_not_keep_their_document():
+    packer = packing.Packer()
+    ids = np.arange(100_001, dtype="<u4")
+    list(packer.add(1, ids))
+    held, = packer._pieces.values()
+    assert held.ids.base is None and held.length == 100_001 % 2048
+
+
 def test_totals_follow_changes(spark, scratch, word_tokenizer):
     def counted(texts):
         docs = _docs(spark, texts).select("doc_id", "text", F.lit("s").alias("source"),
