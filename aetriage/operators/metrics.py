@@ -3,8 +3,9 @@
 Scores are first reduced to one row per distinct score (a partial aggregate), so
 the curve is as long as the number of distinct scores, not rows.  Cumulative
 counts over scores from high to low use ordered score buckets: per-bucket totals
-form a small table (at most ``2**bits`` rows) whose running offsets are broadcast,
-and the window runs only within a bucket, never over all scores in one task.
+form a small table whose running offsets are broadcast, and the window runs only within
+a bucket, never over all scores in one task.  Quantiles of the distinct scores part the
+buckets, so clustered scores spread over the tasks as well.
 """
 
 from __future__ import annotations
@@ -24,16 +25,20 @@ def score_counts(scored: DataFrame, label: str = "label", score: str = "score")
         F.sum(y).alias("_tp"), F.sum(1 - y).alias("_fp"))
 
 
+def with_buckets(counts: DataFrame, buckets: int) -> DataFrame:
+    """Adds ``_bucket``: 0 for the highest thresholds, with about equally many in each."""
+    borders = counts.agg(F.percentile_approx(
+        "threshold", [k / buckets for k in range(1, buckets)], 100 * buckets)).scalar()
+    return counts.withColumn("_borders", borders).withColumn("_bucket", F.size(F.filter(
+        "_borders", lambda border: border > F.col("threshold")))).drop("_borders")
+
+
 def pr_points(scored: DataFrame, label: str = "label", score: str = "score",
-              bits: int = 10) -> DataFrame:
+              buckets: int = 200) -> DataFrame:
     """Cumulative counts per distinct score, high to low: ``threshold, tp, fp,
     d_tp, d_fp, positives, rows`` (``d_*`` are the counts at that score alone)."""
     counts = score_counts(scored, label, score)
-    nb = 2 ** bits
-    clipped = F.least(F.greatest(F.col("threshold"), F.lit(0.0)), F.lit(1.0))
-    # Bucket 0 holds the highest scores; the map is monotone, so buckets are ordered.
-    bucket = (F.lit(nb - 1) - F.least(F.floor(clipped * nb), F.lit(nb - 1))).cast("int")
-    b = counts.withColumn("_bucket", bucket)
+    b = with_buckets(counts, buckets)
     totals = b.groupBy("_bucket").agg(F.sum("_tp").alias("_btp"), F.sum("_fp").alias("_bfp"))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.partitionBy()

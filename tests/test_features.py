@@ -120,3 +120,35 @@ def test_drug_signal_ranks_every_name(spark):
     got = rank_drug_signals(tables["reports"], tables["drugs"], tables["outcomes"])
     assert sorted(tuple(r) for r in got.collect()) == [
         ("A", 1, 1, 1.0, 1), ("B", 1, 0, 0.0, 3), ("VELOMAB", 2, 1, 0.5, 2)]
+
+
+def test_burden_and_label_of_every_report(spark):
+    t = _tables(spark, reports=["a", "b", "c"],
+                drugs=[("a", "Morphine", "PS"), ("a", "X", "C"), ("z", "X", "PS")],
+                outcomes=[("a", "OT"), ("b", "LT"), ("b", "LT"), ("c", None), ("z", "DE")])
+    burden = feat.join_drug_burden(t["reports"], feat.drug_burden(t["drugs"], ("MORPHINE",)))
+    assert {tuple(r) for r in burden.collect()} == {("a", 2, 1, 1), ("b", 0, 0, 0), ("c", 0, 0, 0)}
+    label = feat.label_severe(t["reports"], t["outcomes"])
+    assert {tuple(r) for r in label.collect()} == {("a", 0), ("b", 1), ("c", 0)}
+
+
+def test_summaries_of_hand_made_features(spark):
+    rows = spark.createDataFrame(
+        [(1.0, 2, 0, 1, 1), (3.0, 4, 0, 0, 0), (None, 6, 0, 0, 1), (float("nan"), 8, 0, 0, 1)],
+        "patient_age float, polypharmacy_count long, primary_suspect_count long, "
+        "severe_outcome int, is_high_risk_drug int")
+    got = {r.column_name: tuple(r)[1:] for r in feat.numeric_summary(rows).collect()}
+    assert got == {"patient_age": (2.0, pytest.approx(2 ** 0.5), 50.0),
+                   "polypharmacy_count": (5.0, pytest.approx((20 / 3) ** 0.5), 0.0),
+                   "primary_suspect_count": (0.0, 0.0, 0.0)}
+    assert {tuple(r) for r in feat.positive_rates(rows).collect()} == {
+        ("severe_outcome", 4, 25.0), ("is_high_risk_drug", 4, 75.0)}
+
+
+def test_empty_matrix_leaves_earlier_one(spark, scratch):
+    from aetriage.sources.tables import MissingTable, read_tables, write_features
+    rows = spark.range(3)
+    assert write_features(rows, scratch) == 3 and write_features(rows.limit(0), scratch) == 0
+    assert spark.read.parquet(f"{scratch}/model_features.parquet").count() == 3
+    with pytest.raises(MissingTable, match="reports, drugs"):
+        read_tables(spark, scratch, ("reports", "drugs"))

@@ -230,3 +230,14 @@ def test_features_and_scores_follow_superseded_reports(spark, scratch):
     scores = score_stream(stream(), f"{scratch}/b", f"{scratch}/b-progress", f"{scratch}/scores",
                           by_age).collect()
     assert [tuple(r) for r in scores] == [("r1", 0.6, 0)]
+
+
+def test_forest_scores_the_test_split(spark, sf0001):
+    from aetriage.plans import model_jobs as J
+    split = {r.report_id: r.label for r in J.stratified_split(spark, sf0001).where("is_test").collect()}
+    scored = J.train_forest(spark, sf0001).persist()
+    rows = scored.collect()
+    assert {r.report_id: r.label for r in rows} == split and len(rows) == len(split)
+    assert all(0 <= r.score <= 1 and r.prediction == (r.score > 0.5) for r in rows)
+    quality = metrics.curve_summary(scored).first()
+    assert quality.average_precision > quality.prevalence
