@@ -17,6 +17,9 @@ from tokenizers import Tokenizer
 #: Distinct parts that a task remembers before it starts anew (about 250 MB).
 REMEMBERED = 1_500_000
 
+#: A special token, which no ordinary text is encoded to.
+_JOINT = "<|endoftext|>"
+
 #: A full stop or comma that ends a word of plain letters.
 _WORD_END = re.compile(r"[.,](?= |$)(?<=[a-zß-öø-ÿ][.,])")
 
@@ -108,7 +111,22 @@ class PartEncoder(PartTable):
         return text.split(" ")
 
     def encode_parts(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = [e.ids for k in range(0, len(parts), 4096) for e in
-                 self._tokenizer.encode_batch_fast(parts[k:k + 4096], add_special_tokens=False)]
-        return (np.array([i for ids in found for i in ids], np.uint32),
-                np.array([len(ids) for ids in found], np.int64))
+        """Parts are encoded in rows, with a special token between them, which costs less."""
+        rows, plain = [], [part for part in parts if "<|" not in part]
+        if len(plain) < len(parts):
+            rows, plain = [[part] for part in parts], []
+        rows += [plain[k:k + 256] for k in range(0, len(plain), 256)]
+        joint, ids, sizes = self._tokenizer.token_to_id(_JOINT), [], []
+        for k in range(0, len(rows), 4096):
+            own = rows[k:k + 4096]
+            for row, found in zip(own, self._tokenizer.encode_batch_fast(
+                    [_JOINT.join(row) for row in own], add_special_tokens=False)):
+                found = np.array(found.ids, np.uint32)
+                if len(row) == 1:
+                    sizes.append([len(found)])
+                else:
+                    cuts = np.flatnonzero(found == joint)
+                    sizes.append(np.diff(np.r_[-1, cuts, len(found)]) - 1)
+                    found = np.delete(found, cuts)
+                ids.append(found)
+        return np.concatenate(ids), np.concatenate(sizes).astype(np.int64)
