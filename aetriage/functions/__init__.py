@@ -9,11 +9,12 @@ from aetriage.functions.columns import (
     parse_yyyymmdd,
     report_version,
     role_code,
+    single_spaced_upper,
     watchlist_flag,
     year_of,
 )
 
 __all__ = [
     "bare_upper", "encode_sex", "normalize_repeated", "parse_age", "parse_yyyymmdd",
-    "report_version", "role_code", "watchlist_flag", "year_of",
+    "report_version", "role_code", "single_spaced_upper", "watchlist_flag", "year_of",
 ]

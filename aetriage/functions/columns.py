@@ -14,6 +14,9 @@ from aetriage.schemas import WATCHLIST
 # A plain decimal number, optionally signed, with optional surrounding blanks.
 DECIMAL = r"^\s*[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\s*$"
 
+# A run of Unicode white space.
+BLANKS = r"[\s\p{Z}\x{85}\x{1c}-\x{1f}]+"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -75,8 +78,12 @@ def watchlist_flag(name: Column | str, terms: Iterable[str] = WATCHLIST) -> Colu
 
 def bare_upper(text: Column | str) -> Column:
     """Upper-cased text freed of Unicode white space at both ends."""
-    blank = r"[\s\p{Z}\x{85}\x{1c}-\x{1f}]+"
-    return F.regexp_replace(F.upper(text), f"^{blank}|{blank}$", "")
+    return F.regexp_replace(F.upper(text), f"^{BLANKS}|{BLANKS}$", "")
+
+
+def single_spaced_upper(text: Column | str) -> Column:
+    """``bare_upper`` with each inner run of white space turned into one blank."""
+    return F.regexp_replace(bare_upper(text), BLANKS, " ")
 
 
 def encode_sex(sex: Column | str) -> Column:

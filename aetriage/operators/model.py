@@ -112,14 +112,17 @@ def prepare(model_features: DataFrame, seed: int = 42, k: int = 3,
     if n <= min_rows:
         raise TooFewRows(f"{n} feature rows; more than {min_rows} are needed to train")
     assigned = stratified_assign(inputs, "label", "report_id", 0.2, k, seed, counts)
-    spark = inputs.sparkSession
-    # Training makes many passes; spread the rows over every core first (an
-    # explicit count, which adaptive execution does not coalesce away).
+    return _checkpointed(assemble(assigned).select(
+        "report_id", "label", "is_test", "fold", "features", *MODEL_INPUTS))
+
+
+def _checkpointed(rows: DataFrame) -> DataFrame:
+    """Model rows for the many passes of training, spread over every core first (an
+    explicit count, which adaptive execution does not coalesce away)."""
+    spark = rows.sparkSession
     parts = max(spark.sparkContext.defaultParallelism,
                 int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return assemble(assigned).select(
-        "report_id", "label", "is_test", "fold", "features", *MODEL_INPUTS) \
-        .repartition(parts, "report_id").checkpoint(eager=True)
+    return rows.repartition(parts, "report_id").checkpoint(eager=True)
 
 
 def score(model: RandomForestClassificationModel, df: DataFrame) -> DataFrame:
@@ -206,6 +209,31 @@ def random_search(prepared: DataFrame, n_iter: int = 8, k: int = 3, seed: int =
     return SearchResult(prepared, fold_scores, ranking, best, model)
 
 
+def backtest(model_features: DataFrame, setting: Setting, first_year: int, last_year: int,
+             seed: int = 42, min_rows: int = MIN_ROWS, parallelism: int = 4) -> DataFrame:
+    """Quality of a forest on each year's reports when it only knows those of earlier years.
+
+    One row per year from ``first_year`` to ``last_year`` that has rows and more than
+    ``min_rows`` before it.  Rows without a year are left out.  ``average_precision`` is
+    null for a year without severe reports.
+    """
+    rows = _checkpointed(assemble(model_inputs(model_features.where("report_year is not null"))))
+    # One row per calendar year.
+    counts = {int(r.report_year): r["count"] for r in rows.groupBy("report_year").count().collect()}
+    earlier = {y: sum(n for x, n in counts.items() if x < y) for y in counts}
+    years = [y for y in sorted(counts) if first_year <= y <= last_year and earlier[y] > min_rows]
+
+    def judge(year: int) -> tuple:
+        model = fit(rows.where(F.col("report_year") < year), setting, seed)
+        found = metrics.curve_summary(score(model, rows.where(F.col("report_year") == year))).first()
+        return (year, earlier[year], counts[year], float(found.prevalence), found.average_precision)
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        return rows.sparkSession.createDataFrame(
+            list(pool.map(judge, years)), "report_year bigint, train_rows bigint, "
+            "test_rows bigint, severe_share double, average_precision double")
+
+
 def importances(spark: SparkSession, model: RandomForestClassificationModel) -> DataFrame:
     """Impurity importance per input, normalized, ranked largest first (ties by name)."""
     vals = model.featureImportances.toArray().tolist()

@@ -18,14 +18,19 @@ from aetriage.sources.tables import written_once
 FREQUENT = 1000
 
 
-def reported_names(reports: DataFrame, rows: DataFrame, column: str) -> DataFrame:
-    """``report_id, name`` once per loaded report and name.
+def distinct_names(rows: DataFrame, column: str) -> DataFrame:
+    """``report_id, name`` once per report and name.
 
     Names are upper-cased and freed of white space at both ends; null and empty ones are
     skipped.
     """
-    names = rows.select("report_id", bare_upper(column).alias("name")).where("name <> ''")
-    return names.distinct().join(reports.select("report_id"), "report_id", "left_semi")
+    return rows.select("report_id", bare_upper(column).alias("name")).where(
+        "name <> ''").distinct()
+
+
+def reported_names(reports: DataFrame, rows: DataFrame, column: str) -> DataFrame:
+    """``distinct_names`` of loaded reports."""
+    return distinct_names(rows, column).join(reports.select("report_id"), "report_id", "left_semi")
 
 
 def with_totals(pairs: DataFrame, totals: DataFrame, name: str, partner: str) -> DataFrame:

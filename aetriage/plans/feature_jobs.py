@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aetriage.operators.drug_signals import rank_drug_signals
 from aetriage.operators import features as feat
-from aetriage.operators import missingness, pair_signals
+from aetriage.operators import adjusted_risk, drug_names, duplicate_cases as cases
+from aetriage.operators import missingness, pair_signals, spikes
 from aetriage.operators.reactions import reaction_summary as summarize_reactions
 from aetriage.session import work_dir
 from aetriage.sources.tables import read_tables, table_path, write_tables
@@ -151,6 +152,29 @@ def drug_reaction_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     return pair_signals.drug_reactions(t["reports"], t["drugs"], t["reactions"])
 
 
+def drug_reaction_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rise of each suspect drug's reactions in a quarter over the four quarters before."""
+    t = read_tables(spark, data_dir, ("reports", "drugs", "reactions"))
+    return spikes.reaction_spikes(t["reports"], t["drugs"], t["reactions"])
+
+
+def adjusted_drug_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Severe reports of each drug against those expected for its patients."""
+    return adjusted_risk.adjusted_drug_risk(
+        model_feature_rows(spark, data_dir), read_tables(spark, data_dir, ("drugs",))["drugs"])
+
+
+def duplicate_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reports that describe the same case as another one."""
+    t = read_tables(spark, data_dir, ("reports", "patients", "drugs", "reactions"))
+    return cases.same_cases(t["reports"], t["patients"], t["drugs"], t["reactions"])
+
+
+def normalize_drug_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every drug name with the shortest name in use that begins it."""
+    return drug_names.normalize_names(read_tables(spark, data_dir, ("drugs",))["drugs"])
+
+
 def missingness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of missing values in every column of the loaded tables, by severity."""
     return missingness.profile(read_tables(spark, data_dir))

@@ -27,6 +27,9 @@ from aetriage.plans.table_jobs import new_report_features
 from aetriage.session import checkpoint_dir
 from aetriage.sources.tables import current_version, publish_version, table_path, written_once
 
+#: The forest of jobs that don't search for settings.
+FIXED = M.Setting(100, 10, 2, "sqrt")
+
 
 def prepared_rows(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Assembled model rows with split and folds, checkpointed for repeated fits."""
@@ -138,8 +141,7 @@ def train_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """One forest with fixed settings (100 trees, depth 10, leaf 2, 2 inputs per
     split) trained on the training split; scores of the test split."""
     prepared = prepared_rows(spark, data_dir)
-    setting = M.Setting(100, 10, 2, "sqrt")
-    model = M.fit(prepared.where(~F.col("is_test")), setting)
+    model = M.fit(prepared.where(~F.col("is_test")), FIXED)
     return _test_scores(model, prepared)
 
 
@@ -228,3 +230,8 @@ def input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the model's inputs in new reports have moved from those it was trained on."""
     new = model_feature_matrix(new_report_features(spark, data_dir))
     return drift_of(model_inputs(spark, data_dir), M.model_inputs(new))
+
+
+def backtest_severity_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well a forest trained on earlier years finds the severe reports of 2016 to 2025."""
+    return M.backtest(model_feature_rows(spark, data_dir), FIXED, 2016, 2025)

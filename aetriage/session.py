@@ -43,13 +43,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
     Where ``spark.checkpoint.dir`` is unset, a new folder under ``/tmp`` of the
-    session's default Hadoop file system is set, which all executors can reach.
+    session's default Hadoop file system is set.  On a cluster whose default file system
+    is each machine's own disk, that folder would not be shared, so the job stops.
     """
     context = spark.sparkContext
     folder = context.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         path = context._jvm.org.apache.hadoop.fs.Path(f"/tmp/aetriage-{uuid.uuid4().hex}")
         files = path.getFileSystem(context._jsc.hadoopConfiguration())
+        if files.getUri().getScheme() == "file" and not context._jsc.isLocal():
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(files.makeQualified(path).toString())
         folder = context.getCheckpointDir()
     return folder.rstrip("/")

@@ -43,6 +43,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Files and folders that match a Hadoop path pattern."""
+    fs, p = _hadoop_fs(spark, pattern)
+    return [status.getPath().toString() for status in fs.globStatus(p) or ()]
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether the path is a folder, as Spark writes tables, rather than one file."""
     fs, p = _hadoop_fs(spark, path)
