@@ -194,16 +194,21 @@ class Segmenter(PartTable):
         edges = [[]] + [list(self._edges(word, end)) for end in range(1, len(word) + 1)]
         for end in range(1, len(word) + 1):
             ahead[end] = max(ahead[start] + score for start, score, _ in edges[end])
-        found, heap, number = [], [(-ahead[-1], 0, len(word), 0.0, ())], 0
+        # A path is its first piece and the path after it, so open ones share their ends.
+        found, heap, number = [], [(-ahead[-1], 0, len(word), 0.0, None)], 0
         while heap and len(found) < n:
-            _, _, end, behind, ids = heapq.heappop(heap)
+            _, _, end, behind, path = heapq.heappop(heap)
             if end == 0:
-                found.append((behind, ids))
+                ids: list[int] = []
+                while path:
+                    own, path = path
+                    ids += own
+                found.append((behind, tuple(ids)))
                 continue
             for start, score, own in edges[end]:
                 number -= 1  # of equal paths, the one begun last is finished first
                 heapq.heappush(heap, (-(behind + score + ahead[start]), number, start,
-                                      behind + score, own + ids))
+                                      behind + score, (own, path)))
         return found
 
     def segment(self, texts: list[str], n: int) -> list[list[tuple[float, np.ndarray]]]:

@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from aetriage.llm.texts import texts_of, with_columns
 from aetriage.llm.tokens import PartEncoder, tokenizer_file
 from aetriage.session import work_dir
-from aetriage.sources.tables import path_exists
+from aetriage.sources.tables import matching_paths, path_exists
 
 KEYS = ["source", "lang", "tokenizer"]
+TOTALS = "source string, lang string, tokenizer string, documents long, tokens long"
 
 
 def count_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
@@ -72,9 +73,13 @@ def commit_changes(spark: SparkSession, signed: DataFrame, folder: str, batch: s
 def totals(spark: SparkSession, folder: str) -> DataFrame:
     """``source, lang, tokenizer, documents, tokens`` over all committed batches.
 
-    Groups without documents are left out; null sources and languages form groups.
+    A batch without its success mark isn't read.  Groups without documents are left out;
+    null sources and languages form groups.
     """
-    return spark.read.parquet(folder).distinct().groupBy(*KEYS).agg(
+    finished = [mark.rsplit("/", 1)[0] for mark in matching_paths(spark, f"{folder}/*/_SUCCESS")]
+    if not finished:
+        return spark.createDataFrame([], TOTALS)
+    return spark.read.option("basePath", folder).parquet(*finished).distinct().groupBy(*KEYS).agg(
         F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens")).where(
         "documents <> 0 or tokens <> 0")
 

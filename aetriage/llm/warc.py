@@ -13,6 +13,7 @@ bytes in between as a gap.
 
 from __future__ import annotations
 
+import logging
 import re
 import zlib
 from collections.abc import Iterator
@@ -29,6 +30,10 @@ RECORD_SCHEMA = ("file string, member long, offset long, length long, problem st
                  "record_id string, record_type string, target_uri string, refers_to string, "
                  "payload_digest string, payload_length long, payload binary")
 
+GAP_COLUMNS = ["file", "member", "offset", "length", "problem"]
+
+log = logging.getLogger(__name__)
+
 _MEMBER = b"\x1f\x8b\x08"
 _VERSION = re.compile(rb"WARC/1\.[01]\r\n")
 _HEADER_END = re.compile(rb"\r\n(?:\r\n|(?=WARC/1\.[01]\r\n))")
@@ -181,7 +186,8 @@ def salvage(data: bytes) -> Iterator[tuple]:
 
     Rows are those of ``RECORD_SCHEMA`` without the file.  Offsets count within the
     uncompressed content of the member that starts at ``member``.  A gap has a
-    ``problem`` and no record fields.
+    ``problem`` and no record fields.  Where a member itself is damaged, its gap has no
+    offset, and its length counts bytes of the archive from ``member`` on.
     """
     for member, content, problem, end in _members(data):
         at = 0
@@ -206,7 +212,7 @@ def salvage(data: bytes) -> Iterator[tuple]:
                    int(size) if size.isdecimal() else len(payload), payload)
             at = stop
         if problem:
-            yield (member, len(content), end - member, problem, *[None] * 7)
+            yield (member, None, end - member, problem, *[None] * 7)
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -234,19 +240,34 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
         run, RECORD_SCHEMA)
 
 
-def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive all pages, read the archives back, and list what each record says."""
-    folder = work_dir(spark, "warc")
-    write_archives(spark, spark.read.parquet(f"{data_dir}/pages.parquet"), folder)
+def list_records(spark: SparkSession, folder: str) -> DataFrame:
+    """What each page record of the archives in ``folder`` says, without its payload.
+
+    Gaps are written to ``<folder>-gaps``, and their number is logged.
+    """
 
     def page(field: str) -> Column:
         return F.regexp_extract(field, r"^<urn:page:(-?\d+)>$", 1).cast("bigint")
 
     revisit = F.col("record_type") == "revisit"
-    return read_archives(spark, folder).where("problem is null").select(
-        page("record_id").alias("page_id"),
+    read_archives(spark, folder).select(
+        *GAP_COLUMNS, page("record_id").alias("page_id"),
         F.when(revisit, F.col("payload_length")).otherwise(F.octet_length("payload"))
         .cast("bigint").alias("payload_bytes"),
         F.when(revisit, F.substring_index("payload_digest", ":", -1)).otherwise(F.sha1("payload"))
         .alias("payload_digest"),
-        "record_type", F.when(revisit, page("refers_to")).alias("refers_to"))
+        "record_type", F.when(revisit, page("refers_to")).alias("refers_to")).write.parquet(
+        f"{folder}-records")
+    rows = spark.read.parquet(f"{folder}-records")
+    rows.where("problem is not null").select(*GAP_COLUMNS).write.parquet(f"{folder}-gaps")
+    gaps = spark.read.parquet(f"{folder}-gaps").count()
+    if gaps:
+        log.warning("%d gaps in the archives; see %s-gaps", gaps, folder)
+    return rows.where("problem is null").drop(*GAP_COLUMNS)
+
+
+def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages, read the archives back, and list what each record says."""
+    folder = work_dir(spark, "warc")
+    write_archives(spark, spark.read.parquet(f"{data_dir}/pages.parquet"), folder)
+    return list_records(spark, folder)

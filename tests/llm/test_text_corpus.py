@@ -12,6 +12,7 @@ import os
 import random
 import re
 import string
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
@@ -204,6 +205,21 @@ def test_totals_follow_changes(spark, scratch, word_tokenizer):
     assert token_totals.totals(spark, scratch).count() == 0
 
 
+def test_unfinished_batches_do_not_count(spark, scratch):
+    group = "'s' as source, 'en' as lang, 't' as tokenizer"
+    assert token_totals.totals(spark, scratch).count() == 0
+    token_totals.commit_changes(spark, spark.sql(f"select {group}, 5 as tokens, 1 as sign"),
+                                scratch, "done")
+    spark.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    try:
+        token_totals.commit_changes(spark, spark.sql(f"select {group}, 7 as tokens, 1 as sign"),
+                                    scratch, "broken off")
+    finally:
+        spark.conf.unset("mapreduce.fileoutputcommitter.marksuccessfuljobs")
+    assert not os.path.exists(f"{scratch}/batch=broken off/_SUCCESS")
+    assert [r[3:] for r in token_totals.totals(spark, scratch).collect()] == [(1, 5)]
+
+
 def test_document_totals_come_from_changes(spark, sf0001, word_tokenizer, monkeypatch):
     commit, seen = token_totals.commit_changes, []
 
@@ -247,6 +263,19 @@ def test_best_segmentations_equal_all_paths():
     assert len(found) == 4 and all(model.decode(ids) == wide for _, ids in found)
 
 
+def test_long_words_are_searched_in_little_memory():
+    model = segmentation.Segmenter(segmentation.model_file("piece_bpe_32k.model"))
+    rng = random.Random(2)
+    word = segmentation.SPACE + "".join(rng.choices(string.ascii_lowercase, k=40_000))
+    tracemalloc.start()
+    paths = model.word_paths(word, 4)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 200 << 20
+    assert len({ids for _, ids in paths}) == 4
+    assert all(model.decode(np.array(ids)) == word[1:] for _, ids in paths)
+
+
 def test_quality_of_odd_texts(spark):
     rng = random.Random(6)
     noise = "".join(chr(rng.randrange(0x4E00, 0x9FFF)) + " " * (k % 9 == 0) for k in range(3000))
@@ -340,6 +369,28 @@ def test_damage_costs_only_the_pages_it_touches(spark, scratch):
         assert all(r[10].decode() == pages[int(r[4][10:-1])][2] for r in found)
 
 
+def test_gaps_are_written_beside_the_records(spark, scratch):
+    folder = f"{scratch}/warc"
+    warc.write_archives(spark, spark.createDataFrame(
+        [(k, f"http://a/{k}", f"page {k} " * 40) for k in range(9)],
+        "page_id long, url string, html string").coalesce(1), folder)
+    assert warc.list_records(spark, folder).count() == 9
+    assert spark.read.parquet(f"{folder}-gaps").count() == 0
+    path, = (os.path.join(folder, f) for f in os.listdir(folder) if f.startswith("part-"))
+    with open(path, "rb") as f:
+        data = f.read()
+    second = data.index(warc._MEMBER, 1)
+    os.mkdir(f"{scratch}/damaged")
+    with open(f"{scratch}/damaged/archive", "wb") as f:  # corrupted for the test
+        f.write(data[:second + 20] + bytes(30) + data[second + 50:])
+    rows = warc.list_records(spark, f"{scratch}/damaged")
+    assert rows.columns == ["page_id", "payload_bytes", "payload_digest", "record_type",
+                            "refers_to"]
+    assert sorted(r.page_id for r in rows.collect()) == [0, *range(2, 9)]
+    gaps = spark.read.parquet(f"{scratch}/damaged-gaps").collect()
+    assert gaps and all(r.problem and r.member == second for r in gaps)
+
+
 def _record(name, body):
     return (f"WARC/1.1\r\nWARC-Record-ID: <{name}>\r\nContent-Length: {len(body)}\r\n\r\n"
             f"{body}\r\n\r\n").encode()
@@ -374,6 +425,21 @@ def test_page_text(spark):
         assert len(page_text.common_lines(a, b)) == best
 
 
+@pytest.mark.parametrize(("html", "text"), [
+    ("<p>a<p class='advert'>Buy<p>b", "a\nb"),
+    ("<p class=ad>Buy <i>now<p>a</p>b", "a\nb"),
+    ("<ul><li>a<li class='comment'>me <ul><li>too</ul> again<li>b</ul>c", "a\nb\nc"),
+    ("<ul class='comment-list'><li>me too</ul>a", "a"),
+    ("<header><h1>Title</h1></header><p>a", "Title\na"),
+    ("<p class='notice-period'>Two weeks<p id='related-work'>Others", "Two weeks\nOthers"),
+    ("<div class='site-footer'>f</div><div class='x cookie-banner'>ok?</div>a", "a"),
+    ("<p>a<div class='promo'><p>Buy<p>more</div>b", "a\nb"),
+])
+def test_class_names_of_articles(html, text):
+    lines, marked = page_text.blocks(f"<header>Site</header><article>{html}</article><p>end")
+    assert marked and "\n".join(lines) == text
+
+
 def test_pipeline_keeps_clean_documents(spark, sf0001):
     import corpus_pipeline
     docs = spark.read.parquet(os.path.join(sf0001, "documents.parquet"))
