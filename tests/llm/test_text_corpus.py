@@ -19,6 +19,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
 from aetriage.llm import (language, near_duplicates, packing, page_text, quality, segmentation,
                           token_totals, tokens, toxicity, vector_search, warc)
@@ -170,6 +171,16 @@ def test_packing_covers_every_id_once(spark, word_tokenizer):
         assert sorted(r.offset for r in own) == ends[:-1] and ends[-1] <= 2048
 
 
+def test_parts_have_the_ids_of_whole_texts(word_tokenizer):
+    pieces = ["a", "é", "ß", "B", "Σ", "'s", "'ll", "'", " ", " ", "\n", ".", "!", "_", "-", "…",
+              "\u0308", "\u0331", "1", "中", "<|", "|>", "<|endoftext|>", "&", "\x85"]
+    rng = random.Random(6)
+    texts = ["".join(rng.choices(pieces, k=rng.randrange(14))) for _ in range(20_000)]
+    encoder, whole = tokens.PartEncoder(word_tokenizer), Tokenizer.from_str(word_tokenizer)
+    for text, own in zip(texts, encoder.rows(texts)):
+        assert encoder.ids_of(own).tolist() == whole.encode(text, add_special_tokens=False).ids
+
+
 def test_step_groups_are_full_over_all_tasks(spark, word_tokenizer):
     rng = random.Random(9)
     docs = _docs(spark, [_prose(rng, rng.choice([20, 100, 500])) for _ in range(300)]).repartition(9)
