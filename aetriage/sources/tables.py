@@ -129,17 +129,25 @@ def written_once(df: DataFrame, name: str) -> DataFrame:
 def write_features(features: DataFrame, folder: str, name: str = "model_features") -> int:
     """Write the feature matrix as ``<folder>/<name>.parquet`` and return its row count.
 
-    The matrix is computed once, into the shared working folder; its rows are counted
-    and copied from there.  An empty matrix leaves the target as it was and logs a
-    warning.
+    The matrix is written once, to a new folder beside the target, which then gets the
+    target's name.  Where an earlier matrix is replaced, the rows are copied over it.  An
+    empty matrix leaves the target as it was and logs a warning.
     """
-    target = table_path(folder, name)
-    written = written_once(features, name)
+    spark, target = features.sparkSession, table_path(folder, name)
+    own = table_path(folder, f"{name}-{uuid.uuid4().hex}")
+    features.write.parquet(own)
+    written = spark.read.parquet(own)
     n = written.count()
-    if n == 0:
+    fs, made = _hadoop_fs(spark, own)
+    if n and not path_exists(spark, target):
+        if not fs.rename(made, _hadoop_fs(spark, target)[1]):
+            raise OSError(f"{own} could not be renamed to {target}")
+        return n
+    if n:
+        written.write.mode("overwrite").parquet(target)
+    else:
         log.warning("feature matrix is empty; nothing written to %s", target)
-        return 0
-    written.write.mode("overwrite").parquet(target)
+    fs.delete(made, True)
     return n
 
 

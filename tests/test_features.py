@@ -146,9 +146,14 @@ def test_summaries_of_hand_made_features(spark):
 
 
 def test_empty_matrix_leaves_earlier_one(spark, scratch):
-    from aetriage.sources.tables import MissingTable, read_tables, write_features
-    rows = spark.range(3)
+    from aetriage.sources.tables import (MissingTable, matching_paths, path_exists, read_tables,
+                                         write_features)
+    rows, target = spark.range(3), f"{scratch}/model_features.parquet"
+    assert write_features(rows.limit(0), scratch) == 0 and not path_exists(spark, target)
     assert write_features(rows, scratch) == 3 and write_features(rows.limit(0), scratch) == 0
-    assert spark.read.parquet(f"{scratch}/model_features.parquet").count() == 3
+    assert spark.read.parquet(target).count() == 3
+    assert write_features(spark.range(5), scratch) == 5
+    assert spark.read.parquet(target).count() == 5
+    assert len(matching_paths(spark, f"{scratch}/*")) == 1
     with pytest.raises(MissingTable, match="reports, drugs"):
         read_tables(spark, scratch, ("reports", "drugs"))
