@@ -4,6 +4,9 @@ severe outcome.
 Terms are compared as exact text.  The distinct-report count is two partial
 aggregates, (term, report) then term, so a term carried by a third of all rows
 is combined map-side rather than gathered in one task.
+
+A task sorts its reactions for the joins and then holds their (term, report) pairs, so
+the number of tasks follows the number of reactions.
 """
 
 from __future__ import annotations
@@ -13,19 +16,24 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aetriage.operators.features import severe_reports
+from aetriage.operators.features import label_severe
 from aetriage.schemas import SEVERE_CODES
 
 
 def reaction_summary(reports: DataFrame, reactions: DataFrame, outcomes: DataFrame,
-                     codes: Sequence[str] = SEVERE_CODES) -> DataFrame:
+                     codes: Sequence[str] = SEVERE_CODES,
+                     rows_per_task: int = 1_000_000) -> DataFrame:
     """Per non-null term among loaded reports: ``pt, n_reports, n_severe,
     severe_share`` (severe as in the feature label)."""
-    loaded = reactions.where(F.col("pt").isNotNull()).join(
-        reports.select("report_id"), "report_id", "left_semi")
-    labelled = loaded.join(severe_reports(outcomes, codes), "report_id", "left")
-    per_report = labelled.groupBy("pt", "report_id").agg(
-        F.max(F.coalesce("severe_outcome", F.lit(0))).alias("_severe"))
+    parts = max(int(reactions.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+                -(-reactions.count() // rows_per_task))
+    # All three are dealt alike: a join takes the task count of a side that is already grouped.
+    reports, reactions, outcomes = (
+        table.select("report_id", *more).repartition(parts, "report_id") for table, more in (
+            (reports, []), (reactions.where(F.col("pt").isNotNull()), ["pt"]),
+            (outcomes, ["outcome_code"])))
+    labelled = reactions.join(label_severe(reports, outcomes, codes), "report_id")
+    per_report = labelled.groupBy("pt", "report_id").agg(F.max("severe_outcome").alias("_severe"))
     return per_report.groupBy("pt").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_reports"),
         F.sum("_severe").cast("bigint").alias("n_severe"),

@@ -8,6 +8,7 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from aetriage.operators.reactions import reaction_summary
 from aetriage.plans import feature_jobs, ingest_jobs
 
 
@@ -59,3 +60,13 @@ def test_document_jobs_stay_in_the_jvm(spark, sf001, job):
 def test_versions_shuffle_only_their_order(spark, sf001, no_broadcast):
     plan = _plan(ingest_jobs.latest_report_versions(spark, sf001))
     assert "Exchange" in plan and "drugs" not in plan and "reactions" not in plan
+
+
+def test_tasks_of_reaction_terms_follow_the_rows(spark, no_broadcast):
+    reports = spark.range(40).selectExpr("cast(id as string) as report_id")
+    reactions = reports.selectExpr("report_id", "explode(array('a', 'a', 'b')) as pt")
+    outcomes = reports.where("report_id < 10").selectExpr("report_id", "'DE' as outcome_code")
+    got = reaction_summary(reports, reactions, outcomes, rows_per_task=5)
+    joins = re.findall(r"Exchange hashpartitioning\(report_id#\d+, (\d+)\), REPARTITION", _plan(got))
+    assert joins == ["24"] * 3  # 120 reactions
+    assert sorted(map(tuple, got.collect())) == [("a", 40, 10, 0.25), ("b", 40, 10, 0.25)]
