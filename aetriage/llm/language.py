@@ -17,10 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aetriage.llm.folds import held_out, sample_by_class
-from aetriage.llm.texts import utf8, with_columns
+from aetriage.llm.texts import slices, utf8, with_columns
 
 UNDETERMINED = "und"
 TRIGRAMS = 1 << 14  # hashed
+RUN = 1 << 15  # trigrams whose weights are held at once, however long the texts are
 
 _LETTER = np.zeros(256, np.uint32)  # 0 separates words
 _LETTER[97:123] = np.arange(97, 123)
@@ -75,10 +76,17 @@ class LanguageModel:
     def margins(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Per text and bit the log odds over the root of the trigram count; the counts."""
         grams, at = _trigrams(*utf8(texts))
-        sums = np.zeros((len(grams) + 1, self.weights.shape[1]), np.float64)
-        np.cumsum(self.weights[grams], axis=0, out=sums[1:])
+        totals = np.zeros((len(texts), self.weights.shape[1]))
+        for start in range(0, len(grams), RUN):
+            own = grams[start:start + RUN]
+            sums = np.zeros((len(own) + 1, self.weights.shape[1]))
+            np.cumsum(self.weights[own], axis=0, out=sums[1:])
+            first = np.searchsorted(at, start, "right") - 1
+            last = np.searchsorted(at, start + len(own), "left")
+            totals[first:last] += np.diff(sums[np.clip(at[first:last + 1] - start, 0, len(own))],
+                                          axis=0)
         counts = np.diff(at)
-        return (sums[at[1:]] - sums[at[:-1]]) / np.sqrt(np.maximum(counts, 1))[:, None], counts
+        return totals / np.sqrt(np.maximum(counts, 1))[:, None], counts
 
     def decode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Per text the nearest codeword, its probability, and the lead over the next."""
@@ -104,7 +112,7 @@ def learn_languages(docs: DataFrame, sample_rows: int = 8000) -> LanguageModel:
 
     def count(batches):
         totals: dict[str, np.ndarray] = {}
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, "text")):
             grams, at = _trigrams(*utf8(batch.column(0)))
             for lang, start, stop in zip(batch.column(1).to_pylist(), at[:-1], at[1:]):
                 own = totals.setdefault(lang, np.zeros(TRIGRAMS, np.int64))
@@ -130,7 +138,7 @@ def learn_languages(docs: DataFrame, sample_rows: int = 8000) -> LanguageModel:
     def judge(batches):
         right = np.zeros(code.shape)
         seen = np.zeros(len(languages))
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, "text")):
             lang = np.array([languages.index(x) for x in batch.column(1).to_pylist()], int)
             np.add.at(right, lang, blank.margins(batch.column(0))[0] * code[lang] > 0)
             np.add.at(seen, lang, 1)

@@ -16,6 +16,7 @@ import tracemalloc
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -106,6 +107,24 @@ def test_any_number_of_languages(spark, n):
     assert all(0 <= r.score <= 1 for r in got)
 
 
+def test_long_texts_are_scored_in_little_memory():
+    rng = np.random.default_rng(3)
+    model = language.LanguageModel(
+        ("aa", "bb", "cc", "dd", "ee"), language.codewords(5),
+        rng.normal(size=(language.TRIGRAMS, 15)).astype(np.float32), np.ones((5, 15), np.float32))
+    texts = ["", "ab cd", "", "word " * 400_000, None, "x", ""]
+    tracemalloc.start()
+    margins, counts = model.margins(pa.array(texts))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 50 * 2_000_000  # bytes for each character of the long text
+    for text, own, n in zip(texts, margins, counts):
+        grams, _ = language._trigrams(*language.utf8(pa.array([text], pa.string())))
+        assert n == len(grams)
+        assert own == pytest.approx(
+            model.weights[grams].sum(0, dtype=float) / np.sqrt(max(n, 1)), abs=1e-6)
+
+
 def test_rare_languages_are_sampled():
     from aetriage.llm.folds import sample_by_class
     from pyspark.sql import SparkSession
