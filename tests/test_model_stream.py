@@ -201,6 +201,54 @@ def test_settings_with_the_same_inputs_share_their_fits(spark, monkeypatch):
     assert M.cross_validate(spark.range(1), settings).count() == 6 and len(fits) == 3
 
 
+def _grown_forest(spark, growth, **how):
+    """A forest on made-up rows, whose label follows from the inputs."""
+    from aetriage.operators.forest import grow_forest
+    rows = spark.range(4000).select(
+        F.col("id").cast("string").alias("key"), (F.col("id") % 50).cast("double").alias("a"),
+        F.sqrt("id").alias("b"), (F.col("id") % 2).cast("double").alias("c")).withColumn(
+        "label", ((F.col("a") > 30) != (F.col("b") > 40)).cast("double"))
+    return grow_forest(rows.repartition(how.pop("parts", 3)), 4000, "key", "label",
+                       ["a", "b", "c"], growth, **how), rows
+
+
+def test_large_nodes_are_split_over_all_partitions(spark):
+    import numpy as np
+
+    from aetriage.operators.forest import Growth
+    growth = Growth(trees=6, depth=8, min_leaf=2, tried=2, share=0.5, weights=(0.8, 1.3), seed=1)
+    whole, rows = _grown_forest(spark, growth)
+    parts, _ = _grown_forest(spark, growth, node_rows=150, parts=5)
+    for name in ("place", "input", "cut", "leaf_score", "gain"):
+        assert np.allclose(getattr(whole, name), getattr(parts, name), rtol=1e-5), name
+    scored = whole.with_score(rows).collect()
+    assert sum((r.score > 0.5) == (r.label == 1) for r in scored) > 3800
+
+
+def test_a_smaller_forest_is_part_of_a_larger(spark):
+    from dataclasses import replace
+
+    from aetriage.operators.forest import Growth
+    growth = Growth(trees=4, depth=6, min_leaf=2, tried=2, share=0.5, weights=(1.0, 1.0), seed=1)
+    large, _ = _grown_forest(spark, growth)
+    small, _ = _grown_forest(spark, replace(growth, trees=2, depth=3))
+    assert set(small.place.tolist()) == {
+        p for p in large.place.tolist() if p >> 32 < 2 and p & 0xFFFFFFFF < 2 ** 4}
+
+
+def test_training_reads_its_rows_a_few_times(spark):
+    tracker, group = spark.sparkContext.statusTracker(), "deep-forest"
+    rows = spark.range(3000).select(
+        F.col("id").cast("string").alias("report_id"), (F.col("id") % 3 % 2).cast("double").alias("label"),
+        *[F.pmod(F.xxhash64("id", F.lit(c)), F.lit(40)).cast("double").alias(c) for c in MODEL_INPUTS])
+    spark.sparkContext.setJobGroup(group, group)
+    try:
+        M.fit(rows, M.Setting(20, 20, 2, "sqrt"))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(tracker.getJobIdsForGroup(group)) <= 12
+
+
 def test_features_and_scores_follow_superseded_reports(spark, scratch):
     import json
 
