@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from aetriage.operators import metrics
@@ -30,3 +31,14 @@ def test_buckets_hold_equally_many_scores(spark):
         F.count("*").alias("n"), F.max("threshold").alias("top")).orderBy("_bucket").collect()
     assert len(found) == 10 and all(350 < r.n < 450 for r in found)
     assert [r.top for r in found] == sorted((r.top for r in found), reverse=True)
+
+
+def test_curves_of_groups_equal_those_of_each_alone(spark):
+    scored = spark.range(3000).select(
+        (F.col("id") % 3).alias("part"), (F.xxhash64("id") % 2 == 0).cast("int").alias("label"),
+        (F.pmod(F.xxhash64("id", F.lit(1)), F.lit(500)) / 500 / (1 + F.col("id") % 3)).alias("score"))
+    together = {r.part: r for r in metrics.curve_summary(scored, by=("part",)).collect()}
+    assert len(together) == 3
+    for part, r in together.items():
+        alone = metrics.curve_summary(scored.where(F.col("part") == part)).first()
+        assert tuple(r)[1:] == pytest.approx(tuple(alone))

@@ -236,6 +236,41 @@ def test_a_smaller_forest_is_part_of_a_larger(spark):
         p for p in large.place.tolist() if p >> 32 < 2 and p & 0xFFFFFFFF < 2 ** 4}
 
 
+def test_parts_of_a_forest_score_like_smaller_forests(spark):
+    from dataclasses import replace
+
+    import numpy as np
+
+    from aetriage.operators.forest import Growth, grow_forests, with_part_scores
+    growth = Growth(trees=4, depth=6, min_leaf=2, tried=2, share=0.5, weights=(1.0, 1.0), seed=1)
+    small, rows = _grown_forest(spark, replace(growth, trees=2, depth=3))
+    careful, _ = _grown_forest(spark, replace(growth, min_leaf=40))
+    forests = grow_forests(rows, 4000, "key", "label", ["a", "b", "c"],
+                           [growth, replace(growth, min_leaf=40)])
+    got = with_part_scores(rows, forests, [[(4, 6), (2, 3)], [(4, 6)]]).collect()
+    values = np.array([(r.a, r.b, r.c) for r in got])
+    expected = [_grown_forest(spark, growth)[0].scores(values), small.scores(values), careful.scores(values)]
+    assert np.allclose(np.array([r.scores for r in got]).T, expected)
+
+
+def test_more_settings_take_no_more_jobs(spark):
+    tracker = spark.sparkContext.statusTracker()
+    train = spark.range(900).select(
+        F.col("id").cast("string").alias("report_id"), (F.col("id") % 7 % 2).cast("double").alias("label"),
+        (F.col("id") % 3).cast("int").alias("fold"),
+        *[F.pmod(F.xxhash64("id", F.lit(c)), F.lit(40)).cast("double").alias(c) for c in MODEL_INPUTS])
+
+    def jobs(settings):
+        before = set(tracker.getJobIdsForGroup(None))
+        scores = M.cross_validate(train, settings, parallelism=1).collect()
+        assert len(scores) == 3 * len(settings) and all(r.n_rows == 300 for r in scores)
+        return len(set(tracker.getJobIdsForGroup(None)) - before)
+
+    few = jobs([M.Setting(4, 3, 2, "sqrt")])
+    many = jobs([M.Setting(n, d, leaf, "sqrt") for n in (2, 4) for d in (2, 3) for leaf in (2, 5)])
+    assert 0 < many <= few + 5  # plans may differ a little
+
+
 def test_training_reads_its_rows_a_few_times(spark):
     tracker, group = spark.sparkContext.statusTracker(), "deep-forest"
     rows = spark.range(3000).select(
