@@ -253,6 +253,29 @@ def test_parts_of_a_forest_score_like_smaller_forests(spark):
     assert np.allclose(np.array([r.scores for r in got]).T, expected)
 
 
+def test_trees_that_only_differ_in_size_are_split_together(monkeypatch):
+    from dataclasses import replace
+
+    import numpy as np
+
+    from aetriage.operators import forest
+    draw = np.random.default_rng(5)
+    rows = draw.integers(0, 40, (3000, 5)).astype(np.uint8)
+    rows[:, 3], rows[:, 4] = 1 + rows[:, 3] % 2, (rows[:, 0] > 20) ^ (rows[:, 1] > 30) ^ (rows[:, 4] > 36)
+    how = forest.Growth(trees=1, depth=12, min_leaf=1, tried=2, share=1.0, weights=(0.8, 1.3), seed=1)
+    hows, sizes = [how, replace(how, min_leaf=30), replace(how, depth=4, min_leaf=5)], np.full(3, 40)
+
+    def grown(*hows):
+        trees = [list(map(np.concatenate, zip(*levels)))
+                 for levels in forest._grown(rows, sizes, 0, 1, list(hows))]
+        return [[x[np.argsort(tree[0])].tolist() for x in tree] for tree in trees]
+
+    alone, calls, best_cuts = [grown(how)[0] for how in hows], [], forest._best_cuts
+    monkeypatch.setattr(forest, "_best_cuts", lambda *a: calls.append(1) or best_cuts(*a))
+    assert grown(*hows) == alone and len({len(tree[0]) for tree in alone}) == 3
+    assert len(calls) <= how.depth  # one pass a level for all trees
+
+
 def test_more_settings_take_no_more_jobs(spark):
     tracker = spark.sparkContext.statusTracker()
     train = spark.range(900).select(
