@@ -42,3 +42,18 @@ def test_curves_of_groups_equal_those_of_each_alone(spark):
     for part, r in together.items():
         alone = metrics.curve_summary(scored.where(F.col("part") == part)).first()
         assert tuple(r)[1:] == pytest.approx(tuple(alone))
+
+
+def test_summaries_compute_each_score_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def score(i):
+        computed.add(1)
+        return i % 37 / 37
+
+    rows = spark.range(500).select((F.col("id") % 2).alias("part"), (F.col("id") % 3 % 2).alias("label"), "id")
+    found = metrics.curve_summaries(rows.withColumn("score", score("id")), ("part",))
+    assert computed.value == 500
+    plain = rows.withColumn("score", F.col("id") % 37 / 37)
+    assert sorted(found) == sorted(metrics.curve_summary(plain, by=("part",)).collect())
