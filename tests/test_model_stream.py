@@ -276,6 +276,22 @@ def test_trees_that_only_differ_in_size_are_split_together(monkeypatch):
     assert len(calls) <= how.depth  # one pass a level for all trees
 
 
+def test_rows_keep_the_score_of_the_leaf_where_they_end():
+    import numpy as np
+    import pyarrow as pa
+
+    from aetriage.operators.forest import Forest
+    # A tree that splits off the rows with one more value at each of 15 levels.
+    nodes = [(0, 2 ** k, 0, 14.5 - k, 0.5 + k / 100, 1.0) for k in range(15)] + [
+        (0, 2 * 2 ** k + 1, -1, 0.0, k / 20, 0.0) for k in range(15)] + [(0, 2 ** 15, -1, 0.0, 1.0, 0.0)]
+    forest = Forest(pa.table(dict(zip(("tree", "node", "input", "cut", "score", "gain"), map(
+        np.array, zip(*nodes))))), ["a", "b"])
+    values = np.array([(15.0 - k % 16, 7.0) for k in range(200)])
+    leaf = np.append(np.arange(15) / 20, 1.0)[np.arange(200) % 16]
+    cut_off = np.where(np.arange(200) % 16 < 10, leaf, 0.6)
+    assert np.allclose(forest.part_scores(values, [(1, 20), (1, 10)]).T, [leaf, cut_off])
+
+
 def test_more_settings_take_no_more_jobs(spark):
     tracker = spark.sparkContext.statusTracker()
     train = spark.range(900).select(
